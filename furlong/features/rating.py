@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,11 +58,11 @@ def with_bare_rating(rows: DataFrame, tables: RacingTables) -> DataFrame:
     return _attach(rows, delivered_ratings(tables).select(*RUN_KEY, "elo_before"))
 
 
-def outcome_bias(history: History) -> Columns:
+def outcome_bias(roles: Sequence[str], history: History) -> Columns:
     """By how much horse, jockey and trainer have beaten or missed what was expected of them."""
     rated_chance = (F.col("horse_elo").cast("double") - 1100) / 6000
     features = {}
-    for role in ROLES:
+    for role in roles:
         past = past_here(history, role)
         has_history = F.col(f"{role}_slug").isNotNull() & (past.count() > 0)
         expected_wins = past.mean(rated_chance) if role == "horse" else EXPECTED_WIN_RATE
@@ -118,7 +121,11 @@ def elo_proxy_rating(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_bias_history(spark: SparkSession, folder: str) -> DataFrame:
     """Find the horses, jockeys and trainers that keep doing better or worse than expected."""
     tables = FolderTables(spark, folder)
-    return per_run(with_bare_rating(runs(tables), tables), tables.skew, outcome_bias)
+    rows = with_history(runs(tables), tables.skew, partial(outcome_bias, PEOPLE))
+    rows = with_bare_rating(rows, tables)
+    rows = with_history(rows, tables.skew, partial(outcome_bias, ["horse"]))
+    biases = (f"{role}_model_{kind}_bias" for role in ROLES for kind in ("win", "top3"))
+    return rows.select(*RUN_KEY, *biases)
 
 
 def rating_interactions(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from furlong.functions.arithmetic import or_else, ratio
+from furlong.functions.arithmetic import ratio
 
 
 class Aggregates:
     """Aggregate expressions over the rows of a ``groupBy`` group. Nulls are skipped.
 
-    A subclass that takes :meth:`sum` and :meth:`stddev` over other rows, such as the earlier
-    races only, gets all the other measures over those rows too.
+    A subclass that takes :meth:`sum`, :meth:`stddev` and :meth:`count` over other rows, such as
+    the earlier races only, gets all the other measures over those rows too.
     """
 
     def sum(self, value: Column) -> Column:
@@ -25,7 +25,7 @@ class Aggregates:
 
     def count(self, condition: Column | None = None) -> Column:
         """The number of rows, or of those that meet the condition."""
-        return or_else(self.sum(F.lit(1) if condition is None else F.when(condition, 1)), 0)
+        return F.count("*") if condition is None else F.count_if(condition)
 
     def mean(
         self, value: Column, places: int | None = None, default: float | None = None

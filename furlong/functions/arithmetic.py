@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's round() formats every double as text. rint() is far cheaper but sends halves to the even
+# side, so values are first stretched by a few units in the last place, which only moves halves.
+PAST_THE_HALF = 1 + 2.0**-50
+
 
 def or_else(value: Column | str, default: object) -> Column:
     """The value, or a constant where it is null."""
@@ -18,7 +22,7 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 def nearest_whole(value: Column) -> Column:
     """The nearest bigint, with halves going away from zero."""
-    return (value + F.signum(value) * 0.5).cast("bigint")
+    return F.rint(value * PAST_THE_HALF).cast("bigint")
 
 
 def ratio(
@@ -29,14 +33,12 @@ def ratio(
 ) -> Column:
     """A quotient that is ``default`` where the denominator is zero or an operand is null.
 
-    With ``places`` it is rounded half away from zero. The numerator is scaled before the one
-    division, so a quotient of whole numbers that lies exactly on a half is seen as one.
+    With ``places`` it is rounded half away from zero, and never to a negative zero.
     """
-    if places is None:
-        quotient = F.try_divide(numerator, denominator)
-    else:
+    quotient = F.try_divide(numerator, denominator)
+    if places is not None:
         scale = 10.0**places
-        quotient = nearest_whole(F.try_divide(numerator * scale, denominator)) / scale
+        quotient = F.rint(quotient * (scale * PAST_THE_HALF)) / scale + 0.0
     return quotient if default is None else or_else(quotient, float(default))
 
 

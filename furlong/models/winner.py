@@ -91,7 +91,7 @@ def _held_out_chances(inputs: Inputs, columns: Sequence[str], split: date) -> Da
     training = inputs.training(split, columns, won().cast("double"))
     chance = 1 / F.col("total_runners")
     if _has_both_outcomes(training, won()):
-        model = LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=1e-4, maxIter=12).fit(training)
         chance = F.greatest(1 / (1 + F.exp(-linear_score(model, columns))), F.lit(SMALLEST_CHANCE))
     return inputs.held_out(split).select(*RUN_KEY, won().alias("won"), chance.alias("chance"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.rules import Columns, named
 from furlong.operators.skew import Skew
+from furlong.sources.scratch import Scratch
 
 
 def with_field_totals(rows: DataFrame, skew: Skew, aggregates: Columns) -> DataFrame:
@@ -35,16 +36,17 @@ def with_rivals_below(
 
     An order is a number followed by any tie-breakers, all ascending and never null.
     """
-    result = rows
+    if not skew.splits("race_id"):
+        race = Window.partitionBy("race_id")
+        ranks = {name: F.rank().over(race.orderBy(*order)) for name, order in orders.items()}
+        return rows.withColumns({name: rank.cast("bigint") - 1 for name, rank in ranks.items()})
+
+    # Every order reads the rows twice more, so they are computed once and stored.
+    result = rows = Scratch(rows.sparkSession, "ranks").stage(rows)
     for name, order in orders.items():
-        if skew.splits("race_id"):
-            result = result.withColumn("_value", _sort_value(order))
-            result = result.join(_count_below(rows, order, name), ["race_id", "_value"], "left")
-            result = result.drop("_value")
-        else:
-            rank = F.rank().over(Window.partitionBy("race_id").orderBy(*order))
-            result = result.withColumn(name, rank.cast("bigint") - 1)
-    return result
+        result = result.withColumn("_value", _sort_value(order))
+        result = result.join(_count_below(rows, order, name), ["race_id", "_value"], "left")
+    return result.drop("_value")
 
 
 def _sort_value(order: Sequence[Column]) -> Column:

@@ -32,7 +32,16 @@ class Past(Aggregates):
 
     def __init__(self, keys: tuple[str, ...]) -> None:
         self.lookback = Lookback(keys)
-        self._names: dict[str, str] = {}
+        self._answers: dict[str, Column] = {}
+
+    def count(self, condition: Column | None = None) -> Column:
+        """The number of earlier rows, or of those that met the condition."""
+
+        def register(name: str) -> None:
+            one = F.lit(1) if condition is None else F.when(condition, 1)
+            self.lookback.totals[name] = Total(F.sum, one, is_count=True)
+
+        return self._answer(f"count {condition}", register, default=0)
 
     def sum(self, value: Column) -> Column:
         """The sum of the earlier values."""
@@ -78,24 +87,31 @@ class Past(Aggregates):
 
     def count_within(self, days: int) -> Column:
         """The number of rows dated 1 to ``days`` days before race day."""
-        name = self._name(f"{days} days")
-        self.lookback.day_spans[name] = days
-        return or_else(name, 0)
+        spans = self.lookback.day_spans
+        return self._answer(f"{days} days", lambda name: spans.update({name: days}), default=0)
 
     def _total(self, combine: Callable[[Column], Column], value: Column) -> Column:
-        name = self._name(f"{combine.__name__} {value}")
-        self.lookback.totals[name] = Total(combine, value)
-        return F.col(name)
+        def register(name: str) -> None:
+            self.lookback.totals[name] = Total(combine, value)
+
+        return self._answer(f"{combine.__name__} {value}", register)
 
     def _recent(self, function: WindowFunction, value: Column, depth: int) -> Column:
-        name = self._name(f"{function.__name__} {depth} {value}")
-        self.lookback.recents[name] = function
-        self.lookback.depth = max(self.lookback.depth, depth)
-        return F.col(name)
+        def register(name: str) -> None:
+            self.lookback.recents[name] = function
+            self.lookback.depth = max(self.lookback.depth, depth)
+
+        return self._answer(f"{function.__name__} {depth} {value}", register)
 
-    def _name(self, request: str) -> str:
+    def _answer(
+        self, request: str, register: Callable[[str], None], default: int | None = None
+    ) -> Column:
         """The column that will answer a request. Equal requests are computed once."""
-        return self._names.setdefault(request, self.lookback.work_column(str(len(self._names))))
+        if request not in self._answers:
+            name = self.lookback.work_column(str(len(self._answers)))
+            register(name)
+            self._answers[request] = F.col(name) if default is None else or_else(name, default)
+        return self._answers[request]
 
 
 class History:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.arithmetic import or_else
 from furlong.functions.racing import RACE_ORDER
-from furlong.functions.rules import Columns, any_of, named
+from furlong.functions.rules import Columns, any_of, first_match, named
 from furlong.operators.latest import latest_runs
 from furlong.operators.skew import Skew
 
@@ -34,6 +34,7 @@ class Total(NamedTuple):
 
     combine: Callable[[Column], Column]
     value: Column
+    is_count: bool = False
 
     def before(self, window: WindowSpec) -> Column:
         """The total of the rows that precede the current one."""
@@ -97,8 +98,7 @@ def with_lookbacks(rows: DataFrame, skew: Skew, lookbacks: Sequence[Lookback]) -
         for lookback in group:
             if lookback.day_spans:
                 result = result.withColumns(_day_counts(lookback, F.lit(1)))
-            totals = {name: total.before for name, total in lookback.totals.items()}
-            result = _before_the_race(result, lookback, [], totals | lookback.recents)
+            result = _before_the_race(result, lookback, [])
     return result
 
 
@@ -109,18 +109,25 @@ def _by_entity(lookbacks: Sequence[Lookback]) -> dict[str, list[Lookback]]:
     return groups
 
 
-def _before_the_race(
-    rows: DataFrame, lookback: Lookback, piece: list[str], functions: dict[str, WindowFunction]
-) -> DataFrame:
-    """Apply window functions, then give all of a group's rows in a race what the first one saw."""
-    if not functions:
-        return rows
+def _before_the_race(rows: DataFrame, lookback: Lookback, piece: list[str]) -> DataFrame:
+    """Add a lookback's totals and recent windows within each piece of each group."""
     keys = [*lookback.keys, *piece]
+    window = Window.partitionBy(*keys).orderBy(*RACE_ORDER)
+    functions = {name: total.before for name, total in lookback.totals.items()} | lookback.recents
     if not lookback.shares_races:
-        window = Window.partitionBy(*keys).orderBy(*RACE_ORDER)
         return rows.withColumns({name: function(window) for name, function in functions.items()})
+
+    if not lookback.recents and all(total.is_count for total in lookback.totals.values()):
+        # Counts subtract exactly: everything up to and including this race, less this race.
+        this_race = window.rangeBetween(Window.currentRow, Window.currentRow)
+        counts = {name: F.sum(or_else(total.value, 0)) for name, total in lookback.totals.items()}
+        return rows.withColumns(
+            {name: count.over(window) - count.over(this_race) for name, count in counts.items()}
+        )
+
+    # Otherwise all of a group's rows in a race get what the first of them saw.
     within_race = "horse_slug" if lookback.recents else "result_id"
-    window = Window.partitionBy(*keys).orderBy(*RACE_ORDER, within_race)
+    window = window.orderBy(*RACE_ORDER, within_race)
     race = Window.partitionBy(*keys, *RACE_ORDER).orderBy(within_race)
     rows = rows.withColumns({name: function(window) for name, function in functions.items()})
     return rows.withColumns({name: F.first(name).over(race) for name in functions})
@@ -149,13 +156,13 @@ def _in_pieces(rows: DataFrame, skew: Skew, lookbacks: Sequence[Lookback]) -> Da
         rows = rows.withColumn("_piece", F.when(skew.is_hot(entity), F.col("_era")))
         rows = rows.repartition(entity, "_piece")
         for lookback in group:
-            totals = {name: total.before for name, total in _over_own_columns(lookback).items()}
-            rows = _before_the_race(rows, lookback, ["_piece"], totals)
+            totals = Lookback(lookback.keys, _over_own_columns(lookback))
+            rows = _before_the_race(rows, totals, ["_piece"])
             if lookback.recents:
                 race = Window.partitionBy(*lookback.keys, "_piece", *RACE_ORDER)
                 rows = rows.withColumn(lookback.work_column("in_race"), F.count("*").over(race))
+        rows = rows.where(~F.col("_opens").eqNullSafe(entity))
 
-    rows = rows.where(F.col("race_id").isNotNull())
     for lookback in lookbacks:
         if lookback.recents:
             rows = _recents_in_chunks(rows, lookback)
@@ -166,28 +173,29 @@ def _numbered(lookback: Lookback) -> Lookback:
     """Chunks are cut by the number of earlier runs, so ask for that total as well."""
     if not lookback.recents:
         return lookback
-    earlier = {lookback.work_column("earlier"): Total(F.sum, F.lit(1))}
+    earlier = {lookback.work_column("earlier"): Total(F.sum, F.lit(1), is_count=True)}
     return replace(lookback, totals=lookback.totals | earlier)
 
 
 def _over_own_columns(lookback: Lookback) -> dict[str, Total]:
     """The same totals, for rows that already hold each value under the total's name."""
-    return {name: Total(total.combine, F.col(name)) for name, total in lookback.totals.items()}
+    return {name: total._replace(value=F.col(name)) for name, total in lookback.totals.items()}
 
 
 def _opening_rows(rows: DataFrame, skew: Skew, lookbacks: Sequence[Lookback]) -> DataFrame:
     """Per lookback, hot group and era, one row without a race that totals the earlier eras.
 
-    Grouping sets serve all lookbacks in one pass. A row is null in the other lookbacks' totals.
+    Grouping sets serve all lookbacks in one pass. A row is null in the other lookbacks' totals,
+    and ``_opens`` names the entity after whose windows it is no longer needed.
     """
     keys = list(dict.fromkeys(key for lookback in lookbacks for key in lookback.keys))
     by_era = Window.partitionBy("_set", *keys).orderBy("_era")
     era_totals: Columns = {"_set": F.array(*(F.grouping(key) == 0 for key in keys))}
     openings: Columns = {}
-    wanted = []
+    owners = []
     for lookback in lookbacks:
         is_own = F.col("_set") == F.lit([key in lookback.keys for key in keys])
-        wanted.append(is_own & skew.is_hot(lookback.entity))
+        owners.append((is_own & skew.is_hot(lookback.entity), lookback.entity))
         for name, total in _over_own_columns(lookback).items():
             era_totals[name] = total.combine(total.value)
             openings[name] = F.when(is_own, total.before(by_era))
@@ -195,8 +203,9 @@ def _opening_rows(rows: DataFrame, skew: Skew, lookbacks: Sequence[Lookback]) ->
         rows.where(F.col("_era").isNotNull())
         .groupingSets([[*lookback.keys, "_era"] for lookback in lookbacks], *keys, "_era")
         .agg(*named(era_totals))
-        .where(any_of(wanted))
-        .select(*keys, "_era", *named(openings))
+        .withColumn("_opens", first_match(owners))
+        .where(F.col("_opens").isNotNull())
+        .select(*keys, "_era", "_opens", *named(openings))
     )
 
 
@@ -208,7 +217,7 @@ def _recents_in_chunks(rows: DataFrame, lookback: Lookback) -> DataFrame:
     home = F.floor(before / length)
     chunks = F.array(home, F.floor(after / length), F.floor((after + lookback.depth) / length))
     copies = rows.withColumn("_chunk", F.explode(F.array_distinct(chunks)))
-    seen = _before_the_race(copies, lookback, ["_chunk"], lookback.recents)
+    seen = _before_the_race(copies, replace(lookback, totals={}), ["_chunk"])
     return seen.where(F.col("_chunk") == home)
 
 

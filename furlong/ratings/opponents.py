@@ -2,12 +2,12 @@
 
 In each race a horse scores the share of rivals it beat, a dead heat counting half. Its rating
 moves by 32 times the gap between that score and the one that the Elo curve expects against the
-rivals' mean rating.
+rivals' mean rating, rounded to a whole point.
 
 Every race depends on earlier races of other horses, so a replay in date order would take a Spark
 job per racing day. Instead the whole history is *swept* repeatedly: each sweep replays all
 careers in parallel against the rivals' ratings from the sweep before. Influence only runs forward
-in time, so the sweeps come to rest, typically after ten to twenty, and what they rest on is
+in time, so the sweeps come to rest, typically after about ten, and what they rest on is
 exactly the race-by-race result.
 """
 
@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.functions.arithmetic import nearest_whole, or_else, ratio
-from furlong.functions.racing import RUN_KEY, STARTING_RATING
+from furlong.functions.racing import RATING_LIMITS, RUN_KEY, STARTING_RATING
 from furlong.functions.rules import Columns
 from furlong.operators.field import with_field_totals, with_rivals_below
 from furlong.operators.history import History, with_history
 from furlong.operators.skew import Skew
-from furlong.ratings.elo import as_points, within_limits
 from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables, RacingTables
 from furlong.sources.views import plain_runs
@@ -38,16 +37,15 @@ POINTS_FOR_TENFOLD_ODDS = 400
 # A career is replayed in stints of at most this many runs, so no list grows with the data.
 STINT_RUNS = 256
 
-# What a sweep needs of a run. Sorting by the first column puts a career in order.
-RUN_FACTS = ("run_number", "race_id", "total_runners", "score")
+# What is fixed about a run. Sorting by the first column puts a career in order.
+RUN_FACTS = ("run_number", "race_id", "race_date", "final_position", "total_runners", "score")
 
 
 def rate_against_opponents(tables: RacingTables, stint_runs: int = STINT_RUNS) -> DataFrame:
     """The rating before and after every run, with the rivals' mean and the score behind it."""
     scratch = Scratch(tables.spark, "opponent-ratings")
-    scored = scratch.stage(_scored_runs(tables))
-    start = F.lit(STARTING_RATING * 100).cast("bigint")
-    ratings = scored.select("horse_slug", *RUN_FACTS, start.alias("before"), start.alias("after"))
+    start = F.lit(STARTING_RATING)
+    ratings = _scored_runs(tables).withColumns({"before": start, "after": start})
     for number in count(1):
         progress = Observation()
         swept = _sweep(ratings, tables.skew, stint_runs)
@@ -57,15 +55,15 @@ def rate_against_opponents(tables: RacingTables, stint_runs: int = STINT_RUNS) -
         logger.info("sweep %d moved %d ratings", number, progress.get["moved"])
         if not progress.get["moved"]:
             break
-    return scored.join(ratings.select(*RUN_KEY, "rivals", "before", "after"), list(RUN_KEY)).select(
+    return ratings.select(
         *RUN_KEY,
         "race_date",
         F.col("final_position").alias("position"),
         "total_runners",
         "score",
-        (F.col("rivals") / 100).alias("rivals_mean_elo"),
-        as_points(F.col("before")).alias("elo_before"),
-        as_points(F.col("after")).alias("elo_after"),
+        F.col("rivals").alias("rivals_mean_elo"),
+        F.col("before").alias("elo_before"),
+        F.col("after").alias("elo_after"),
     )
 
 
@@ -85,7 +83,7 @@ def _scored_runs(tables: RacingTables) -> DataFrame:
     rows = with_rivals_below(plain_runs(tables), tables.skew, orders)
     score = 0.5 + ratio(F.col("beat") - F.col("beaten_by"), (F.col("total_runners") - 1) * 2)
     rows = with_history(rows.withColumn("score", score), tables.skew, numbering)
-    return rows.select("horse_slug", "race_date", "final_position", *RUN_FACTS)
+    return rows.select("horse_slug", *RUN_FACTS)
 
 
 def _sweep(ratings: DataFrame, skew: Skew, stint_runs: int) -> DataFrame:
@@ -98,7 +96,7 @@ def _sweep(ratings: DataFrame, skew: Skew, stint_runs: int) -> DataFrame:
     own_stint = F.floor(F.col("run_number") / stint_runs)
     next_run_stint = F.floor((F.col("run_number") + 1) / stint_runs)
     is_own = F.col("stint") == own_stint
-    opening = or_else(F.max(F.when(~is_own, F.col("after"))), STARTING_RATING * 100)
+    opening = or_else(F.max(F.when(~is_own, F.col("after"))), STARTING_RATING)
     stints = (
         fields.withColumn("stint", F.explode(F.sequence(own_stint, next_run_stint)))
         .repartition("horse_slug", "stint")
@@ -121,6 +119,7 @@ def _sweep(ratings: DataFrame, skew: Skew, stint_runs: int) -> DataFrame:
 
 def _after_run(path: Column, run: Column) -> Column:
     rating = F.element_at(path, -1)
-    expected = 1 / (1 + F.pow(10.0, (run["rivals"] - rating) / (POINTS_FOR_TENFOLD_ODDS * 100)))
-    change = or_else(nearest_whole((run["score"] - expected) * (MAX_CHANGE * 100)), 0)
-    return F.concat(path, F.array(within_limits(rating + change)))
+    expected = 1 / (1 + F.pow(10.0, (run["rivals"] - rating) / POINTS_FOR_TENFOLD_ODDS))
+    change = or_else(nearest_whole((run["score"] - expected) * MAX_CHANGE), 0)
+    low, high = map(F.lit, RATING_LIMITS)
+    return F.concat(path, F.array(F.least(F.greatest(rating + change, low), high).cast("int")))

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that are already spread by race can join on race and horse where they are.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # The JVM never compiles a longer method, so the widest projections must be cut into pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One rebuild generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression slows the wide plans down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

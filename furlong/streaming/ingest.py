@@ -22,7 +22,9 @@ QUARANTINE = "quarantined_results"
 SECONDS_PER_DAY = 86_400
 
 
-def start_ingest(tables: FolderTables, store: TableStore, pacing: Pacing = CATCH_UP) -> StreamingQuery:
+def start_ingest(
+    tables: FolderTables, store: TableStore, pacing: Pacing = CATCH_UP
+) -> StreamingQuery:
     """Keep one loaded row per race and horse, and every other row in quarantine with its reason.
 
     A scrape with a lower id displaces the loaded one even if it arrives after it.
@@ -30,11 +32,12 @@ def start_ingest(tables: FolderTables, store: TableStore, pacing: Pacing = CATCH
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Version]:
         dates = tables.read(RACES).select("race_id", "race_date")
+        dates = scratch.stage(dates.join(batch.select("race_id").distinct(), "race_id", "left_semi"))
         rows = batch.withColumnsRenamed(TRAINING_NAMES).join(dates, "race_id", "left")
-        rows = scratch.stage(rows.withColumns({"outcome": _outcome(), "days_late": _days_late()}))
+        rows = rows.withColumns({"outcome": _outcome(), "days_late": _days_late()})
         is_usable, is_accepted = F.col("outcome") == "loaded", F.col("fate") == "accepted"
         loaded = store.read_or(LOADED, rows.limit(0))
-        settled = scratch.stage(settle_repeats(loaded, rows.where(is_usable), RUN_KEY))
+        settled = settle_repeats(loaded, rows.where(is_usable), RUN_KEY)
         repeats = settled.where(~is_accepted).drop("fate").withColumn("outcome", F.lit("repeat"))
         accepted = store.write(LOADED, settled.where(is_accepted).drop("fate"))
         rejected = store.write(QUARANTINE, rows.where(~is_usable).unionByName(repeats))

@@ -23,7 +23,7 @@ def expected(query: str, folder: str | Path) -> pa.Table:
             path = Path(folder) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-        return database.execute(specification(query)).to_arrow_table()
+        return database.sql(specification(query)).to_arrow_table()
 
 
 def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
