@@ -1,27 +1,7 @@
-WITH parsed AS (
-    SELECT *, lower(race_class) AS class,
-        list_max(regexp_extract_all(class, '(?:bm|benchmark)\s*([5-9])\d', 1))::INT AS tens,
-        list_min(regexp_extract_all(class, '(?:class\s*|c)([1-6])', 1))::INT AS grade,
-        list_min(regexp_extract_all(class, '(?:group |g)([1-3])', 1))::INT AS pattern_group
-    FROM runs
-),
-graded AS (
-    SELECT *, CASE
-        WHEN pattern_group IS NOT NULL THEN 110 - 10 * pattern_group
-        WHEN class LIKE '%listed%' THEN 75
-        WHEN regexp_matches(class, 'bm|benchmark') THEN coalesce([35, 40, 50, 60, 70][tens - 4], 30)
-        WHEN grade IS NOT NULL THEN 55 - 5 * grade
-        WHEN regexp_matches(class, 'maiden|mdn') THEN 20
-        WHEN regexp_matches(class, '2yo|2-y-o') THEN 35
-        WHEN regexp_matches(class, '3yo|3-y-o') THEN 40
-        ELSE CASE track_category WHEN 'Metro' THEN 45 WHEN 'Provincial' THEN 35 ELSE 25 END
-        END AS class_rating
-    FROM parsed
-)
 SELECT race_id, horse_slug, class_rating,
     lag(class_rating) OVER (PARTITION BY horse_slug, location ORDER BY race_date, race_id)
         AS prev_class_rating,
     coalesce(class_rating - prev_class_rating, 0) AS class_change,
     class_change < 0 AS class_drop,
     class_change > 0 AS class_rise
-FROM graded
+FROM graded_runs

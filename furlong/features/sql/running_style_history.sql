@@ -1,20 +1,7 @@
-WITH called AS (SELECT * FROM called_runs WHERE p800 IS NOT NULL),
-usual AS (
-    SELECT r.race_id, r.horse_slug, nullif(r.field, 1) AS rivals,
-        round(1e2 * sum(p.p800) / count(p.p800))::INT * 0.01 AS a,
-        round(1e2 * sum(p.p400) / count(p.p400))::INT * 0.01 AS b,
-        round(1e2 * sum(p.p800 - p.position) / count(p.p800))::INT * 0.01 AS g
-    FROM called r
-    LEFT JOIN called p ON p.horse_slug = r.horse_slug AND p.location = r.location
-        AND (p.race_date, p.race_id) < (r.race_date, r.race_id)
-    GROUP BY r.race_id, r.horse_slug, r.field
-)
-SELECT race_id, horse_slug, a::DOUBLE AS avg_early_position_800m,
-    b::DOUBLE AS avg_mid_position_400m, g::DOUBLE AS historical_avg_improvement,
-    CASE WHEN a <= 0.2 * rivals THEN 'leader' WHEN a <= 0.35 * rivals THEN 'on_pace'
-         WHEN a <= 0.55 * rivals THEN 'midfield' WHEN a <= 0.75 * rivals THEN 'off_pace'
-         WHEN a > 0.75 * rivals THEN 'closer' ELSE 'unknown' END AS running_style,
-    least(greatest(coalesce(1 - a::DOUBLE / rivals, 0.5), 0), 1) AS early_speed_score,
-    least(greatest(coalesce(0.5 + g::DOUBLE / 10, 0.5), 0), 1) AS closing_ability_score,
-    least(greatest(coalesce(0.5 + (a - b)::DOUBLE / 10, 0.5), 0), 1) AS sustained_run_score
-FROM usual
+SELECT race_id, horse_slug, early::DOUBLE AS avg_early_position_800m,
+    middle::DOUBLE AS avg_mid_position_400m, gain::DOUBLE AS historical_avg_improvement,
+    style AS running_style,
+    least(greatest(coalesce(1 - early::DOUBLE / nullif(field, 1), 0.5), 0), 1) AS early_speed_score,
+    closing AS closing_ability_score, sustained AS sustained_run_score
+FROM styled_runs
+WHERE p800 IS NOT NULL

@@ -1,15 +1,6 @@
-WITH figures AS (
-    SELECT *,
-        if(count(mark) OVER earlier >= 10 AND min(mark) OVER earlier < max(mark) OVER earlier,
-           100 - 10 * (finish_time - avg(mark) OVER earlier) / stddev_samp(mark) OVER earlier,
-           NULL) AS figure
-    FROM (SELECT *, if(placed = 1, finish_time, NULL) AS mark FROM clocked_runs)
-    WINDOW earlier AS (PARTITION BY race_distance ORDER BY race_date, race_id
-                       GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-)
 SELECT r.race_id, r.horse_slug, r.finish_time AS raw_time_seconds, r.figure AS speed_figure,
     avg(p.figure) AS avg_speed_figure, max(p.figure) AS best_speed_figure
-FROM figures r
-LEFT JOIN figures p ON p.horse_slug = if(r.figure IS NULL, NULL, r.horse_slug)
+FROM figured_runs r
+LEFT JOIN figured_runs p ON p.horse_slug = if(r.figure IS NULL, NULL, r.horse_slug)
     AND p.location = r.location AND (p.race_date, p.race_id) < (r.race_date, r.race_id)
 GROUP BY ALL

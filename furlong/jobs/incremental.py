@@ -108,8 +108,8 @@ def _with_features(rows: DataFrame, skew: Skew) -> DataFrame:
 
 def _changed_rows(stored: DataFrame, arrived: DataFrame, skew: Skew, scratch: Scratch) -> DataFrame:
     """The new runs, and the stored runs whose features the new ones alter."""
-    settled = settle_repeats(stored, arrived, RUN_KEY).where(F.col("fate") != "repeat")
-    changes = scratch.stage(settled)
+    settled = settle_repeats(stored, arrived, RUN_KEY)
+    changes = scratch.stage(settled.where(F.col("fate").isin("accepted", "displaced")))
     accepted = changes.where(F.col("fate") == "accepted").select(*FACTS)
     rows = upsert(stored.select(*FACTS, F.struct(*FEATURE_GROUPS).alias("old")), accepted, RUN_KEY)
 

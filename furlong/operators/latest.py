@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from furlong.functions.racing import RUN_ORDER
 from furlong.functions.rules import Columns, named
 from furlong.operators.skew import Skew
+from furlong.session import shuffle_partitions
 
-SALTS = 256
+PARTITIONS_PER_SALT = 256
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -26,12 +28,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
 def latest_runs(rows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """The latest ``depth`` runs of each group, numbered from 1 in a ``recency`` column.
 
-    Each group is first thinned in salted slices, so the task that ranks it sees at most
-    ``SALTS * depth`` of its rows.
+    Each input partition sends on at most ``depth`` rows of a group. Where there are so many
+    partitions that even those add up, the group is thinned in salted slices first.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*RUN_ORDER), F.lit(SALTS)))
-    thinned = _top(salted, [*keys, "_salt"], _latest_first(), depth, "recency").drop("_salt")
-    return _top(thinned, keys, _latest_first(), depth, "recency")
+    salts = math.ceil(shuffle_partitions(rows.sparkSession) / PARTITIONS_PER_SALT)
+    if salts > 1:
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*RUN_ORDER), F.lit(salts)))
+        rows = _top(salted, [*keys, "_salt"], _latest_first(), depth, "recency").drop("_salt")
+    return _top(rows, keys, _latest_first(), depth, "recency")
 
 
 def among_latest(depth: int) -> Column:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions.rules import first_match
+from furlong.session import shuffle_partitions
+
+ID_BUCKETS_PER_PARTITION = 16
 
 
 def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,7 +47,7 @@ def with_new_ids(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -> Da
     Rows are numbered within hash buckets whose numbers interleave, so no task sees them all.
     """
     highest = existing.agg(F.max("id")).first()[0] or 0
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    buckets = shuffle_partitions(rows.sparkSession) * ID_BUCKETS_PER_PARTITION
     bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
     turn = F.row_number().over(Window.partitionBy(bucket).orderBy(*key)).cast("bigint") - 1
     return rows.withColumn("id", turn * buckets + bucket + (highest + 1))
@@ -53,8 +56,8 @@ def with_new_ids(rows: DataFrame, existing: DataFrame, key: Sequence[str]) -> Da
 def settle_repeats(kept: DataFrame, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
     """Decide between kept and newly arrived rows of one key: the lowest ``result_id`` stands.
 
-    Returns the arrived rows with the ``fate`` ``accepted`` or ``repeat``, and the kept rows that
-    have to make way as ``displaced``. A kept row that merely arrives again is left out.
+    Returns the arrived rows with the ``fate`` ``accepted``, ``repeat`` or, if it is the kept row
+    once more, ``redelivered``; and the kept rows that have to make way as ``displaced``.
     """
     rivals = kept.select(*arrived.columns).join(arrived.select(*key), list(key), "left_semi")
     contenders = arrived.withColumn("_new", F.lit(True)).unionByName(
@@ -65,9 +68,13 @@ def settle_repeats(kept: DataFrame, arrived: DataFrame, key: Sequence[str]) -> D
         F.min(result_id).alias("_lowest"), F.min(F.when(~is_new, result_id)).alias("_kept")
     )
     stands = result_id == F.col("_lowest")
-    is_unseen = is_new & ~result_id.eqNullSafe(F.col("_kept"))
     fate = first_match(
-        [(is_unseen & stands, "accepted"), (is_unseen, "repeat"), (~is_new & ~stands, "displaced")]
+        [
+            (~is_new, F.when(~stands, "displaced")),
+            (result_id == F.col("_kept"), "redelivered"),
+            (stands, "accepted"),
+        ],
+        "repeat",
     )
     settled = contenders.join(verdicts, list(key)).select(*arrived.columns, fate.alias("fate"))
     return settled.where(F.col("fate").isNotNull())

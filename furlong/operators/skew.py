@@ -50,6 +50,10 @@ class Skew:
         """Whether some value of the key has to be spread over several tasks."""
         return self._hot_values.get(key) != []
 
+    def gathered(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows shuffled by the key if that is safe, so that finer groupings need no shuffle."""
+        return rows if self.splits(key) else rows.repartition(key)
+
     def is_hot(self, key: str) -> Column:
         """True on the rows whose value of the key has to be spread. Null always counts."""
         values = self._hot_values.get(key)

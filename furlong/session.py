@@ -22,6 +22,11 @@ SETTINGS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session shuffles into, a measure of how much data it expects."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on any of them.
 

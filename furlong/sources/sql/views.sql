@@ -77,6 +77,25 @@ called_runs AS (
     FROM runs r
     LEFT JOIN timings t ON t.race_id = r.race_id AND t.horse_number::VARCHAR = r.horse_number
 ),
+-- Each run with the usual places of the horse's earlier called runs and the style they imply.
+styled_runs AS (
+    SELECT *,
+        CASE WHEN early IS NULL OR field = 1 THEN 'unknown'
+             WHEN early <= 0.2 * field THEN 'leader' WHEN early <= 0.35 * field THEN 'on_pace'
+             WHEN early <= 0.55 * field THEN 'midfield' WHEN early <= 0.75 * field THEN 'off_pace'
+             ELSE 'closer' END AS style,
+        least(greatest(coalesce(0.5 + gain::DOUBLE / 10, 0.5), 0), 1) AS closing,
+        least(greatest(coalesce(0.5 + (early - middle)::DOUBLE / 10, 0.5), 0), 1) AS sustained
+    FROM called_runs LEFT JOIN (
+        SELECT r.id, round(1e2 * sum(p.p800) / count(p.p800))::INT * 0.01 AS early,
+            round(1e2 * sum(p.p400) / count(p.p400))::INT * 0.01 AS middle,
+            round(1e2 * sum(p.p800 - p.position) / count(p.p800))::INT * 0.01 AS gain
+        FROM called_runs r
+        JOIN called_runs p ON p.horse_slug = r.horse_slug AND p.location = r.location
+            AND p.p800 IS NOT NULL AND (p.race_date, p.race_id) < (r.race_date, r.race_id)
+        GROUP BY r.id
+    ) USING (id)
+),
 clocked_runs AS (
     SELECT * FROM runs JOIN (
         SELECT DISTINCT ON (race_id, horse_name) race_id, horse_name, finish_time
@@ -84,6 +103,35 @@ clocked_runs AS (
     ) USING (race_id, horse_name)
     WHERE finish_time > 0
 ),
+figured_runs AS (
+    SELECT *,
+        if(count(mark) OVER earlier >= 10 AND min(mark) OVER earlier < max(mark) OVER earlier,
+           100 - 10 * (finish_time - avg(mark) OVER earlier) / stddev_samp(mark) OVER earlier,
+           NULL) AS figure
+    FROM (SELECT *, if(placed = 1, finish_time, NULL) AS mark FROM clocked_runs)
+    WINDOW earlier AS (PARTITION BY race_distance ORDER BY race_date, race_id
+                       GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+parsed_classes AS (
+    SELECT *, lower(race_class) AS class,
+        list_max(regexp_extract_all(class, '(?:bm|benchmark)\s*([5-9])\d', 1))::INT AS tens,
+        list_min(regexp_extract_all(class, '(?:class\s*|c)([1-6])', 1))::INT AS grade,
+        list_min(regexp_extract_all(class, '(?:group |g)([1-3])', 1))::INT AS pattern_group
+    FROM runs
+),
+graded_runs AS (
+    SELECT *, CASE
+        WHEN pattern_group IS NOT NULL THEN 110 - 10 * pattern_group
+        WHEN class LIKE '%listed%' THEN 75
+        WHEN regexp_matches(class, 'bm|benchmark') THEN coalesce([35, 40, 50, 60, 70][tens - 4], 30)
+        WHEN grade IS NOT NULL THEN 55 - 5 * grade
+        WHEN regexp_matches(class, 'maiden|mdn') THEN 20
+        WHEN regexp_matches(class, '2yo|2-y-o') THEN 35
+        WHEN regexp_matches(class, '3yo|3-y-o') THEN 40
+        ELSE CASE track_category WHEN 'Metro' THEN 45 WHEN 'Provincial' THEN 35 ELSE 25 END
+        END AS class_rating
+    FROM parsed_classes
+),
 -- Each run numbered from the latest backwards for its horse, its jockey and its trainer.
 recent_runs AS (
     SELECT *,

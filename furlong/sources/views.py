@@ -45,7 +45,7 @@ def race_card(tables: RacingTables, race_features: Columns | None = None) -> Dat
     """
     races = tables.read(RACES).withColumnRenamed("location", "scraped_location")
     if race_features:
-        races = _by_race(races, tables)
+        races = tables.skew.gathered(races, "race_id")
     scraped = F.col("track_name")
     surface = first_pattern(scraped, {"synthetic": "Synthetic"}, "Turf")
     card = races.join(tables.lookup(TRACKS), "track_name", "left").withColumns(
@@ -71,8 +71,9 @@ def entries(tables: RacingTables) -> DataFrame:
 
 def first_scrapes(tables: RacingTables, qualifies: Column, races: DataFrame) -> DataFrame:
     """The first qualifying scrape of each horse in each of the races, with ``total_runners``."""
-    rows = _by_race(results(tables).where(F.col("horse_slug").isNotNull() & qualifies), tables)
-    rows = with_field_size(first_per_key(rows, RUN_KEY, "result_id"), tables.skew)
+    rows = results(tables).where(F.col("horse_slug").isNotNull() & qualifies)
+    rows = first_per_key(tables.skew.gathered(rows, "race_id"), RUN_KEY, "result_id")
+    rows = with_field_size(rows, tables.skew)
     # Spark overestimates a joined race card and would rather broadcast the much larger runs.
     return rows.join(races.drop("track_info").hint("merge"), "race_id")
 
@@ -110,11 +111,6 @@ def delivered_ratings(tables: RacingTables) -> DataFrame:
     return first_per_key(rated, RUN_KEY, "id")
 
 
-def _by_race(rows: DataFrame, tables: RacingTables) -> DataFrame:
-    """One shuffle for the removal of repeats, the field size and the join, if races allow it."""
-    return rows if tables.skew.splits("race_id") else rows.repartition("race_id")
-
-
 def _per_runner(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("horse_number", F.col("horse_number").cast("string"))
     return rows.dropDuplicates(list(RUNNER_NUMBER))

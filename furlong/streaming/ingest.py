@@ -31,19 +31,14 @@ def start_ingest(
     """
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Version]:
-        dates = tables.read(RACES).select("race_id", "race_date")
-        dates = scratch.stage(dates.join(batch.select("race_id").distinct(), "race_id", "left_semi"))
-        rows = batch.withColumnsRenamed(TRAINING_NAMES).join(dates, "race_id", "left")
+        races = batch.select("race_id").distinct()
+        dates = tables.read(RACES).select("race_id", "race_date").join(races, "race_id", "left_semi")
+        rows = batch.withColumnsRenamed(TRAINING_NAMES).join(scratch.stage(dates), "race_id", "left")
         rows = rows.withColumns({"outcome": _outcome(), "days_late": _days_late()})
-        is_usable, is_accepted = F.col("outcome") == "loaded", F.col("fate") == "accepted"
-        loaded = store.read_or(LOADED, rows.limit(0))
-        settled = settle_repeats(loaded, rows.where(is_usable), RUN_KEY)
-        repeats = settled.where(~is_accepted).drop("fate").withColumn("outcome", F.lit("repeat"))
-        accepted = store.write(LOADED, settled.where(is_accepted).drop("fate"))
-        rejected = store.write(QUARANTINE, rows.where(~is_usable).unionByName(repeats))
+        accepted, rejected = _sort_out(rows, store.read_or(LOADED, rows.limit(0)), scratch)
         return {
-            LOADED: store.patched(LOADED, accepted, RUN_KEY),
-            QUARANTINE: store.patched(QUARANTINE, rejected, ["result_id"]),
+            LOADED: store.patched(LOADED, store.write(LOADED, accepted), RUN_KEY),
+            QUARANTINE: store.patched(QUARANTINE, store.write(QUARANTINE, rejected), ["result_id"]),
         }
 
     feed = read_feed(tables.spark, tables.path(RESULTS), RESULTS, pacing)
@@ -63,6 +58,22 @@ def stream_results_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_outcomes(store)
 
 
+def _sort_out(rows: DataFrame, loaded: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows to load and those to quarantine, displaced ones included.
+
+    Repeats are settled on the keys alone. Few ids lose, so the full rows need no shuffle.
+    """
+    outcome, fate = F.col("outcome"), F.col("fate")
+    usable = rows.where(outcome == "loaded").select(*RUN_KEY, "result_id")
+    settled = settle_repeats(loaded, usable, RUN_KEY)
+    losers = scratch.stage(settled.where(fate != "accepted").select("result_id", fate))
+    accepted = rows.where(outcome == "loaded").join(losers, "result_id", "left_anti")
+    repeats = rows.join(losers.where(fate == "repeat"), "result_id", "left_semi")
+    displaced = loaded.join(losers.where(fate == "displaced"), "result_id", "left_semi")
+    set_aside = repeats.unionByName(displaced).withColumn("outcome", F.lit("repeat"))
+    return accepted, rows.where(outcome != "loaded").unionByName(set_aside)
+
+
 def _outcome() -> Column:
     faults = [
         (F.col("race_date").isNull(), "unknown_race"),

@@ -52,7 +52,8 @@ def test_only_the_last_race_of_a_day_carries_on(spark, meetings, tmp_path):
     meetings.race("morning", "2024-03-02", "ace", "bolt")
     meetings.race("noon", "2024-03-02", "bolt", "ace")
     meetings.race("later", "2024-03-09", "ace")
-    history = rating_history(rated_results(meetings.tables(spark, tmp_path)))
+    tables = meetings.tables(spark, tmp_path)
+    history = rating_history(rated_results(tables), tables.skew)
     ace = by_key(history.where("horse_slug = 'ace'"), "race_id")
     assert ace["morning"].elo_before == ace["noon"].elo_before == 1200
     assert ace["later"].elo_before == ace["noon"].elo_after == Decimal("1210.24")
@@ -67,4 +68,4 @@ def test_a_yearly_rebuild_resumes_and_carries_ratings_over_a_gap(spark, meetings
 
     reopened = TableStore(spark, store.root)
     assert rebuild_ratings_by_year(tables, reopened, 2019, resume=True) == {2018: 0, 2019: 3}
-    assert_same(reopened.read(HOUSE_RATINGS), rating_history(rated_results(tables)))
+    assert_same(reopened.read(HOUSE_RATINGS), rating_history(rated_results(tables), tables.skew))
