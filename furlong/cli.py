@@ -116,7 +116,8 @@ class Invocation:
 
 def run_pull(call: Invocation) -> Report:
     """Copy tables from --source, or else from the database, into the lake."""
-    pulled = pull.pull(call.read_source, call.lake, call.options.tables, not call.options.keep_types)
+    names, convert_numbers = call.options.tables, not call.options.keep_types
+    pulled = pull.pull(call.read_source, call.lake, names, convert_numbers)
     failed = any(table.error for table in pulled.values())
     return _status(not failed) | {name: asdict(table) for name, table in pulled.items()}
 
@@ -163,7 +164,8 @@ def run_load(call: Invocation) -> Report:
 
 def run_form(call: Invocation) -> Report:
     """Rewrite the current-form tables that predictions read."""
-    steps = current_form.refresh_form(call.tables, call.lake, call.options.as_of, call.options.tables)
+    as_of, names = call.options.as_of, call.options.tables
+    steps = current_form.refresh_form(call.tables, call.lake, as_of, names)
     return {name: asdict(step) for name, step in steps.items()}
 
 

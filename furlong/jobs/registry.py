@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 
 def register_missing_horses(tables: RacingTables, store: TableStore) -> dict[str, int]:
-    """Add every horse that has run but is not registered. Registered horses are left as they are."""
+    """Add every horse that has run but is not registered. Registered horses stay as they are."""
     registry = working_copy(tables, store, HORSES)
     record = {
         "horse_name": display_name(F.col("horse_slug")),

@@ -61,7 +61,7 @@ def stopping_in(phases: list[Phase], name: str) -> list[Phase]:
 
 
 def resume_stopped_rebuild(spark: SparkSession, folder: str, stop_in: str = "phase2") -> DataFrame:
-    """Stop a rebuild midway, restart it, and return the table with the attempt behind each phase."""
+    """Stop a rebuild midway, restart it, and return the table with each phase's attempt."""
     phases = drill_phases(FolderTables(spark, folder))
     store = TableStore.scratch(spark, "restart-drill")
     with suppress(DrillStop):

@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 from furlong.functions.racing import RACE_ORDER
 
 ROWS_PER_TASK_SETTING = "spark.furlong.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 4_000_000
+DEFAULT_ROWS_PER_TASK = 500_000
 
 MEASURED_KEYS = ("race_id", "horse_slug", "jockey_slug", "trainer_slug")
+
+# Row counts are estimated from file sizes, which takes no Spark job.
 STORED_BYTES_PER_ROW = 16
+
+# A value that is just hot appears about this often in the sample.
 SAMPLES_PER_HOT_VALUE = 100
+
+# These bound what is collected and built into plans, whatever the size of the table.
 MAX_LISTED_VALUES = 1000
 MIN_ERAS = 64
 MAX_ERAS = 16_384
@@ -44,7 +50,8 @@ class Skew:
         self._rows = rows
         self._races = races
         self._rows_per_task = int(setting)
-        self._fits_one_task = stored_bytes <= self._rows_per_task * STORED_BYTES_PER_ROW
+        self._estimated_rows = stored_bytes / STORED_BYTES_PER_ROW
+        self._fits_one_task = self._estimated_rows <= self._rows_per_task
 
     def splits(self, key: str) -> bool:
         """Whether some value of the key has to be spread over several tasks."""
@@ -84,13 +91,9 @@ class Skew:
 
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 
-    @cached_property
-    def _row_count(self) -> int:
-        return self._rows.count()
-
     def _era_starts(self) -> list[dict]:
         """Evenly spaced races, read from a sample whose size does not grow with the table."""
-        eras = min(max(math.ceil(self._row_count / self._rows_per_task), MIN_ERAS), MAX_ERAS)
+        eras = min(max(math.ceil(self._estimated_rows / self._rows_per_task), MIN_ERAS), MAX_ERAS)
         fraction = min(1.0, eras * SAMPLES_PER_ERA / max(self._races.count(), 1))
         sample = sorted(self._races.select(*RACE_ORDER).sample(fraction, seed=1).collect())
         step = max(len(sample) // eras, 1)
@@ -102,7 +105,7 @@ class Skew:
         if self._fits_one_task:
             return {"race_id": [], "horse_slug": []}
         keys = [key for key in MEASURED_KEYS if key in self._rows.columns]
-        limit = max(min(self._rows_per_task, self._row_count / MIN_ERAS), 1)
+        limit = max(min(self._rows_per_task, self._estimated_rows / MIN_ERAS), 1)
         fraction = min(1.0, SAMPLES_PER_HOT_VALUE / limit)
         # Rows without a horse never reach a window over horses, however many there are.
         is_grouped = F.col("value").isNotNull() | (F.col("key") != "horse_slug")

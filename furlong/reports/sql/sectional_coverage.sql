@@ -8,7 +8,8 @@ WITH located AS (
     FROM race_results e LEFT JOIN card USING (race_id)
 )
 SELECT coalesce(country, 'all') AS location, count(*) AS results,
-    count(*) FILTER (position_800m < 50) AS has_800m, count(*) FILTER (position_400m < 50) AS has_400m,
+    count(*) FILTER (position_800m < 50) AS has_800m,
+    count(*) FILTER (position_400m < 50) AS has_400m,
     round(1e3 * has_800m / nullif(results, 0)) / 10 AS pct_800m,
     round(1e3 * has_400m / nullif(results, 0)) / 10 AS pct_400m,
     count(*) FILTER (position_800m IS NULL AND is_named) AS name_matches

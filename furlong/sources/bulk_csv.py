@@ -24,7 +24,7 @@ DIALECT = {
 
 
 def write_bulk_csv(rows: DataFrame, folder: str, records_per_file: int = RECORDS_PER_FILE) -> None:
-    """Write rows into a folder that does not exist yet, in files small enough to load one by one."""
+    """Write rows into a new folder, in files small enough to load one by one."""
     rows.write.options(**DIALECT, maxRecordsPerFile=records_per_file).csv(folder)
 
 

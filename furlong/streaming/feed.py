@@ -30,8 +30,9 @@ def read_feed(spark: SparkSession, path: str, table: str, pacing: Pacing) -> Dat
     """The rows of a Parquet file, or of the files that arrive in a folder, as a stream."""
     parent, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(declared_schema(table))
+    reader = reader.option("maxFilesPerTrigger", pacing.files_per_batch)
     # The file source takes a single file only when it is named by a pattern.
-    return reader.option("maxFilesPerTrigger", pacing.files_per_batch).parquet(f"{parent}/{{{name}}}")
+    return reader.parquet(f"{parent}/{{{name}}}")
 
 
 def apply_batches(

@@ -31,9 +31,9 @@ def start_ingest(
     """
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Version]:
-        races = batch.select("race_id").distinct()
-        dates = tables.read(RACES).select("race_id", "race_date").join(races, "race_id", "left_semi")
-        rows = batch.withColumnsRenamed(TRAINING_NAMES).join(scratch.stage(dates), "race_id", "left")
+        races = tables.read(RACES).join(batch.select("race_id").distinct(), "race_id", "left_semi")
+        dates = scratch.stage(races.select("race_id", "race_date"))
+        rows = batch.withColumnsRenamed(TRAINING_NAMES).join(dates, "race_id", "left")
         rows = rows.withColumns({"outcome": _outcome(), "days_late": _days_late()})
         accepted, rejected = _sort_out(rows, store.read_or(LOADED, rows.limit(0)), scratch)
         return {

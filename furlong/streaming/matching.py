@@ -27,7 +27,7 @@ MICROS_PER_SECOND = 1_000_000
 def start_matching(
     tables: FolderTables, store: TableStore, pacing: Pacing = CATCH_UP
 ) -> StreamingQuery:
-    """Keep one row per result with a position: ``waiting`` until its timing makes it ``matched``."""
+    """Keep one row per result with a position: ``waiting``, then ``matched`` by its timing."""
 
     def update(batch: DataFrame, _: Scratch) -> dict[str, Version]:
         is_result = F.col("id").isNotNull()

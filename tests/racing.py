@@ -76,8 +76,8 @@ class Meetings:
 
     def race(self, race_id: str, day: str, *finishers: str, **values: Any) -> None:
         """Add a race and the horses that ran in it, in finishing order."""
-        facts = {"race_date": date.fromisoformat(day), "track_name": "Hilltop", "race_distance": 1200}
-        self.add(schemas.RACES, race_id=race_id, **(facts | values))
+        facts = {"track_name": "Hilltop", "race_distance": 1200} | values
+        self.add(schemas.RACES, race_id=race_id, race_date=date.fromisoformat(day), **facts)
         for position, horse in enumerate(finishers, start=1):
             self.result(race_id, horse, position)
 
@@ -170,19 +170,20 @@ def _add_runner(
     key, name = {"race_id": race["race_id"]}, _mostly(dice, horse, ODD_NAMES)
     timed_name = name and name.replace("'", dice.choice(["'", "&#39;"]))
     odd_numbers = [f"{place}e", f"{place}E+0", f"0{place}", f"{place}e\n", "-", "", "9" * 12, None]
+    status = "ACCEPTED" if is_coming else "FINISHED"
     for _ in range(_mostly(dice, 1, [2, 3])):
         meetings.result(
             race["race_id"],
             horse if dice.random() < 0.98 else None,
             None if is_coming else _mostly(dice, min(place, 49), [1, 2, 50, 99, None]),
-            finish_status=_mostly(dice, "ACCEPTED" if is_coming else "FINISHED", ["finished", None]),
+            finish_status=_mostly(dice, status, ["finished", None]),
             horse_name=name,
             horse_number=_mostly(dice, str(place), odd_numbers),
             barrier=_mostly(dice, dice.randint(1, 9), [None, 0, 24]),
             original_weight=_mostly(dice, dice.randint(104, 120) / 2, [None, 0.0, 55.25, 1000.0]),
             margin=_mostly(dice, (place - 1) * 0.75, [None, 99.99, 99.994, 120.0]),
             jockey_slug=_mostly(dice, f"jockey-{dice.randint(1, 5)}", [None, f"visitor-{place}"]),
-            trainer_slug=dice.choice(["big-yard", "big-yard", "big-yard", "yard-a", "yard-b", None]),
+            trainer_slug=dice.choice([*["big-yard"] * 3, "yard-a", "yard-b", None]),
             win_odds=dice.choice(ODDS),
             prize_money=dice.choice([None, 1500.005, 1e10]),
             position_800m=call(),

@@ -19,7 +19,7 @@ def test_ratios_round_like_whole_number_arithmetic(spark):
     pairs = spark.range(200_000).selectExpr("id % 500 - 250 AS top", "id DIV 500 + 1 AS bottom")
     for places in (2, 4):
         scale = 10**places
-        exact = F.expr(f"sign(top) * ((2 * abs(top) * {scale} + bottom) DIV (2 * bottom)) / {scale}")
+        exact = F.expr(f"sign(top) * ((2 * abs(top) * {scale} + bottom) DIV (2 * bottom))") / scale
         assert pairs.where(ratio(F.col("top"), F.col("bottom"), places) != exact).isEmpty()
 
 

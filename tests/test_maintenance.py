@@ -29,7 +29,8 @@ def test_pull_converts_only_wholly_numeric_columns_and_loses_nothing(spark, awkw
     source = awkward_meetings().rows
     assert len(columns) == sum(len(schemas.SCHEMAS[table]) for table in SCRAPED_TABLES)
     for (table, name), column in columns.items():
-        assert column.converted == ("decimal" in schemas.SCHEMAS[table][name] or name == "race_count")
+        is_decimal = "decimal" in schemas.SCHEMAS[table][name]
+        assert column.converted == (is_decimal or name == "race_count")
         assert column.source_rows == column.loaded_rows == len(source[table])
         assert column.non_null == sum(row.get(name) is not None for row in source[table])
 

@@ -37,7 +37,8 @@ def test_win_probabilities_rank_winners_and_sum_to_one(spark, sample_data):
 def test_predicted_positions_beat_guessing_midfield(spark, sample_data):
     scores = predict_finishes(FolderTables(spark, sample_data / "sf0.01"))
     runs = scores.runs.toPandas().sort_values(["predicted_position", "horse_slug"])
-    assert scores.error == pytest.approx((runs.predicted_position - runs.final_position).abs().mean())
+    misses = (runs.predicted_position - runs.final_position).abs()
+    assert scores.error == pytest.approx(misses.mean())
     assert scores.error <= 0.95 * scores.midfield_error
     assert runs.predicted_position.between(1, runs.total_runners).all()
     assert (runs.groupby("race_id").cumcount() + 1 == runs.predicted_rank).all()

@@ -21,6 +21,8 @@ SPLIT_QUERIES = [
     "rolling_finish_positions",
     "speed_figures",
     "horse_current_form",
+    "barrier_bias_at_track",
+    "rebuild_elo_ratings",
 ]
 SAMPLE_QUERIES = ["career_stats", "jockey_trainer_prior_rates", "rebuild_elo_ratings"]
 QUERIES_WITH_FIXED_ROWS = [
