@@ -42,9 +42,10 @@ from furlong.jobs.runlog import read_run_log
 from furlong.operators.profile import compare_tables
 from furlong.reports.inventory import preview, table_sizes
 from furlong.session import build_session
+from furlong.sources.files import AlreadyRunning
 from furlong.sources.jdbc import Database
 from furlong.sources.schemas import SCHEMAS
-from furlong.sources.store import TableStore
+from furlong.sources.store import MissingTable, TableStore
 from furlong.sources.tables import FolderTables, LakeTables, RacingTables
 from furlong.streaming.feed import Pacing
 from furlong.streaming.form import start_live_form
@@ -252,7 +253,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("furlong").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"furlong {options.name}")
-    report = options.run(Invocation(spark, options))
+    try:
+        report = options.run(Invocation(spark, options))
+    except (MissingTable, AlreadyRunning) as refusal:
+        report = _status(False) | {"error": str(refusal)}
     print(json.dumps(report, indent=2, default=str))
     return 1 if report.get("status") == "failed" else 0
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from furlong.functions.racing import RUN_KEY
-from furlong.jobs.pull import IncompleteLoad
 from furlong.sources.bulk_csv import read_bulk_csv, write_bulk_csv
-from furlong.sources.store import TableStore
+from furlong.sources.store import IncompleteLoad, TableStore
 from furlong.sources.tables import FolderTables
 from furlong.sources.views import plain_runs
 
@@ -31,11 +29,11 @@ def export_csv(rows: DataFrame, store: TableStore, name: str) -> dict[str, Any]:
 
     The export replaces the earlier one of that name only once all its records have read back.
     """
-    folder, seen = store.new_folder(f"{name}_csv"), Observation()
-    write_bulk_csv(rows.observe(seen, F.count("*").alias("records")), folder.path)
+    folder, expected = store.new_folder(f"{name}_csv"), rows.count()
+    write_bulk_csv(rows, folder.path)
     records = read_bulk_csv(store.spark, folder.path, rows.schema).count()
-    if records != seen.get["records"]:
-        raise IncompleteLoad(f"read back {records} of {seen.get['records']} records")
+    if records != expected:
+        raise IncompleteLoad(f"read back {records} of {expected} records")
     store.commit({}, {f"{name}_csv": folder.name})
     return {"folder": folder.path, "records": records}
 

@@ -1,21 +1,21 @@
 """Bringing stored features up to date without rebuilding them all.
 
 A result that arrives late changes more than its own row: the size of its field, and the history
-of every later run of its horse and its trainer. Only those groups are computed again, and only
-the rows that differ are written.
+of every later run of its horse and its trainer. Only those runs are computed again, on top of
+plain totals of the runs before them, and only the rows that differ are written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.features.career import career_record
-from furlong.features.people import past_here
-from furlong.functions.racing import HORSE_HERE, RUN_KEY, finished
+from furlong.functions.arithmetic import or_else
+from furlong.functions.racing import HORSE_HERE, RUN_KEY, finished, won
 from furlong.functions.rules import Columns, any_of, first_match, named
 from furlong.operators.field import with_field_size
 from furlong.operators.history import History, with_history
@@ -33,12 +33,17 @@ FIRST_CUT_OFF = datetime(2025, 7, 1, tzinfo=UTC)
 
 FACTS = (*RUN_KEY, "result_id", "race_date", "location", "trainer_slug", "final_position")
 
-# Each feature, and the group of runs that it is computed from.
+Group = tuple[str, ...]
+
+RACE = ("race_id",)
+TRAINER_HERE = ("trainer_slug", "location")
+
+# Each feature, and the group of runs that it is counted in.
 FEATURE_GROUPS = {
-    "total_runners": ("race_id",),
+    "total_runners": RACE,
     "total_races": HORSE_HERE,
     "wins": HORSE_HERE,
-    "trainer_prior_runs": ("trainer_slug", "location"),
+    "trainer_prior_runs": TRAINER_HERE,
 }
 
 
@@ -63,7 +68,7 @@ def refresh_features(
         if since:
             rows = _changed_rows(store.read(RUN_FEATURES), arrived, tables.skew, scratch)
         else:
-            rows = _with_features(arrived, tables.skew)
+            rows = _with_counts(arrived, tables.skew, lambda group: F.col(group[0]).isNotNull())
         patch = store.write(RUN_FEATURES, rows)
     merged = store.patched(RUN_FEATURES, patch, RUN_KEY)
     store.commit({RUN_FEATURES: merged}, {CUT_OFF: until.isoformat()})
@@ -93,36 +98,62 @@ def _just_after_last_scrape(tables: RacingTables) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last + 1)
 
 
-def _with_features(rows: DataFrame, skew: Skew) -> DataFrame:
+def _history_counts() -> Columns:
+    """The features that count earlier runs, and which of those runs each one counts."""
+    return {"total_races": F.lit(True), "wins": won(), "trainer_prior_runs": F.lit(True)}
+
+
+def _with_counts(rows: DataFrame, skew: Skew, belongs: Callable[[Group], Column]) -> DataFrame:
+    """The features, counted among and given to only the rows that belong to each group."""
+
     def counts(history: History) -> Columns:
-        career = career_record(history)
-        trainer = F.when(F.col("trainer_slug").isNotNull(), past_here(history, "trainer").count())
-        return {
-            "total_races": career["total_races"],
-            "wins": career["wins"],
-            "trainer_prior_runs": trainer,
-        }
+        features = {}
+        for name, is_counted in _history_counts().items():
+            group = FEATURE_GROUPS[name]
+            earlier = history.of(*group).count(belongs(group) & is_counted)
+            features[name] = F.when(belongs(group), earlier)
+        return features
 
     return with_history(with_field_size(rows, skew), skew, counts)
 
 
+def _is_stale(group: Group) -> Column:
+    """The run lies on or after the first day on which its group changed."""
+    return F.col("race_date") >= F.col(f"{group[0]}_changed_on")
+
+
+def _restart_points(stored: DataFrame, changes: DataFrame, skew: Skew, group: Group) -> DataFrame:
+    """Per changed group, the first day that changed and its counts up to that day."""
+    points = changes.groupBy(*group).agg(F.min("race_date").alias(f"{group[0]}_changed_on"))
+    counts = {
+        f"settled_{name}": F.count_if(is_counted)
+        for name, is_counted in _history_counts().items()
+        if FEATURE_GROUPS[name] == group
+    }
+    if not counts:
+        return points
+    settled = skew.join(stored, points, *group).where(~_is_stale(group))
+    return points.join(settled.groupBy(*group).agg(*named(counts)), list(group), "left")
+
+
 def _changed_rows(stored: DataFrame, arrived: DataFrame, skew: Skew, scratch: Scratch) -> DataFrame:
     """The new runs, and the stored runs whose features the new ones alter."""
+    fate = F.col("fate")
     settled = settle_repeats(stored, arrived, RUN_KEY)
-    changes = scratch.stage(settled.where(F.col("fate").isin("accepted", "displaced")))
-    accepted = changes.where(F.col("fate") == "accepted").select(*FACTS)
+    changes = scratch.stage(settled.where(fate.isin("accepted", "displaced")))
+    accepted = changes.where(fate == "accepted").select(*FACTS)
     rows = upsert(stored.select(*FACTS, F.struct(*FEATURE_GROUPS).alias("old")), accepted, RUN_KEY)
 
-    flags = {group: f"{group[0]}_changed" for group in FEATURE_GROUPS.values()}
-    for group, flag in flags.items():
-        changed = changes.select(*group).distinct().withColumn(flag, F.lit(True))
-        rows = rows.join(changed, list(group), "left")
-    affected = scratch.stage(rows.where(any_of(map(F.col, flags.values()))))
+    groups = (RACE, HORSE_HERE, TRAINER_HERE)
+    for group in groups:
+        rows = skew.join(rows, _restart_points(stored, changes, skew, group), *group)
+    stale = scratch.stage(rows.where(any_of(map(_is_stale, groups))))
 
-    # Only a changed group is there in full, so only its feature may be taken from the recount.
+    totals = {name: F.col(name) + or_else(f"settled_{name}", 0) for name in _history_counts()}
+    recounted = _with_counts(stale, skew, _is_stale).withColumns(totals)
     features = {
-        name: F.when(F.col(flags[group]), F.col(name)).otherwise(F.col("old")[name])
+        name: F.when(_is_stale(group), F.col(name)).otherwise(F.col("old")[name])
         for name, group in FEATURE_GROUPS.items()
     }
     differs = ~F.struct(*named(features)).eqNullSafe(F.col("old"))
-    return _with_features(affected, skew).where(differs).select(*FACTS, *named(features))
+    return recounted.where(differs).select(*FACTS, *named(features))

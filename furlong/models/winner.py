@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.functions.racing import RUN_KEY, won
-from furlong.jobs.parallel import side_by_side
 from furlong.models.inputs import DEFAULT_SPLIT, Inputs, linear_score, model_inputs
 from furlong.operators.field import with_field_totals
+from furlong.operators.parallel import side_by_side
 from furlong.operators.profile import literal_rows
 from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables, RacingTables

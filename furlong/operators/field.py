@@ -16,10 +16,10 @@ def with_field_totals(rows: DataFrame, skew: Skew, aggregates: Columns) -> DataF
     """Give every row some aggregates over all rows of its race.
 
     A window does this without a second pass. If some race is too large for one task, the
-    aggregates are computed apart and joined back, which adaptive execution can split.
+    aggregates are computed apart and joined back with a salt.
     """
     if skew.splits("race_id"):
-        return rows.join(rows.groupBy("race_id").agg(*named(aggregates)), "race_id", "left")
+        return skew.join(rows, rows.groupBy("race_id").agg(*named(aggregates)), "race_id")
     race = Window.partitionBy("race_id")
     return rows.withColumns({name: total.over(race) for name, total in aggregates.items()})
 

@@ -59,7 +59,8 @@ def settle_repeats(kept: DataFrame, arrived: DataFrame, key: Sequence[str]) -> D
     Returns the arrived rows with the ``fate`` ``accepted``, ``repeat`` or, if it is the kept row
     once more, ``redelivered``; and the kept rows that have to make way as ``displaced``.
     """
-    rivals = kept.select(*arrived.columns).join(arrived.select(*key), list(key), "left_semi")
+    contested = arrived.select(*key).distinct()
+    rivals = kept.select(*arrived.columns).join(contested, list(key), "left_semi")
     contenders = arrived.withColumn("_new", F.lit(True)).unionByName(
         rivals.withColumn("_new", F.lit(False))
     )
@@ -67,6 +68,9 @@ def settle_repeats(kept: DataFrame, arrived: DataFrame, key: Sequence[str]) -> D
     verdicts = contenders.groupBy(*key).agg(
         F.min(result_id).alias("_lowest"), F.min(F.when(~is_new, result_id)).alias("_kept")
     )
+    # Verdicts return by id, not by key, so the many copies of one key never meet in a task.
+    concerned = F.explode(F.array_compact(F.array_distinct(F.array("_lowest", "_kept"))))
+    verdicts = verdicts.select(concerned.alias("result_id"), "_lowest", "_kept")
     stands = result_id == F.col("_lowest")
     fate = first_match(
         [
@@ -76,5 +80,5 @@ def settle_repeats(kept: DataFrame, arrived: DataFrame, key: Sequence[str]) -> D
         ],
         "repeat",
     )
-    settled = contenders.join(verdicts, list(key)).select(*arrived.columns, fate.alias("fate"))
-    return settled.where(F.col("fate").isNotNull())
+    settled = contenders.join(verdicts, "result_id", "left").withColumn("fate", fate)
+    return settled.where(F.col("fate").isNotNull()).select(*arrived.columns, "fate")

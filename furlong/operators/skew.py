@@ -1,7 +1,7 @@
 """Finding the groups that are too large for one task, and the eras to split them into.
 
-Adaptive execution splits skewed joins, but a window always sends a whole group to one task.
-Every window in this library therefore asks a :class:`Skew` first.
+Adaptive execution splits some skewed joins, but not one with an aggregate, and a window always
+sends a whole group to one task. Those steps therefore ask a :class:`Skew` first.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.functions.racing import RACE_ORDER
+from furlong.functions.racing import RACE_ORDER, RUN_KEY
+from furlong.session import shuffle_partitions
 
 ROWS_PER_TASK_SETTING = "spark.furlong.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -28,11 +29,20 @@ SAMPLES_PER_HOT_VALUE = 100
 
 # These bound what is collected and built into plans, whatever the size of the table.
 MAX_LISTED_VALUES = 1000
+MAX_SALTS = 4096
 MIN_ERAS = 64
 MAX_ERAS = 16_384
 SAMPLES_PER_ERA = 8
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """An aggregate that arrives at a join by a shuffle of its own.
+
+    Only then can adaptive execution split the join where the other side has a hot key.
+    """
+    return aggregate.hint("rebalance")
+
+
 class Skew:
     """The oversized groups of one table, measured on first use.
 
@@ -69,6 +79,18 @@ class Skew:
         known = [value for value in values if value is not None]
         return F.col(key).isNull() | F.col(key).isin(known)
 
+    def join(self, runs: DataFrame, per_key: DataFrame, *keys: str) -> DataFrame:
+        """Left-join runs to a table with one row per key, salting the first key's hot values."""
+        if not self.splits(keys[0]):
+            return runs.join(per_key, list(keys), "left")
+        if keys[0] not in self._hot_values:
+            return runs.join(splittable(per_key), list(keys), "left")
+        salts = min(shuffle_partitions(runs.sparkSession) * 4, MAX_SALTS)
+        salts = F.when(self.is_hot(keys[0]), salts).otherwise(1)
+        salted = runs.withColumn("_salt", F.pmod(F.hash(*RUN_KEY), salts))
+        copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
     @cached_property
     def era(self) -> Column:
         """The number of the stretch of the race calendar that a row's race lies in.

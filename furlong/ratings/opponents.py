@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.functions.arithmetic import nearest_whole, or_else, ratio
@@ -47,13 +47,10 @@ def rate_against_opponents(tables: RacingTables, stint_runs: int = STINT_RUNS) -
     start = F.lit(STARTING_RATING)
     ratings = _scored_runs(tables).withColumns({"before": start, "after": start})
     for number in count(1):
-        progress = Observation()
-        swept = _sweep(ratings, tables.skew, stint_runs)
-        swept = swept.observe(progress, F.count_if("moved").alias("moved")).drop("moved")
-        earlier, ratings = ratings, scratch.stage(swept)
+        earlier, ratings = ratings, scratch.stage(_sweep(ratings, tables.skew, stint_runs))
         scratch.release(earlier)
-        logger.info("sweep %d moved %d ratings", number, progress.get["moved"])
-        if not progress.get["moved"]:
+        logger.info("finished sweep %d", number)
+        if ratings.where("moved").isEmpty():
             break
     return ratings.select(
         *RUN_KEY,

@@ -23,7 +23,7 @@ from furlong.operators.profile import compare_tables, stack
 from furlong.operators.skew import Skew
 from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables
-from furlong.sources.views import runs
+from furlong.sources.views import FORM_FACTS, runs
 
 DEFAULT_CUT = date(2024, 1, 1)
 
@@ -54,10 +54,12 @@ def point_in_time_audit(spark: SparkSession, folder: str, cut: date = DEFAULT_CU
     The whole-career variant is the control: an audit that does not flag it proves nothing.
     """
     tables = FolderTables(spark, folder)
-    slugs = [f"{role}_slug" for role in ROLES]
-    needed = ["result_id", "race_id", "race_date", "location", "final_position", *slugs]
+    needed = [*FORM_FACTS, "result_id", "location"]
     history = Scratch(spark, "audit").stage(runs(tables).select(*needed))
-    builds = {"prior": partial(_from_earlier_races, tables.skew), "whole_history": _from_all_races}
+    builds = {
+        "prior": partial(_from_earlier_races, tables.skew),
+        "whole_history": partial(_from_all_races, tables.skew),
+    }
     return audit(history, builds, cut)
 
 
@@ -74,12 +76,12 @@ def _from_earlier_races(skew: Skew, rows: DataFrame) -> DataFrame:
     return per_run(rows, skew, audited, keep=["result_id"])
 
 
-def _from_all_races(rows: DataFrame) -> DataFrame:
+def _from_all_races(skew: Skew, rows: DataFrame) -> DataFrame:
     travelled = (F.min("location") != F.max("location")).alias("cross_region")
-    built = rows.join(rows.groupBy("horse_slug").agg(travelled), "horse_slug")
+    built = skew.join(rows, rows.groupBy("horse_slug").agg(travelled), "horse_slug")
     for role in ROLES:
         keys = [f"{role}_slug", "location"]
         wins = rows.where(won()).groupBy(*keys).agg(F.count("*").alias(f"{role}_wins"))
-        built = built.join(wins, keys, "left")
+        built = skew.join(built, wins, *keys)
     counts = [or_else(f"{role}_wins", 0).alias(f"{role}_wins") for role in ROLES]
     return built.select("result_id", *counts, "cross_region")

@@ -30,15 +30,18 @@ def sectional_coverage(spark: SparkSession, folder: str) -> DataFrame:
         "results": F.count("*"),
         "has_800m": F.count_if(F.col("position_800m") < FIRST_PLACEHOLDER),
         "has_400m": F.count_if(F.col("position_400m") < FIRST_PLACEHOLDER),
-        "name_matches": F.count_if(F.col("position_800m").isNull() & F.col("is_timed")),
+        "name_matches": F.count_if(F.col("position_800m").isNull()),
     }
     sums = named({name: or_else(F.sum(name), 0) for name in counts})
+    uncalled_name = F.when(F.col("position_800m").isNull(), name_key(F.col("horse_name")))
     countries = (
         tables.read(RESULTS)
-        .withColumn("name", name_key(F.col("horse_name")))
+        .groupBy("race_id", uncalled_name.alias("name"))
+        .agg(*named(counts))
         .join(timed_names, ["race_id", "name"], "left")
+        .withColumn("name_matches", F.when(F.col("is_timed"), F.col("name_matches")))
         .groupBy("race_id")
-        .agg(*named(counts))
+        .agg(*sums)
         .join(race_card(tables), "race_id", "left")
         .groupBy(or_else("location", "no_race").alias("location"))
         .agg(*sums)

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows that are already spread by race can join on race and horse where they are.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # The JVM never compiles a longer method, so the widest projections must be cut into pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One rebuild generates more classes than the default cache holds.

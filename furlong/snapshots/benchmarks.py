@@ -47,7 +47,7 @@ def benchmark_speed_figures(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     figure = speed_figure(F.col("mean"), F.col("deviation"))
-    return timed.join(benchmarks, "race_distance", "left").select(
+    return tables.skew.join(timed, benchmarks, "race_distance").select(
         *RUN_KEY,
         time,
         or_else("times", 0).alias("benchmark_runs"),

@@ -13,12 +13,14 @@ from furlong.functions.arithmetic import or_else
 from furlong.functions.racing import RUN_KEY, STARTING_RATING, won
 from furlong.operators.field import with_rivals_below
 from furlong.operators.latest import summarise
+from furlong.operators.skew import splittable
 from furlong.ratings.lookup import with_current_rating
 from furlong.snapshots import DEFAULT_AS_OF
 from furlong.snapshots.horses import last_five
 from furlong.sources.schemas import RACES, RATINGS
+from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables, RacingTables
-from furlong.sources.views import first_scrapes, plain_runs
+from furlong.sources.views import FORM_FACTS, first_scrapes, plain_runs
 
 WIN_RATE_KEYS = {
     "jockey_win_rate": ["jockey_slug"],
@@ -32,8 +34,9 @@ def declared_runners(tables: RacingTables, as_of: date) -> DataFrame:
     is_past = F.col("race_date") < F.lit(as_of)
     is_accepted = F.col("finish_status") == "ACCEPTED"
     declared = first_scrapes(tables, is_accepted, tables.read(RACES).where(~is_past))
-    history = plain_runs(tables).where(is_past)
-    own_history = history.join(declared.select("horse_slug"), "horse_slug", "left_semi")
+    history = plain_runs(tables).where(is_past).select(*FORM_FACTS)
+    history = Scratch(tables.spark, "race-day").stage(history)
+    own_history = history.join(declared.select("horse_slug").distinct(), "horse_slug", "left_semi")
 
     career = {"total_races": F.count("*"), "last_race_date": F.max("race_date")}
     form = summarise(own_history, tables.skew, "horse_slug", career, last_five(), FORM_RUNS)
@@ -41,7 +44,8 @@ def declared_runners(tables: RacingTables, as_of: date) -> DataFrame:
     rows = with_current_rating(rows, tables.read(RATINGS).where(is_past), STARTING_RATING)
     for name, keys in WIN_RATE_KEYS.items():
         source = own_history if "horse_slug" in keys else history
-        rows = rows.join(source.groupBy(*keys).agg(GROUP.rate(won()).alias(name)), keys, "left")
+        rates = source.groupBy(*keys).agg(GROUP.rate(won()).alias(name))
+        rows = rows.join(splittable(rates), keys, "left")
 
     rows = with_rivals_below(rows, tables.skew, {"rivals_rated_higher": [-F.col("current_elo")]})
     return rows.select(

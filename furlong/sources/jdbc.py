@@ -16,7 +16,7 @@ SPLIT_COLUMNS = ("id", "meeting_id", "horse_number")
 
 @dataclass(frozen=True)
 class Database:
-    """A database whose JDBC driver is on Spark's class path.
+    """A database whose JDBC jar is on Spark's class path.
 
     The URL may hold credentials, so it is kept out of the object's printed form.
     """

@@ -39,7 +39,7 @@ class RacingTables(ABC):
         """The size of a table's files."""
 
     def lookup(self, name: str) -> DataFrame:
-        """A reference table, marked for broadcast if its files show that it is small."""
+        """A lookup table, marked for broadcast if its files show that it is small."""
         rows = self.read(name)
         return F.broadcast(rows) if self.stored_bytes(name) <= MAX_BROADCAST_BYTES else rows
 

@@ -24,6 +24,9 @@ from furlong.sources.tables import RacingTables
 
 RUNNER_NUMBER = ("race_id", "horse_number")
 
+# Who ran when and where they finished: the columns of a run that form is counted from.
+FORM_FACTS = (*RUN_KEY, "race_date", "jockey_slug", "trainer_slug", "final_position")
+
 # What is assumed of a track that the track list does not know.
 UNLISTED_TRACK = {
     "location": "AU",
@@ -75,7 +78,8 @@ def first_scrapes(tables: RacingTables, qualifies: Column, races: DataFrame) ->
     rows = first_per_key(tables.skew.gathered(rows, "race_id"), RUN_KEY, "result_id")
     rows = with_field_size(rows, tables.skew)
     # Spark overestimates a joined race card and would rather broadcast the much larger runs.
-    return rows.join(races.drop("track_info").hint("merge"), "race_id")
+    rows = tables.skew.join(rows, races.drop("track_info").hint("merge"), "race_id")
+    return rows.where(F.col("race_date").isNotNull())
 
 
 def runs(tables: RacingTables, race_features: Columns | None = None) -> DataFrame:

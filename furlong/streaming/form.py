@@ -15,7 +15,7 @@ from furlong.sources.schemas import RACES, RESULTS
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
 from furlong.sources.tables import FolderTables
-from furlong.sources.views import TRAINING_NAMES
+from furlong.sources.views import FORM_FACTS, TRAINING_NAMES
 from furlong.streaming.feed import CATCH_UP, Pacing, apply_batches, read_feed
 
 LIVE_FORM = "live_form"
@@ -43,7 +43,7 @@ def start_live_form(
             batch.withColumnsRenamed(TRAINING_NAMES)
             .where(F.col("horse_slug").isNotNull() & finished())
             .join(tables.read(RACES), "race_id")
-            .select("result_id", "jockey_slug", "trainer_slug", *RUN_FACTS)
+            .select("result_id", *FORM_FACTS)
         )
         known = store.read_or(LIVE_FORM_RUNS, arrived.limit(0))
         settled = scratch.stage(settle_repeats(known, arrived, RUN_KEY))
@@ -111,7 +111,8 @@ def _updated(
     """The form rows that a batch changes. Whoever lost their only run gets an empty one."""
     gained = _per_role(accepted)
     losers = _per_role(displaced).select(*ENTITY).distinct()
-    added = gained.unionByName(_unpacked(form.join(gained, ENTITY, "left_semi")))
+    gainers = gained.select(*ENTITY).distinct()
+    added = gained.unionByName(_unpacked(form.join(gainers, ENTITY, "left_semi")))
     if losers.isEmpty():
         return _form(scratch.stage(added))
     recounted = _per_role(runs).join(losers, ENTITY, "left_semi")

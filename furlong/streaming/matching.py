@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.functions.rules import Columns, named
+from furlong.operators.skew import splittable
 from furlong.sources.schemas import RESULTS, SECTIONALS
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
@@ -40,8 +41,9 @@ def start_matching(
             waiting = store.read(MATCHES).where(F.col("status") == "waiting")
             answered = waiting.join(store.load(new_timings), RUNNER, "left_semi")
             open_results = open_results.unionByName(answered.select(*RESULT_FACTS))
-        partners = store.load(timings).join(open_results.select(*RUNNER), RUNNER, "left_semi")
-        paired = open_results.join(partners, RUNNER, "left")
+        runners = open_results.select(*RUNNER).distinct()
+        partners = store.load(timings).join(runners, RUNNER, "left_semi")
+        paired = open_results.join(splittable(partners), RUNNER, "left")
         matches = store.write(MATCHES, paired.select(*RESULT_FACTS, *named(_match())))
         return {SEEN_TIMINGS: timings, MATCHES: store.patched(MATCHES, matches, ["id"])}
 

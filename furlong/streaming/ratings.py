@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furlong.functions.racing import RUN_KEY
 from furlong.operators.latest import first_per_key
+from furlong.operators.skew import splittable
 from furlong.ratings.elo import closing_ratings, is_rated, rated_races
 from furlong.sources.schemas import RACES, RESULTS
 from furlong.sources.scratch import Scratch
@@ -40,7 +41,7 @@ def start_live_ratings(
         rivals = known.join(arrived.select("race_id").distinct(), "race_id", "left_semi")
         fields = first_per_key(arrived.unionByName(rivals), RUN_KEY, "result_id")
         sizes = fields.groupBy("race_id").agg(F.count("*").alias("total_runners"))
-        touched = store.write(LIVE_RATED_RESULTS, fields.join(sizes, "race_id"))
+        touched = store.write(LIVE_RATED_RESULTS, fields.join(splittable(sizes), "race_id"))
 
         results = store.patched(LIVE_RATED_RESULTS, touched, RUN_KEY)
         horses = store.load(touched).select("horse_slug").distinct()

@@ -27,6 +27,7 @@ def test_a_session_from_pull_to_rollback(furlong, meetings, tmp_path):
     status, pulled = furlong("pull", "--source", meetings.write(tmp_path / "source"))
     assert (status, pulled[schemas.RESULTS]["loaded_rows"]) == (0, 2)
     assert furlong("rollback") == (1, {"status": "failed"})
+    assert "has no table" in furlong("swap")[1]["error"]
     assert furlong("shadow", "--row-floor", "2")[1]["status"] == "swapped"
     assert furlong("rollback") == (0, {"status": "completed"})
     assert furlong("register-horses") == (0, {"inserted": 2})

@@ -166,6 +166,15 @@ def test_the_stored_horse_form_has_form_pace_and_sectionals(spark, awkward, stor
         assert_same(store.read("horse_current_form").select(wanted.column_names), wanted)
 
 
+def test_a_series_of_updates_equals_one_full_build(spark, awkward, store):
+    tables = FolderTables(spark, awkward)
+    for year in (2018, 2021, 2025):
+        incremental.refresh_features(tables, store, datetime(year, 1, 1, tzinfo=UTC))
+    incremental.refresh_features(tables, store)
+    wanted = expected("incremental_feature_refresh", awkward).drop_columns("change")
+    assert_same(store.read(incremental.RUN_FEATURES).select(wanted.column_names), wanted)
+
+
 def test_an_update_writes_only_what_a_late_result_changes(spark, meetings, store, tmp_path):
     meetings.race("r1", "2024-03-02", "bolt")
     meetings.race("r2", "2024-03-09", "ace", "comet")
