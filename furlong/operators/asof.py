@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_latest_before(
-    rows: DataFrame, facts: DataFrame, key: str, day: str, fact: Column, name: str
+    rows: DataFrame, facts: DataFrame, key: str, day: str, fact: str, has_hot_keys: bool
 ) -> DataFrame:
     """Attach to each row its key's latest ``fact`` from a strictly earlier day, or null.
 
-    Among the facts of one day the greatest wins. Both sides are reduced to one row per key and
-    day before they meet in a window, so the calendar bounds a group and no pairs are formed.
+    Facts are never null, and among those of one day the greatest wins. Rows and facts meet in one
+    window, so no pairs are formed. With hot keys both sides are first reduced to one row per key
+    and day, which lets the calendar bound a group.
     """
-    asked = rows.select(key, day)
-    known = facts.select(key, day, fact.alias(name))
-    days = asked.unionByName(known, allowMissingColumns=True)
-    days = days.groupBy(key, day).agg(F.max(name).alias(name))
-    earlier = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    answers = days.withColumn(name, F.last(name, ignorenulls=True).over(earlier))
-    return rows.join(answers, [key, day], "left")
+    if not has_hot_keys:
+        return _carried_forward(rows, facts.select(key, day, fact), key, day, fact)
+    asked = rows.select(key, day).distinct()
+    known = facts.groupBy(key, day).agg(F.max(fact).alias(fact))
+    return rows.join(_carried_forward(asked, known, key, day, fact), [key, day], "left")
+
+
+def _carried_forward(rows: DataFrame, facts: DataFrame, key: str, day: str, fact: str) -> DataFrame:
+    # The rows have no fact, so within a day they sort ahead of the facts that they must not see.
+    timeline = Window.partitionBy(key).orderBy(day, F.asc_nulls_first(fact))
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.unionByName(facts, allowMissingColumns=True)
+        .withColumn("_latest", F.last(fact, ignorenulls=True).over(so_far))
+        .where(F.col(fact).isNull())
+        .select(*rows.columns, F.col("_latest").alias(fact))
+    )

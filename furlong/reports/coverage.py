@@ -36,7 +36,8 @@ def sectional_coverage(spark: SparkSession, folder: str) -> DataFrame:
     uncalled_name = F.when(F.col("position_800m").isNull(), name_key(F.col("horse_name")))
     countries = (
         tables.read(RESULTS)
-        .groupBy("race_id", uncalled_name.alias("name"))
+        .withColumn("name", uncalled_name)
+        .groupBy("race_id", "name")
         .agg(*named(counts))
         .join(timed_names, ["race_id", "name"], "left")
         .withColumn("name_matches", F.when(F.col("is_timed"), F.col("name_matches")))

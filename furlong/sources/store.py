@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
@@ -24,6 +25,7 @@ from furlong.operators.merge import upsert
 from furlong.sources import files
 from furlong.sources.scratch import Scratch
 
+COMMIT_ATTEMPTS = 10
 MAX_PATCHES = 8
 PATCH_SHARE_FOR_REWRITE = 0.25
 
@@ -49,7 +51,7 @@ class Version:
 
 
 class TableStore:
-    """Named tables and a few notes under one root folder, for one writing job at a time."""
+    """Named tables and a few notes under one root folder. A table takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -144,13 +146,18 @@ class TableStore:
         """Point names at versions and set notes, all at once. None drops a name or a note."""
         entries = {name: version and asdict(version) for name, version in tables.items()}
         with self._guard:
-            current = self._current()
-            catalog = {
-                "tables": _without_nones(current["tables"] | entries),
-                "notes": _without_nones(current["notes"] | dict(notes or {})),
-            }
-            text = json.dumps(catalog, indent=1)
-            files.publish_text(self.spark, f"{self.root}/catalog", self._next_file(), text)
+            for _ in range(COMMIT_ATTEMPTS):
+                current = self._current()
+                catalog = {
+                    "tables": _without_nones(current["tables"] | entries),
+                    "notes": _without_nones(current["notes"] | dict(notes or {})),
+                }
+                text = json.dumps(catalog, indent=1)
+                # If another job took this number first, go again on top of its commit.
+                with suppress(FileExistsError):
+                    files.publish_text(self.spark, f"{self.root}/catalog", self._next_file(), text)
+                    return
+        raise OSError(f"could not commit to {self.root}")
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""

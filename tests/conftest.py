@@ -14,13 +14,17 @@ from furlong.session import build_session
 from furlong.sources.store import TableStore
 from tests.racing import Meetings, awkward_meetings
 
+# On tiny tables, compiling and replanning cost more than the work itself.
+INTERPRETED = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session for tiny tables, on which compiling and replanning cost more than the work.
-
-    Its time zone is far from UTC on purpose: no result may depend on it.
-    """
+    """A local session. Its time zone is far from UTC on purpose: no result may depend on it."""
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
@@ -28,11 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.shuffle.partitions": "2",
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.codegen.wholeStage": "false",
-        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
     }
-    session = build_session("furlong tests", settings)
+    session = build_session("furlong tests", settings | INTERPRETED)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -61,6 +62,16 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def compiled(spark: SparkSession) -> Iterator[None]:
+    """Run with generated code and adaptive execution, as a cluster does."""
+    for setting in INTERPRETED:
+        spark.conf.unset(setting)
+    yield
+    for setting, value in INTERPRETED.items():
+        spark.conf.set(setting, value)
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a task so small that the busy horses, people and races of small tables count as hot."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from furlong.operators import latest
 from furlong.operators.asof import with_latest_before
@@ -28,14 +27,15 @@ def test_latest_runs_are_numbered_from_the_last(spark, monkeypatch, partitions_p
     assert {run: row.recency for run, row in kept.items()} == {299: 1, 298: 2, 297: 3, 1: 1, 0: 2}
 
 
-def test_a_lookup_sees_only_strictly_earlier_days(spark):
+@pytest.mark.parametrize("has_hot_keys", [False, True])
+def test_a_lookup_sees_only_strictly_earlier_days(spark, has_hot_keys):
     monday, tuesday, friday = (date(2024, 1, day) for day in (1, 2, 5))
     facts = [("ace", monday, 1), ("ace", monday, 2), ("ace", tuesday, 0), ("bolt", friday, 9)]
     facts = literal_rows(spark, facts, "horse string, day date, fact int")
     asked = [("ace", monday), ("ace", tuesday), ("ace", friday), ("ace", friday), ("bolt", friday)]
     asked = literal_rows(spark, asked, "horse string, day date")
-    found = with_latest_before(asked, facts, "horse", "day", F.col("fact"), "known")
-    assert [row.known for row in found.orderBy("horse", "day").collect()] == [None, 2, 0, 0, None]
+    found = with_latest_before(asked, facts, "horse", "day", "fact", has_hot_keys)
+    assert [row.fact for row in found.orderBy("horse", "day").collect()] == [None, 2, 0, 0, None]
 
 
 def test_the_lowest_id_stands_whenever_it_arrives(spark):

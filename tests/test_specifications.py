@@ -33,6 +33,7 @@ QUERIES_WITH_FIXED_ROWS = [
     "lake_status_report",
     "rail_parse_coverage",
     "sectional_coverage",
+    "source_integrity_report",
     "rollback_published_dataset",
 ]
 
@@ -56,7 +57,7 @@ def test_with_hot_groups_split(spark, awkward, tiny_tasks, name):
 
 
 @pytest.mark.parametrize("name", SAMPLE_QUERIES)
-def test_on_sample_tables(spark, sample_data, name):
+def test_on_sample_tables(spark, sample_data, compiled, name):
     folder = str(sample_data / "sf0.01")
     assert_same(query_named(name)(spark, folder), expected(name, folder))
 

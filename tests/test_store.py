@@ -29,6 +29,19 @@ def test_a_reader_keeps_its_version_and_a_new_read_sees_the_next(spark, store):
     assert (held.count(), reader.read("numbers").count()) == (3, 5)
 
 
+def test_a_commit_that_loses_a_race_builds_on_the_winner(spark, store, monkeypatch):
+    publish_text = files.publish_text
+
+    def let_a_rival_in_first(*arguments):
+        monkeypatch.undo()
+        TableStore(spark, store.root).commit({}, {"rival": 1})
+        publish_text(*arguments)
+
+    monkeypatch.setattr(files, "publish_text", let_a_rival_in_first)
+    store.commit({}, {"own": 2})
+    assert (store.note("rival"), store.note("own")) == (1, 2)
+
+
 @pytest.mark.parametrize("size", [5, 20_000], ids=["folded into the table", "folded into one"])
 def test_patches_upsert_and_are_compacted(spark, store, size):
     store.save("scores", spark.range(size).selectExpr("id", "0 AS score"))
