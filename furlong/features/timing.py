@@ -57,9 +57,9 @@ def with_field_pace(rows: DataFrame, skew: Skew) -> DataFrame:
     return with_field_totals(rows, skew, {"field_first_400m": F.avg(first_400m)})
 
 
-def speed_figure(mean: Column, deviation: Column) -> Column:
+def speed_figure(time: Column, mean: Column, deviation: Column) -> Column:
     """100 for a benchmark time, and 10 more for every standard deviation faster."""
-    return 100 - ratio(F.col("raw_time_seconds") - mean, deviation) * 10
+    return 100 - ratio(time - mean, deviation) * 10
 
 
 def figure_of_this_run(history: History) -> Columns:
@@ -67,9 +67,11 @@ def figure_of_this_run(history: History) -> Columns:
     past = history.of("race_distance")
     time = F.col("raw_time_seconds")
     par = F.floor(or_else("race_distance", 0) / TYPICAL_METRES_PER_SECOND)
-    over_par = F.when((time > 0) & placed(), time - par)
-    is_rated = (time > 0) & (past.count(over_par.isNotNull()) >= MIN_BENCHMARK_TIMES)
-    figure = speed_figure(par + past.mean(over_par), past.stddev(over_par))
+    # Clock times are whole numbers in milliseconds, and sums of whole numbers are exact.
+    over_par = F.when(time > 0, F.round((time - par) * 1000, 6))
+    benchmark = F.when(placed(), over_par)
+    is_rated = past.count(benchmark.isNotNull()) >= MIN_BENCHMARK_TIMES
+    figure = speed_figure(over_par, past.mean(benchmark), past.stddev(benchmark))
     return {"speed_figure": F.when(is_rated, figure)}
 
 

@@ -46,7 +46,7 @@ def benchmark_speed_figures(spark: SparkSession, folder: str) -> DataFrame:
             F.when(F.min(time) < F.max(time), F.stddev_samp(time)).alias("deviation"),
         )
     )
-    figure = speed_figure(F.col("mean"), F.col("deviation"))
+    figure = speed_figure(time, F.col("mean"), F.col("deviation"))
     return tables.skew.join(timed, benchmarks, "race_distance").select(
         *RUN_KEY,
         time,
