@@ -24,6 +24,7 @@ from furlong.functions.rules import Columns, any_of, first_match, named
 from furlong.operators.latest import latest_runs
 from furlong.operators.skew import Skew
 
+# A chunk is this many times as long as the look back, so about 2% of the rows are copied.
 CHUNK_LENGTH_IN_DEPTHS = 50
 
 WindowFunction = Callable[[WindowSpec], Column]
@@ -159,7 +160,8 @@ def _in_pieces(rows: DataFrame, skew: Skew, lookbacks: Sequence[Lookback]) -> Da
             totals = Lookback(lookback.keys, _over_own_columns(lookback))
             rows = _before_the_race(rows, totals, ["_piece"])
             if lookback.recents:
-                race = Window.partitionBy(*lookback.keys, "_piece", *RACE_ORDER)
+                piece = Window.partitionBy(*lookback.keys, "_piece").orderBy(*RACE_ORDER)
+                race = piece.rangeBetween(Window.currentRow, Window.currentRow)
                 rows = rows.withColumn(lookback.work_column("in_race"), F.count("*").over(race))
         rows = rows.where(~F.col("_opens").eqNullSafe(entity))
 

@@ -12,6 +12,9 @@ from furlong.sources.schemas import declared_schema
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
 
+# By default Spark ignores a file stamped a week before the newest one, as a restored one may be.
+ANY_FILE_AGE = "36500d"
+
 BatchWork = Callable[[DataFrame, Scratch], dict[str, Version]]
 
 
@@ -30,7 +33,7 @@ def read_feed(spark: SparkSession, path: str, table: str, pacing: Pacing) -> Dat
     """The rows of a Parquet file, or of the files that arrive in a folder, as a stream."""
     parent, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(declared_schema(table))
-    reader = reader.option("maxFilesPerTrigger", pacing.files_per_batch)
+    reader = reader.options(maxFilesPerTrigger=pacing.files_per_batch, maxFileAge=ANY_FILE_AGE)
     # The file source takes a single file only when it is named by a pattern.
     return reader.parquet(f"{parent}/{{{name}}}")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -57,6 +59,17 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, awkward, store, t
     assert_same(result(store), expected(name, awkward))
 
 
+def test_a_file_with_an_old_timestamp_is_still_read(spark, meetings, store, tmp_path):
+    meetings.race("r1", "2024-03-02", "ace", "bolt")
+    write_rows(RACES, meetings.rows[RACES], tmp_path / "races.parquet")
+    for row, age_in_days in zip(meetings.rows[RESULTS], (0, 400)):
+        path = tmp_path / "race_results.parquet" / f"{age_in_days}.parquet"
+        write_rows(RESULTS, [row], path)
+        os.utime(path, (time.time() - age_in_days * 86_400,) * 2)
+        start_ingest(FolderTables(spark, str(tmp_path)), store).awaitTermination()
+    assert ingest_outcomes(store).count() == 2
+
+
 def test_a_displaced_scrape_takes_its_jockey_along(spark, meetings, store, tmp_path):
     meetings.race("r1", "2024-03-02")
     write_rows(RACES, meetings.rows[RACES], tmp_path / "races.parquet")
