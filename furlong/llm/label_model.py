@@ -13,6 +13,9 @@ import numpy as np
 # Each outcome of each voter is taken to have been seen so often beforehand.
 SMOOTHING = 0.5
 
+# Two voters depend on each other if one explains at least this share of the other's uncertainty.
+MIN_DEPENDENCE = 0.05
+
 # Fitting ends when the log-likelihood per document gains less than this.
 TOLERANCE = 1e-9
 
@@ -41,14 +44,16 @@ class LabelModel:
         belief = np.where(is_known, known, np.minimum(votes.sum(axis=1) / 2, 1))
         has_both = len(set(known[is_known])) == 2
         model = cls._estimate(votes, counts * is_known if has_both else counts, belief)
-        reached = -np.inf
+        # A change of tree may lower the likelihood, so progress is judged for each tree apart.
+        reached: dict[bytes, float] = {}
         while True:
             joint = model._log_joint(votes)
             of_label = np.where(known == 1, joint[1], joint[0])
             likelihood = counts @ np.where(is_known, of_label, np.logaddexp(*joint))
-            if likelihood - reached <= TOLERANCE * counts.sum():
+            tree = model.parents.tobytes()
+            if likelihood - reached.get(tree, -np.inf) <= TOLERANCE * counts.sum():
                 return model
-            reached, belief = likelihood, np.where(is_known, known, model.posterior(votes))
+            reached[tree], belief = likelihood, np.where(is_known, known, model.posterior(votes))
             model = cls._estimate(votes, counts, belief)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
@@ -98,6 +103,7 @@ def _dependence_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         lift = np.ones_like(together)
         np.divide(together * weight.sum(), apart, out=lift, where=together > TOLERANCE)
         gain += (together * np.log(lift)).reshape(2, voters, 2, voters).sum(axis=(0, 2))
+    gain[gain < MIN_DEPENDENCE * np.minimum.outer(gain.diagonal(), gain.diagonal())] = 0
 
     parents = np.full(voters, -1)
     best = np.full(voters, np.log(weights.sum() + 1))

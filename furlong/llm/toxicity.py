@@ -36,11 +36,11 @@ MAX_CHANCE = 0.002
 MIN_COVERAGE = 0.005
 MAX_TELLING_WORDS = 2000
 
-# Ridge penalties. Words mostly share their list's weight, which lets rare ones count in full.
-WORD_PENALTY, LIST_PENALTY, INTERCEPT_PENALTY = 1.0, 0.1, 0.01
+# Ridge penalties. Listed words mostly share one weight, which lets the rare ones count in full.
+OWN_PENALTY, SHARED_PENALTY = 3.0, 0.01
 
-# Words are counted per hundred, as if each text were a hundred longer.
-DENSITY_WORDS = 100
+# Every text is taken to be so many words longer, or one word would decide a very short one.
+PADDING_WORDS = 100
 
 
 @dataclass(frozen=True)
@@ -197,19 +197,27 @@ def _with_posterior(texts: DataFrame, voters: Voters, model: LabelModel) -> Data
 
 
 def _features(texts: pa.Array, word_lists: list[np.ndarray]) -> SparseRows:
-    """A column for each listed word's density, one for each list's, and one of ones."""
+    """Each listed word's density, their sum for each list and for all, and a constant.
+
+    A density grows with the logarithm of the count and falls with the root of the text's length, so
+    that one word said over and over weighs less than several different ones.
+    """
     words, terms = plain_words(texts), np.unique(np.concatenate(word_lists))
     rows, index = find_terms(words, terms)
-    width = len(terms) + len(word_lists) + 1
-    cells = [rows * width + index]
-    for column, listed in enumerate(word_lists, len(terms)):
-        cells.append(rows[np.isin(terms, listed)[index]] * width + column)
-    cells.append(np.arange(len(texts)) * width + width - 1)
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    density = counts * DENSITY_WORDS / (words.counts[rows] + DENSITY_WORDS)
-    values = np.where(columns == width - 1, 1.0, density)
-    return SparseRows(rows, columns, values, (len(texts), width))
+    width = len(terms) + len(word_lists) + 2
+    found, counts = np.unique(rows * width + index, return_counts=True)
+    rows, index = np.divmod(found, width)
+    density = (1 + np.log(counts)) / np.sqrt(1 + words.counts[rows] / PADDING_WORDS)
+
+    cells = [found, np.arange(len(texts)) * width + width - 1]
+    values = [density, np.ones(len(texts))]
+    for column, listed in enumerate([*word_lists, terms], len(terms)):
+        is_listed = np.isin(terms, listed)[index]
+        cells.append(rows[is_listed] * width + column)
+        values.append(density[is_listed])
+    cells, place = np.unique(np.concatenate(cells), return_inverse=True)
+    sums = np.bincount(place, np.concatenate(values))
+    return SparseRows(*np.divmod(cells, width), sums, (len(texts), width))
 
 
 def _fit(training: DataFrame, word_lists: list[np.ndarray]) -> np.ndarray:
@@ -230,8 +238,8 @@ def _fit(training: DataFrame, word_lists: list[np.ndarray]) -> np.ndarray:
     schema = "label double, columns array<long>, values array<double>"
     table = training.mapInArrow(describe, schema).toArrow()
     labels, columns, values = (column.combine_chunks() for column in table.columns)
-    sizes = [len(np.unique(np.concatenate(word_lists))), len(word_lists), 1]
-    penalties = np.repeat([WORD_PENALTY, LIST_PENALTY, INTERCEPT_PENALTY], sizes)
+    own = len(np.unique(np.concatenate(word_lists))) + len(word_lists)
+    penalties = np.repeat([OWN_PENALTY, SHARED_PENALTY], [own, 2])
     features = SparseRows(
         np.repeat(np.arange(len(table)), columns.value_lengths()),
         columns.flatten().to_numpy(),
