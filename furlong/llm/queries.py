@@ -44,7 +44,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = Scratch(spark, "archive").path
     write_warc(read_table(spark, sf_dir, "pages"), folder)
     return read_warc(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 
