@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.arrays import combine, find_repeats, grouped, merge_spans, plain_words, slices
-from furlong.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, clean_text, row_key, without_rows
+from furlong.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    beside_texts,
+    clean_text,
+    row_key,
+    without_rows,
+)
 from furlong.operators.skew import splittable
 from furlong.sources.scratch import Scratch
 
@@ -65,7 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     scratch.release(seeds)
 
     wordings = items.select("item", F.col("text").alias("item_text"))
-    aligned = _align(texts.join(candidates, ROW_KEY).join(wordings, "item"), evidence.seed_words)
+    pairs = texts.join(beside_texts(candidates.join(wordings, "item")), ROW_KEY)
+    aligned = _align(pairs, evidence.seed_words)
     is_copy = (F.col("similarity") >= evidence.min_similarity) | (
         F.col("score") >= MATCH * evidence.passage_words
     )

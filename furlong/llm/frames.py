@@ -33,10 +33,18 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Mark narrow rows about documents for a hash join with the documents themselves.
+
+    They grow with the corpus, so they are never broadcast, and the texts are spared a sort.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame, *also: Column) -> DataFrame:
     """The documents whose :func:`row_key` is not listed, with all their columns."""
     keyed = docs.select(*row_key(*also), whole_row())
-    return keyed.join(unwanted.select(ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+    return keyed.join(beside_texts(unwanted.select(ROW_KEY)), ROW_KEY, "left_anti").select("row.*")
 
 
 def clean_text() -> Column:

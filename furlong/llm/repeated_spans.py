@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from furlong.llm import arrays
 from furlong.llm.arrays import Texts
-from furlong.llm.frames import ROW_KEY, row_key
+from furlong.llm.frames import ROW_KEY, beside_texts, row_key
 from furlong.llm.suffix_index import Anchors, SuffixIndex, prefix_hashes, prefixes
 from furlong.sources.scratch import Scratch
 
@@ -82,11 +82,11 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     texts = docs.select(*row_key(), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     offsets = matches.groupBy(ROW_KEY).agg(F.collect_set("offset").alias("offsets"))
 
-    contexts = _contexts(texts.join(offsets.hint("shuffle_hash"), ROW_KEY), length)
+    contexts = _contexts(texts.join(beside_texts(offsets), ROW_KEY), length)
     order = ["prefix", F.xxhash64("text"), *ROW_KEY, "start"]
     findings = _scan(contexts.orderBy(order), length, buckets)
     spans = _settle(findings, length).groupBy(ROW_KEY).agg(F.collect_set("spans").alias("spans"))
-    marked = texts.join(spans.hint("shuffle_hash"), ROW_KEY, "left")
+    marked = texts.join(beside_texts(spans), ROW_KEY, "left")
     return marked.mapInArrow(_cut, from_arrow_schema(RESULT))
 
 
