@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ SUSPICIOUS_AUC = 0.91
 
 SMALLEST_CHANCE = 1e-9
 
+# Spark insists on a limit to the iterations. This is the largest it takes, so none in effect.
+NO_ITERATION_LIMIT = 2**31 - 1
+
 
 class WinScores(NamedTuple):
     """The held-out runs with their win probabilities, and the area under their ROC curve."""
@@ -49,6 +52,11 @@ def score_winners(tables: RacingTables, split: date = DEFAULT_SPLIT) -> WinScore
     return WinScores(scored, auc)
 
 
+def fit_win_model(training: DataFrame) -> LogisticRegressionModel:
+    """Fit ``label`` to ``features``, until the loss stops falling."""
+    return LogisticRegression(regParam=1e-4, maxIter=NO_ITERATION_LIMIT).fit(training)
+
+
 def area_under_roc(scored: DataFrame, score: str) -> float | None:
     """The exact area under the ROC curve against ``won``; None unless both outcomes occur."""
     if not _has_both_outcomes(scored, F.col("won")):
@@ -91,7 +99,7 @@ def _held_out_chances(inputs: Inputs, columns: Sequence[str], split: date) -> Da
     training = inputs.training(split, columns, won().cast("double"))
     chance = 1 / F.col("total_runners")
     if _has_both_outcomes(training, won()):
-        model = LogisticRegression(regParam=1e-4, maxIter=12).fit(training)
+        model = fit_win_model(training)
         chance = F.greatest(1 / (1 + F.exp(-linear_score(model, columns))), F.lit(SMALLEST_CHANCE))
     return inputs.held_out(split).select(*RUN_KEY, won().alias("won"), chance.alias("chance"))
 

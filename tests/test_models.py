@@ -5,24 +5,28 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
-from furlong.models.finish import predict_finishes
+from furlong.functions.racing import won
+from furlong.models.finish import finish_position_model, predict_finishes
+from furlong.models.inputs import DEFAULT_SPLIT, model_inputs
 from furlong.models.winner import (
     SUSPICIOUS_AUC,
     area_under_roc,
+    fit_win_model,
     leakage_model_check,
     score_winners,
     win_probability_model,
 )
 from furlong.operators.profile import literal_rows
 from furlong.sources.schemas import RACES, RESULTS
+from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables
 from tests.compare import by_key
 from tests.racing import awkward_meetings
 
 
-def auc_by_ranks(scores: pd.Series, won: pd.Series) -> float:
-    wins = won.sum()
-    return (scores.rank()[won].sum() - wins * (wins + 1) / 2) / (wins * (~won).sum())
+def auc_by_ranks(scores: pd.Series, is_win: pd.Series) -> float:
+    wins = is_win.sum()
+    return (scores.rank()[is_win].sum() - wins * (wins + 1) / 2) / (wins * (~is_win).sum())
 
 
 def test_win_probabilities_rank_winners_and_sum_to_one(spark, sample_data):
@@ -50,19 +54,37 @@ def test_in_race_columns_give_a_model_away(spark, sample_data):
     assert models["clean"][1:4] == models["leaky"][1:4]
 
 
-def test_the_finishing_order_of_a_race_does_not_move_its_probabilities(spark, awkward, tmp_path):
+@pytest.mark.parametrize(
+    ("model", "label", "prediction"),
+    [
+        (win_probability_model, "won", "win_probability"),
+        (finish_position_model, "final_position", "predicted_position"),
+    ],
+)
+def test_the_finishing_order_of_a_race_does_not_move_its_predictions(
+    spark, awkward, tmp_path, model, label, prediction
+):
     meetings = awkward_meetings()
     race_id = meetings.rows[RACES][160]["race_id"]
     for row in meetings.rows[RESULTS]:
         if row["race_id"] == race_id and (row["position"] or 50) < 50:
             row["position"] = row["position"] % 3 + 1
     before, after = (
-        by_key(win_probability_model(spark, folder).where(f"race_id = '{race_id}'"), "horse_slug")
+        by_key(model(spark, folder).where(f"race_id = '{race_id}'"), "horse_slug")
         for folder in (awkward, meetings.write(tmp_path))
     )
-    assert any(after[horse].won != run.won for horse, run in before.items())
+    assert any(after[horse][label] != run[label] for horse, run in before.items())
     for horse, run in before.items():
-        assert after[horse].win_probability == pytest.approx(run.win_probability, abs=1e-9)
+        assert after[horse][prediction] == pytest.approx(run[prediction], abs=1e-9)
+
+
+def test_the_clean_and_the_leaky_fit_both_end_by_converging(spark, sample_data):
+    inputs = model_inputs(FolderTables(spark, sample_data / "sf0.01"), Scratch(spark, "test"))
+    for columns in (inputs.pre_race, inputs.pre_race + inputs.in_race):
+        model = fit_win_model(inputs.training(DEFAULT_SPLIT, columns, won().cast("double")))
+        *_, before, last = model.summary.objectiveHistory
+        assert model.summary.totalIterations < model.getMaxIter()
+        assert before - last <= 1e-6 * last
 
 
 def test_without_earlier_races_every_runner_has_the_same_chance(spark, meetings, tmp_path):
