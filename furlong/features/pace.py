@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from furlong.functions.aggregates import Aggregates
 from furlong.functions.arithmetic import nearest_whole, or_else, ratio
-from furlong.functions.racing import HORSE_HERE, RUN_KEY
+from furlong.functions.racing import HORSE_HERE, RUN_KEY, recorded
 from furlong.functions.rules import Columns, named
 from furlong.operators.history import History, per_run
+from furlong.operators.skew import splittable
 from furlong.sources.schemas import CHECKPOINT_SPACING, CHECKPOINTS
 from furlong.sources.tables import FolderTables, RacingTables
 from furlong.sources.views import RUNNER_NUMBER, plain_runs, runs, sectionals
@@ -29,7 +30,7 @@ def with_timing(rows: DataFrame, tables: RacingTables) -> DataFrame:
     """
     timing = sectionals(tables)
     prefixed = {name: f"timed_{name}" for name in timing.columns if name not in RUNNER_NUMBER}
-    return rows.join(timing.withColumnsRenamed(prefixed), list(RUNNER_NUMBER), "left")
+    return rows.join(splittable(timing.withColumnsRenamed(prefixed)), list(RUNNER_NUMBER), "left")
 
 
 def with_timed_calls(rows: DataFrame, tables: RacingTables) -> DataFrame:
@@ -115,10 +116,13 @@ def finishing_kick(history: History) -> Columns:
 
 
 def late_surge(history: History) -> Columns:
-    """The horse's usual place at 400 m, and the places it made up from the 800 m in those runs."""
+    """The horse's usual place at 400 m, and the places it usually made up from the 800 m.
+
+    Each counts only the runs in which that call was recorded.
+    """
     past = history.of(*HORSE_HERE)
-    late = F.col("position_400m")
-    surge = F.when(late.isNotNull(), or_else("position_800m", 0) - F.col("final_position"))
+    late = recorded(F.col("position_400m"))
+    surge = recorded(F.col("position_800m")) - F.col("final_position")
     return {"avg_pos_400m": past.mean(late, 2), "avg_late_surge": past.mean(surge, 2)}
 
 

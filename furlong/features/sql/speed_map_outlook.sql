@@ -1,9 +1,12 @@
 WITH surges AS (
-    SELECT r.id, round(1e2 * sum(p.p400) / count(p.p400)) / 1e2 AS late_place,
-        round(1e2 * sum(coalesce(p.p800, 0) - p.position) / count(p.p400)) / 1e2 AS surge
+    SELECT r.id,
+        round(1e2 * sum(p.p400) FILTER (p.p400 < 50) / count(*) FILTER (p.p400 < 50)) / 1e2
+            AS late_place,
+        round(1e2 * sum(p.p800 - p.position) FILTER (p.p800 < 50) / count(*) FILTER (p.p800 < 50))
+            / 1e2 AS surge
     FROM called_runs r
     LEFT JOIN called_runs p ON p.horse_slug = r.horse_slug AND p.location = r.location
-        AND p.p400 IS NOT NULL AND (p.race_date, p.race_id) < (r.race_date, r.race_id)
+        AND (p.race_date, p.race_id) < (r.race_date, r.race_id)
     GROUP BY r.id
 ),
 described AS (

@@ -47,6 +47,11 @@ def finished() -> Column:
     return F.col("final_position") < FIRST_PLACEHOLDER
 
 
+def recorded(call: Column) -> Column:
+    """A place in the field, or null where the feed has only a placeholder."""
+    return F.when(call < FIRST_PLACEHOLDER, call)
+
+
 def draw_group() -> Column:
     """The third of the starting gates that the runner jumps from; null without a barrier."""
     draw = F.col("barrier") / F.col("total_runners")

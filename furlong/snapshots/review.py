@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from furlong.features.pace import with_timed_calls
 from furlong.features.style import usual_style
 from furlong.features.timing import figure_of_this_run, with_finish_time
-from furlong.functions.arithmetic import or_else, ratio
-from furlong.functions.racing import RUN_KEY
+from furlong.functions.arithmetic import ratio
+from furlong.functions.racing import RUN_KEY, recorded
 from furlong.functions.rules import Columns, bonus, named
 from furlong.operators.history import with_history
 from furlong.sources.tables import FolderTables
 from furlong.sources.views import runs
 
-UNTIMED_SPEED_RATING = 80.0
-
 
 def in_race_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's early places, times and ratings, beside the finish that was expected of it.
 
     These are the columns that are kept out of the training table. Checkpoints here are measured
-    from the start, and count only if the timing followed the horse to the line.
+    from the start, and count only if the timing followed the horse to the line. A positive change
+    is places gained: ``position_change_800_400`` between the first two checkpoints, and
+    ``best_late_improvement`` over the last 800 m. What was not recorded is null.
     """
     tables = FolderTables(spark, folder)
     rows = with_finish_time(with_timed_calls(runs(tables), tables), tables)
@@ -32,25 +32,25 @@ def in_race_review(spark: SparkSession, folder: str) -> DataFrame:
 
 def _review() -> Columns:
     finish = F.col("final_position")
-    at_400m, at_800m = _timed("position_400m"), _timed("position_800m")
+    at_400m, at_800m = recorded(_timed("position_400m")), recorded(_timed("position_800m"))
     closing_power = (
         F.col("closing_ability_score") * 0.5
         + F.col("sustained_run_score") * 0.3
         + bonus(F.col("running_style").isin("off_pace", "closer"), 0.2)
     )
     return {
-        "sectional_position_200m": _timed("position_200m"),
+        "sectional_position_200m": recorded(_timed("position_200m")),
         "sectional_position_400m": at_400m,
         "sectional_position_800m": at_800m,
-        "position_at_end": _timed("finish_position"),
+        "position_at_end": recorded(_timed("finish_position")),
         "sectional_400m": _timed("sectional_400m"),
         "sectional_800m": _timed("sectional_800m"),
-        "position_change_800_400": at_800m - at_400m,
+        "position_change_800_400": at_400m - at_800m,
         "position_change_400_finish": at_400m - finish,
-        "best_late_improvement": or_else(F.col("position_800m") - finish, 0),
+        "best_late_improvement": recorded(F.col("position_800m")) - finish,
         "early_speed_rating": _share_behind(at_800m),
         "finish_speed_rating": _share_behind(finish),
-        "speed_rating": or_else("speed_figure", UNTIMED_SPEED_RATING),
+        "speed_rating": F.col("speed_figure"),
         "closing_power_score": closing_power,
     }
 
@@ -60,6 +60,10 @@ def _timed(name: str) -> Column:
 
 
 def _share_behind(place: Column) -> Column:
-    """1 for the leader and 0 for the last horse; null in a walkover."""
+    """1 for the leader and 0 for the last horse; null in a walkover.
+
+    Only finishers count as runners, so a place can lie behind the last of them. That is last too.
+    """
     runners = F.col("total_runners")
-    return ratio(runners - place, runners - 1, 4)
+    within_field = F.when(place > runners, runners).when(place < 1, 1).otherwise(place)
+    return ratio(runners - within_field, runners - 1, 4)
