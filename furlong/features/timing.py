@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from furlong.features.pace import with_timing
 from furlong.functions.aggregates import Aggregates
 from furlong.functions.arithmetic import or_else, ratio
-from furlong.functions.racing import HORSE_HERE, RUN_KEY, placed
+from furlong.functions.racing import HORSE_HERE, RUN_KEY, RUN_ORDER, placed
 from furlong.functions.rules import Columns
 from furlong.operators.field import with_field_totals
 from furlong.operators.history import History, per_run, with_history
-from furlong.operators.skew import Skew
+from furlong.operators.skew import Skew, splittable
 from furlong.sources.schemas import SECTIONALS
+from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables, RacingTables
 from furlong.sources.views import RUNNER_NUMBER, margins, plain_runs, runs
 
@@ -38,12 +39,12 @@ def with_finish_time(rows: DataFrame, tables: RacingTables) -> DataFrame:
         .groupBy("race_id", "horse_name")
         .agg(F.min_by("finish_time", "horse_number").alias("raw_time_seconds"))
     )
-    return rows.join(times, ["race_id", "horse_name"], "left")
+    return rows.join(splittable(times), ["race_id", "horse_name"], "left")
 
 
 def with_margins(rows: DataFrame, tables: RacingTables) -> DataFrame:
     """Add the lengths behind the leader with 400 and 800 m to go."""
-    return rows.join(margins(tables), list(RUNNER_NUMBER), "left")
+    return rows.join(splittable(margins(tables)), list(RUNNER_NUMBER), "left")
 
 
 def is_timed() -> Column:
@@ -132,6 +133,8 @@ def speed_figures(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = FolderTables(spark, folder)
     timed = with_finish_time(runs(tables), tables).where(F.col("raw_time_seconds") > 0)
+    needed = ("result_id", "location", "race_distance", "final_position", "raw_time_seconds")
+    timed = Scratch(spark, "timed-runs").stage(timed.select(*RUN_ORDER, *needed))
     rated = with_history(timed, tables.skew, figure_of_this_run)
 
     def comparable_figures(history: History) -> Columns:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from furlong.operators.skew import splittable
+
 
 def with_latest_before(
     rows: DataFrame, facts: DataFrame, key: str, day: str, fact: str, has_hot_keys: bool
@@ -19,7 +21,8 @@ def with_latest_before(
         return _carried_forward(rows, facts.select(key, day, fact), key, day, fact)
     asked = rows.select(key, day).distinct()
     known = facts.groupBy(key, day).agg(F.max(fact).alias(fact))
-    return rows.join(_carried_forward(asked, known, key, day, fact), [key, day], "left")
+    answers = _carried_forward(asked, known, key, day, fact)
+    return rows.join(splittable(answers), [key, day], "left")
 
 
 def _carried_forward(rows: DataFrame, facts: DataFrame, key: str, day: str, fact: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.functions.rules import Columns, named
-from furlong.operators.skew import Skew
+from furlong.operators.skew import Skew, splittable
 from furlong.sources.scratch import Scratch
 
 
@@ -45,7 +45,8 @@ def with_rivals_below(
     result = rows = Scratch(rows.sparkSession, "ranks").stage(rows)
     for name, order in orders.items():
         result = result.withColumn("_value", _sort_value(order))
-        result = result.join(_count_below(rows, order, name), ["race_id", "_value"], "left")
+        below = splittable(_count_below(rows, order, name))
+        result = result.join(below, ["race_id", "_value"], "left")
     return result.drop("_value")
 
 

@@ -22,7 +22,7 @@ from furlong.functions.arithmetic import or_else
 from furlong.functions.racing import RACE_ORDER
 from furlong.functions.rules import Columns, any_of, first_match, named
 from furlong.operators.latest import latest_runs
-from furlong.operators.skew import Skew
+from furlong.operators.skew import Skew, splittable
 
 # A chunk is this many times as long as the look back, so about 2% of the rows are copied.
 CHUNK_LENGTH_IN_DEPTHS = 50
@@ -243,5 +243,5 @@ def _join_back(rows: DataFrame, answers: DataFrame, keys: Sequence[str]) -> Data
     """Attach each group's answers to its rows. A null key is a group like any other."""
     renamed = {key: f"_answer_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = rows.join(answers.withColumnsRenamed(renamed), same_group, "left")
+    joined = rows.join(splittable(answers.withColumnsRenamed(renamed)), same_group, "left")
     return joined.drop(*renamed.values())
