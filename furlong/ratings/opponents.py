@@ -7,8 +7,9 @@ rivals' mean rating, rounded to a whole point.
 Every race depends on earlier races of other horses, so a replay in date order would take a Spark
 job per racing day. Instead the whole history is *swept* repeatedly: each sweep replays all
 careers in parallel against the rivals' ratings from the sweep before. Influence only runs forward
-in time, so the sweeps come to rest, typically after about ten, and what they rest on is
-exactly the race-by-race result.
+in time, so everything before the first race that a sweep moved is final. It is set aside, and the
+next sweep replays only the rest. The sweeps come to rest, typically after about ten, on exactly
+the race-by-race result.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from furlong.functions.racing import RATING_LIMITS, RUN_KEY, STARTING_RATING
 from furlong.functions.rules import Columns
 from furlong.operators.field import with_field_totals, with_rivals_below
 from furlong.operators.history import History, with_history
+from furlong.operators.profile import stack
 from furlong.operators.skew import Skew
 from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables, RacingTables
@@ -46,13 +48,19 @@ def rate_against_opponents(tables: RacingTables, stint_runs: int = STINT_RUNS) -
     scratch = Scratch(tables.spark, "opponent-ratings")
     start = F.lit(STARTING_RATING)
     ratings = _scored_runs(tables).withColumns({"before": start, "after": start})
+    settled, swept = [], None
     for number in count(1):
-        earlier, ratings = ratings, scratch.stage(_sweep(ratings, tables.skew, stint_runs))
+        earlier, swept = swept, scratch.stage(_sweep(ratings, tables.skew, stint_runs))
         scratch.release(earlier)
-        logger.info("finished sweep %d", number)
-        if ratings.where("moved").isEmpty():
+        moved_on = F.when(F.col("moved"), F.col("race_date"))
+        rows, first_moved = swept.agg(F.count("*"), F.min(moved_on)).first()
+        logger.info("sweep %d replayed %d runs", number, rows)
+        if first_moved is None:
             break
-    return ratings.select(
+        is_final = F.col("race_date") < F.lit(first_moved)
+        settled.append(scratch.stage(swept.where(is_final)))
+        ratings = swept.where(~is_final)
+    return stack([*settled, swept]).select(
         *RUN_KEY,
         "race_date",
         F.col("final_position").alias("position"),
@@ -89,17 +97,19 @@ def _sweep(ratings: DataFrame, skew: Skew, stint_runs: int) -> DataFrame:
     rivals = ratio(F.col("field_total") - F.col("before"), F.col("total_runners") - 1)
     run = F.struct(*RUN_FACTS, rivals.alias("rivals"), "before", "after")
 
-    # The last run of a stint also goes to the next stint, which opens on its rating.
+    # The last run of a stint also goes to the next stint, which opens on its rating. Where
+    # that run is already settled, so is the rating that the first remaining run starts from.
     own_stint = F.floor(F.col("run_number") / stint_runs)
     next_run_stint = F.floor((F.col("run_number") + 1) / stint_runs)
     is_own = F.col("stint") == own_stint
-    opening = or_else(F.max(F.when(~is_own, F.col("after"))), STARTING_RATING)
+    carried = F.max(F.when(~is_own, F.col("after"))).alias("carried")
+    opening = F.coalesce("carried", F.get("runs", 0)["before"])
     stints = (
         fields.withColumn("stint", F.explode(F.sequence(own_stint, next_run_stint)))
         .repartition("horse_slug", "stint")
         .groupBy("horse_slug", "stint")
-        .agg(F.sort_array(F.collect_list(F.when(is_own, run))).alias("runs"), opening.alias("open"))
-        .withColumn("path", F.aggregate("runs", F.array("open"), _after_run))
+        .agg(F.sort_array(F.collect_list(F.when(is_own, run))).alias("runs"), carried)
+        .withColumn("path", F.aggregate("runs", F.array(opening), _after_run))
     )
 
     def replayed(old: Column, index: Column) -> Column:

@@ -36,11 +36,14 @@ def replay(runs: list[dict]) -> dict:
 
 
 @pytest.mark.parametrize("stint_runs", [256, 40], ids=["whole careers", "split careers"])
-def test_sweeps_come_to_rest_on_the_race_by_race_result(spark, awkward, stint_runs):
+def test_sweeps_come_to_rest_on_the_race_by_race_result(spark, awkward, caplog, stint_runs):
+    caplog.set_level("INFO", "furlong.ratings.opponents")
     rated = rate_against_opponents(FolderTables(spark, awkward), stint_runs)
     rows = by_key(rated, "race_id", "horse_slug")
     ratings = {key: (row.elo_before, row.elo_after) for key, row in rows.items()}
     assert ratings == replay(expected("rebuild_base_table", awkward).to_pylist())
+    replayed = [record.args[1] for record in caplog.records if record.msg.startswith("sweep")]
+    assert replayed == sorted(replayed, reverse=True) and replayed[-1] < replayed[0] == len(rows)
 
 
 def test_the_awkward_tables_reach_both_limits_of_the_house_rating(awkward):
