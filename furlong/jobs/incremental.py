@@ -2,7 +2,8 @@
 
 A result that arrives late changes more than its own row: the size of its field, and the history
 of every later run of its horse and its trainer. Only those runs are computed again, on top of
-plain totals of the runs before them, and only the rows that differ are written.
+stored totals for the months before them, and only the rows that differ are written. The table is
+read from the earliest month that changed, and never before it.
 """
 
 from __future__ import annotations
@@ -16,22 +17,25 @@ from pyspark.sql import functions as F
 
 from furlong.functions.arithmetic import or_else
 from furlong.functions.racing import HORSE_HERE, RUN_KEY, finished, won
-from furlong.functions.rules import Columns, any_of, first_match, named
+from furlong.functions.rules import Columns, any_of, bonus, first_match, named
 from furlong.operators.field import with_field_size
 from furlong.operators.history import History, with_history
-from furlong.operators.merge import settle_repeats, upsert
+from furlong.operators.merge import add_up, settle_repeats, upsert
 from furlong.operators.skew import Skew
+from furlong.sources.partitions import AFTER_ALL_MONTHS, PartitionedTable, layout, race_month
 from furlong.sources.schemas import RESULTS
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore
 from furlong.sources.tables import FolderTables, RacingTables
-from furlong.sources.views import first_scrapes, race_card
+from furlong.sources.views import race_card, results
 
 RUN_FEATURES = "run_features"
+PENDING = "run_features_pending"
 CUT_OFF = "run_features_cut_off"
 FIRST_CUT_OFF = datetime(2025, 7, 1, tzinfo=UTC)
 
-FACTS = (*RUN_KEY, "result_id", "race_date", "location", "trainer_slug", "final_position")
+SCRAPED_FACTS = (*RUN_KEY, "result_id", "trainer_slug", "final_position")
+FACTS = (*SCRAPED_FACTS, "race_date", "location")
 
 Group = tuple[str, ...]
 
@@ -52,27 +56,45 @@ def refresh_features(
 ) -> dict[str, Any]:
     """Apply the results scraped since the stored cut-off and before ``until``, by default all.
 
-    The first call builds the table. The new cut-off is committed with the merged rows, so a
-    failed update is simply run again, and a repeated one finds nothing to do.
+    The first call builds the table. A result whose race is not known yet is kept as pending and
+    offered again each time. The new cut-off is committed with the merged rows, so a failed update
+    is simply run again, and a repeated one finds nothing to do.
     """
     since = datetime.fromisoformat(store.note(CUT_OFF)) if RUN_FEATURES in store else None
     until = until or _just_after_last_scrape(tables)
-    if since and until <= since:
-        return {"cut_off": since, "rows_written": 0}
+    until = max(until, since or until)
+    features = PartitionedTable.by_month(store, RUN_FEATURES, RUN_KEY)
+    has_race, fate = F.col("race_date").isNotNull(), F.col("fate")
 
-    is_due = F.col("scraped_at") < F.lit(until)
-    if since:
-        is_due &= F.col("scraped_at") >= F.lit(since)
-    arrived = first_scrapes(tables, finished() & is_due, race_card(tables)).select(*FACTS)
     with Scratch(store.spark, "incremental") as scratch:
+        offered = scratch.stage(_offered(tables, store, since, until))
+        arrived = offered.where(has_race)
+        if until == since and arrived.isEmpty():
+            return {"cut_off": since, "rows_written": 0, "pending": offered.count()}
+        settled = settle_repeats(features.around(arrived), arrived, RUN_KEY)
+        changes = scratch.stage(settled.where(fate.isin("accepted", "displaced")))
+
+        versions = {PENDING: store.write(PENDING, offered.where(~has_race).select(*SCRAPED_FACTS))}
+        restarts = {RACE: _restart_points(changes, RACE)}
+        for group in (HORSE_HERE, TRAINER_HERE):
+            key = [*group, "month"]
+            table = PartitionedTable.by_hash(store, f"{RUN_FEATURES}_by_{group[0]}", key, *group)
+            steps = _monthly_steps(changes, group)
+            totals = scratch.stage(add_up(table.matching(steps, group), steps, key))
+            versions[table.name] = table.patched(totals)
+            restarts[group] = _with_settled_counts(_restart_points(changes, group), totals, group)
+
+        rows = changes.where(fate == "accepted").select(*FACTS)
         if since:
-            rows = _changed_rows(store.read(RUN_FEATURES), arrived, tables.skew, scratch)
+            first_month = changes.agg(F.min(race_month())).first()[0] or AFTER_ALL_MONTHS
+            stored = features.read(range(first_month, AFTER_ALL_MONTHS))
+            rows = scratch.stage(_changed_rows(stored, rows, restarts, tables.skew, scratch))
         else:
-            rows = _with_counts(arrived, tables.skew, lambda group: F.col(group[0]).isNotNull())
-        patch = store.write(RUN_FEATURES, rows)
-    merged = store.patched(RUN_FEATURES, patch, RUN_KEY)
-    store.commit({RUN_FEATURES: merged}, {CUT_OFF: until.isoformat()})
-    return {"cut_off": until, "rows_written": store.load(patch).count()}
+            rows = _with_counts(rows, tables.skew, lambda group: F.col(group[0]).isNotNull())
+        versions[RUN_FEATURES] = features.patched(rows)
+        store.commit(versions, {CUT_OFF: until.isoformat()} | layout(store))
+        written = (rows if since else changes).count()
+    return {"cut_off": until, "rows_written": written, "pending": store.read(PENDING).count()}
 
 
 def incremental_feature_refresh(
@@ -98,6 +120,19 @@ def _just_after_last_scrape(tables: RacingTables) -> datetime:
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=last + 1)
 
 
+def _offered(
+    tables: RacingTables, store: TableStore, since: datetime | None, until: datetime
+) -> DataFrame:
+    """The finishers scraped in the period and the pending ones, with their race if it is known."""
+    is_due = F.col("scraped_at") < F.lit(until)
+    if since:
+        is_due &= F.col("scraped_at") >= F.lit(since)
+    due = results(tables).where(F.col("horse_slug").isNotNull() & finished() & is_due)
+    due = due.select(*SCRAPED_FACTS)
+    races = race_card(tables).select("race_id", "race_date", "location")
+    return tables.skew.join(due.unionByName(store.read_or(PENDING, due.limit(0))), races, "race_id")
+
+
 def _history_counts() -> Columns:
     """The features that count earlier runs, and which of those runs each one counts."""
     return {"total_races": F.lit(True), "wins": won(), "trainer_prior_runs": F.lit(True)}
@@ -117,37 +152,51 @@ def _with_counts(rows: DataFrame, skew: Skew, belongs: Callable[[Group], Column]
     return with_history(with_field_size(rows, skew), skew, counts)
 
 
-def _is_stale(group: Group) -> Column:
-    """The run lies on or after the first day on which its group changed."""
-    return F.col("race_date") >= F.col(f"{group[0]}_changed_on")
-
-
-def _restart_points(stored: DataFrame, changes: DataFrame, skew: Skew, group: Group) -> DataFrame:
-    """Per changed group, the first day that changed and its counts up to that day."""
-    points = changes.groupBy(*group).agg(F.min("race_date").alias(f"{group[0]}_changed_on"))
+def _monthly_steps(changes: DataFrame, group: Group) -> DataFrame:
+    """What each accepted or displaced run does to its group's counts for its month."""
+    step = F.when(F.col("fate") == "accepted", 1).otherwise(-1)
     counts = {
-        f"settled_{name}": F.count_if(is_counted)
+        f"settled_{name}": bonus(is_counted, step)
         for name, is_counted in _history_counts().items()
         if FEATURE_GROUPS[name] == group
     }
-    if not counts:
-        return points
-    settled = skew.join(stored, points, *group).where(~_is_stale(group))
-    return points.join(settled.groupBy(*group).agg(*named(counts)), list(group), "left")
+    members = changes.where(F.col(group[0]).isNotNull())
+    return members.select(*group, race_month().alias("month"), *named(counts))
 
 
-def _changed_rows(stored: DataFrame, arrived: DataFrame, skew: Skew, scratch: Scratch) -> DataFrame:
+def _changed_in(group: Group) -> str:
+    return f"{group[0]}_changed_in"
+
+
+def _is_stale(group: Group) -> Column:
+    """The run lies in or after the first month in which its group changed."""
+    return race_month() >= F.col(_changed_in(group))
+
+
+def _restart_points(changes: DataFrame, group: Group) -> DataFrame:
+    return changes.groupBy(*group).agg(F.min(race_month()).alias(_changed_in(group)))
+
+
+def _with_settled_counts(points: DataFrame, totals: DataFrame, group: Group) -> DataFrame:
+    """Give each changed group its counts over the months before the change."""
+    is_before = F.col("month") < F.col(_changed_in(group))
+    counts = [name for name in totals.columns if name.startswith("settled_")]
+    sums = {name: F.sum(F.when(is_before, F.col(name))) for name in counts}
+    return totals.join(points, list(group)).groupBy(*points.columns).agg(*named(sums))
+
+
+def _changed_rows(
+    stored: DataFrame,
+    accepted: DataFrame,
+    restarts: dict[Group, DataFrame],
+    skew: Skew,
+    scratch: Scratch,
+) -> DataFrame:
     """The new runs, and the stored runs whose features the new ones alter."""
-    fate = F.col("fate")
-    settled = settle_repeats(stored, arrived, RUN_KEY)
-    changes = scratch.stage(settled.where(fate.isin("accepted", "displaced")))
-    accepted = changes.where(fate == "accepted").select(*FACTS)
     rows = upsert(stored.select(*FACTS, F.struct(*FEATURE_GROUPS).alias("old")), accepted, RUN_KEY)
-
-    groups = (RACE, HORSE_HERE, TRAINER_HERE)
-    for group in groups:
-        rows = skew.join(rows, _restart_points(stored, changes, skew, group), *group)
-    stale = scratch.stage(rows.where(any_of(map(_is_stale, groups))))
+    for group, points in restarts.items():
+        rows = skew.join(rows, points, *group)
+    stale = scratch.stage(rows.where(any_of(map(_is_stale, restarts))))
 
     totals = {name: F.col(name) + or_else(f"settled_{name}", 0) for name in _history_counts()}
     recounted = _with_counts(stale, skew, _is_stale).withColumns(totals)

@@ -19,6 +19,12 @@ def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame
     return fresh.unionByName(untouched, allowMissingColumns=True)
 
 
+def add_up(totals: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Totals with changes applied: the sum over both, per key, of every other column."""
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
+    return totals.unionByName(changes).groupBy(*key).agg(*sums)
+
+
 def merge_actions(stored: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pair a table with its source and say in ``action`` what makes them agree.
 

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,8 @@ COMMIT_ATTEMPTS = 10
 MAX_PATCHES = 8
 PATCH_SHARE_FOR_REWRITE = 0.25
 
+PARTITION = "partition"
+
 
 class MissingTable(LookupError):
     """A table, or a column of it, that the job needs is not there."""
@@ -94,11 +96,12 @@ class TableStore:
         """A table as it is now, or the fallback if the store does not have it yet."""
         return self.read(name) if name in self else fallback
 
-    def load(self, version: Version) -> DataFrame:
-        """The rows of a version, whether or not it is committed."""
+    def load(self, version: Version, partitions: Container[int] | None = None) -> DataFrame:
+        """The rows of a version, committed or not, or of only some of its partitions."""
         if not version.key or len(version.parts) == 1:
-            return self._scan(version, version.parts)
-        return upsert(self._scan(version, version.parts[:1]), self._patches(version), version.key)
+            return self._scan(version, version.parts, partitions)
+        base = self._scan(version, version.parts[:1], partitions)
+        return upsert(base, self._patches(version, partitions), version.key)
 
     def stored_bytes(self, version: Version) -> int:
         """The size of a version's files."""
@@ -114,10 +117,17 @@ class TableStore:
         self._made[folder.name] = folder
         return folder
 
-    def write(self, name: str, rows: DataFrame) -> Version:
-        """Write a whole new version of a table, invisible until it is committed."""
+    def write(self, name: str, rows: DataFrame, partition: Column | None = None) -> Version:
+        """Write a whole new version of a table, invisible until it is committed.
+
+        With ``partition``, a whole number, the rows of each value go to a subfolder of their own.
+        """
         folder = self.new_folder(name)
-        rows.write.parquet(folder.path)
+        if partition is None:
+            rows.write.parquet(folder.path)
+        else:
+            dealt = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
+            dealt.write.partitionBy(PARTITION).parquet(folder.path)
         return Version((folder.name,), rows.schema.json())
 
     def appended(self, name: str, addition: Version) -> Version:
@@ -125,7 +135,9 @@ class TableStore:
         earlier = self.version(name).parts if name in self else ()
         return replace(addition, parts=earlier + addition.parts)
 
-    def patched(self, name: str, patch: Version, key: Sequence[str]) -> Version:
+    def patched(
+        self, name: str, patch: Version, key: Sequence[str], partition: Column | None = None
+    ) -> Version:
         """The table with some written rows upserted, invisible until it is committed.
 
         This costs as much as the patch, not the table. Now and then the patches are folded into
@@ -137,8 +149,9 @@ class TableStore:
             return version
         patch_bytes = self.stored_bytes(replace(version, parts=patches))
         if patch_bytes < self.stored_bytes(version) * PATCH_SHARE_FOR_REWRITE:
-            return replace(version, parts=base + self.write(name, self._patches(version)).parts)
-        return replace(version, parts=self.write(name, self.load(version)).parts)
+            folded = self.write(name, self._patches(version), partition)
+            return replace(version, parts=base + folded.parts)
+        return replace(version, parts=self.write(name, self.load(version), partition).parts)
 
     def commit(
         self, tables: Mapping[str, Version | None], notes: Mapping[str, Any] | None = None
@@ -195,13 +208,23 @@ class TableStore:
                 self._next_commit += 1
             return self._catalog
 
-    def _scan(self, version: Version, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(version.schema))
-        return self.spark.read.schema(schema).parquet(*map(self.path_of, parts))
-
-    def _patches(self, version: Version) -> DataFrame:
+    def _scan(
+        self, version: Version, parts: Sequence[str], partitions: Container[int] | None
+    ) -> DataFrame:
+        folders = [self.path_of(part) for part in parts]
+        if partitions is not None:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.list_names(self.spark, folder)
+                if name.startswith(f"{PARTITION}=") and int(name.split("=")[1]) in partitions
+            ]
+        reader = self.spark.read.schema(StructType.fromJson(json.loads(version.schema)))
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _patches(self, version: Version, partitions: Container[int] | None = None) -> DataFrame:
         numbered = (
-            self._scan(version, [part]).withColumn("_patch", F.lit(number))
+            self._scan(version, [part], partitions).withColumn("_patch", F.lit(number))
             for number, part in enumerate(version.parts[1:])
         )
         rows = reduce(DataFrame.unionByName, numbered)

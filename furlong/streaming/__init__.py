@@ -1,5 +1,6 @@
 """Keeping tables current while the scrapers' files arrive.
 
 Results turn up days or years late and still count, so no watermark could ever retire state.
-The state therefore lives in stored tables, and each micro-batch patches only the rows it changes.
+The state therefore lives in stored tables, and each micro-batch reads only the partitions
+that it touches and patches only the rows that it changes.
 """

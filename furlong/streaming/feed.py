@@ -6,11 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.sources.schemas import declared_schema
+from furlong.sources.partitions import layout
+from furlong.sources.schemas import RACES, declared_schema
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
+from furlong.sources.tables import RacingTables
 
 # By default Spark ignores a file stamped a week before the newest one, as a restored one may be.
 ANY_FILE_AGE = "36500d"
@@ -38,6 +41,12 @@ def read_feed(spark: SparkSession, path: str, table: str, pacing: Pacing) -> Dat
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
+def races_of(batch: DataFrame, tables: RacingTables) -> DataFrame:
+    """The races in the span of a batch's race ids, a filter with which Parquet skips the rest."""
+    first, last = batch.agg(F.min("race_id"), F.max("race_id")).first()
+    return tables.read(RACES).where(F.col("race_id").between(F.lit(first), F.lit(last)))
+
+
 def apply_batches(
     feed: DataFrame, store: TableStore, name: str, work: BatchWork, pacing: Pacing
 ) -> StreamingQuery:
@@ -51,7 +60,7 @@ def apply_batches(
     def apply(batch: DataFrame, number: int) -> None:
         if number > store.note(last_applied, -1):
             with Scratch(store.spark, name) as scratch:
-                store.commit(work(batch, scratch), {last_applied: number})
+                store.commit(work(batch, scratch), {last_applied: number} | layout(store))
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,21 +10,25 @@ from furlong.functions.aggregates import GROUP
 from furlong.functions.racing import ROLES, RUN_KEY, RUN_ORDER, finished, placed, won
 from furlong.functions.rules import bonus, named, switch
 from furlong.operators.latest import latest_runs
-from furlong.operators.merge import settle_repeats
-from furlong.sources.schemas import RACES, RESULTS
+from furlong.operators.merge import add_up, settle_repeats
+from furlong.operators.skew import splittable
+from furlong.sources.partitions import PartitionedTable, race_month
+from furlong.sources.schemas import RESULTS
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
 from furlong.sources.tables import FolderTables
 from furlong.sources.views import FORM_FACTS, TRAINING_NAMES
-from furlong.streaming.feed import CATCH_UP, Pacing, apply_batches, read_feed
+from furlong.streaming.feed import CATCH_UP, Pacing, apply_batches, races_of, read_feed
 
 LIVE_FORM = "live_form"
 LIVE_FORM_RUNS = "live_form_runs"
+LIVE_FORM_MONTHS = "live_form_months"
 
 # The number of latest runs that count as recent for each role.
 RECENT_RUNS = {"horse": 5, "jockey": 20, "trainer": 50}
 
 ENTITY = ["role", "slug"]
+ENTITY_MONTH = [*ENTITY, "month"]
 COUNTS = ("runs", "wins", "places")
 RUN_FACTS = (*RUN_ORDER, "final_position")
 
@@ -34,28 +38,43 @@ def start_live_form(
 ) -> StreamingQuery:
     """Keep one form row per role and slug.
 
-    A row holds its counts and its few latest runs, so a new run is added without reading the
-    career. Only whoever loses a run to a lower-id scrape is counted again from the stored runs.
+    Counts are kept per month, and a form row holds its few latest runs, so a batch never reads a
+    career. Whoever loses a run to a lower-id scrape has the latest runs looked up again, in just
+    the months that hold them.
     """
 
     def update(batch: DataFrame, scratch: Scratch) -> dict[str, Version]:
-        arrived = (
+        runs = PartitionedTable.by_month(store, LIVE_FORM_RUNS, RUN_KEY)
+        months = PartitionedTable.by_hash(store, LIVE_FORM_MONTHS, ENTITY_MONTH, *ENTITY)
+        form = PartitionedTable.by_hash(store, LIVE_FORM, ENTITY, *ENTITY)
+        arrived = scratch.stage(
             batch.withColumnsRenamed(TRAINING_NAMES)
             .where(F.col("horse_slug").isNotNull() & finished())
-            .join(tables.read(RACES), "race_id")
+            .join(races_of(batch, tables), "race_id")
             .select("result_id", *FORM_FACTS)
         )
-        known = store.read_or(LIVE_FORM_RUNS, arrived.limit(0))
-        settled = scratch.stage(settle_repeats(known, arrived, RUN_KEY))
+        settled = scratch.stage(settle_repeats(runs.around(arrived), arrived, RUN_KEY))
         accepted = settled.where(F.col("fate") == "accepted").drop("fate")
-        runs = store.patched(LIVE_FORM_RUNS, store.write(LIVE_FORM_RUNS, accepted), RUN_KEY)
+        new_runs = runs.patched(accepted)
+
+        gained = _per_role(accepted)
+        lost = _per_role(settled.where(F.col("fate") == "displaced"), -1)
+        changes = gained.unionByName(lost).select(*ENTITY_MONTH, *COUNTS)
+        totals = scratch.stage(add_up(months.matching(changes, ENTITY), changes, ENTITY_MONTH))
+
+        latest = gained.select(*ENTITY, *RUN_FACTS)
         if LIVE_FORM in store:
-            displaced = settled.where(F.col("fate") == "displaced")
-            form = _updated(store.read(LIVE_FORM), accepted, displaced, store.load(runs), scratch)
-        else:
-            form = _form(_per_role(accepted))
-        patch = store.write(LIVE_FORM, form)
-        return {LIVE_FORM_RUNS: runs, LIVE_FORM: store.patched(LIVE_FORM, patch, ENTITY)}
+            held = form.matching(gained, ENTITY, like=_form(totals, latest))
+            latest = latest.unionByName(held.select(*ENTITY, F.inline("latest_runs")))
+        if not lost.isEmpty():
+            losers = splittable(lost.select(*ENTITY).distinct())
+            found_again = _latest_stored(totals.join(losers, ENTITY, "left_semi"), store, new_runs)
+            latest = latest.join(losers, ENTITY, "left_anti").unionByName(found_again)
+        return {
+            LIVE_FORM_RUNS: new_runs,
+            LIVE_FORM_MONTHS: months.patched(totals),
+            LIVE_FORM: form.patched(_form(totals, latest)),
+        }
 
     feed = read_feed(tables.spark, tables.path(RESULTS), RESULTS, pacing)
     return apply_batches(feed, store, "live_form", update, pacing)
@@ -73,27 +92,32 @@ def stream_current_form(spark: SparkSession, folder: str) -> DataFrame:
     return live_form(store)
 
 
-def _per_role(runs: DataFrame) -> DataFrame:
-    """Each run once for its horse, its jockey and its trainer, with what it adds to the counts."""
+def _per_role(runs: DataFrame, step: int = 1) -> DataFrame:
+    """Each run once for its horse, its jockey and its trainer, with what it does to the counts."""
     roles = [
         F.struct(F.lit(role).alias("role"), F.col(f"{role}_slug").alias("slug")) for role in ROLES
     ]
-    counts = {"runs": F.lit(1), "wins": bonus(won(), 1), "places": bonus(placed(), 1)}
-    rows = runs.select(F.inline(F.array(*roles)), *RUN_FACTS, *named(counts))
+    counts = {"runs": F.lit(step), "wins": bonus(won(), step), "places": bonus(placed(), step)}
+    month = race_month().alias("month")
+    rows = runs.select(F.inline(F.array(*roles)), month, *RUN_FACTS, *named(counts))
     return rows.where(F.col("slug").isNotNull())
 
 
-def _unpacked(form: DataFrame) -> DataFrame:
-    """Form rows in the shape of :func:`_per_role`, the first latest run carrying all the counts."""
-    rows = form.select(*ENTITY, *COUNTS, F.posexplode("latest_runs").alias("index", "run"))
-    counts = {name: bonus(F.col("index") == 0, F.col(name)) for name in COUNTS}
-    return rows.select(*ENTITY, "run.*", *named(counts))
+def _latest_stored(totals: DataFrame, store: TableStore, runs: Version) -> DataFrame:
+    """Everyone's stored runs from as many of their latest months as recent form needs."""
+    since = F.sum("runs").over(Window.partitionBy(*ENTITY).orderBy(F.desc("month")))
+    is_needed = since - F.col("runs") < switch(F.col("role"), RECENT_RUNS)
+    needed = totals.withColumn("is_needed", is_needed).where("is_needed").select(*ENTITY_MONTH)
+    months = {row.month for row in needed.select("month").distinct().collect()}
+    stored = _per_role(store.load(runs, months))
+    return stored.join(splittable(needed), ENTITY_MONTH, "left_semi").select(*ENTITY, *RUN_FACTS)
 
 
-def _form(runs: DataFrame) -> DataFrame:
-    counts = runs.groupBy(*ENTITY).agg(*named({name: F.sum(name) for name in COUNTS}))
+def _form(totals: DataFrame, latest: DataFrame) -> DataFrame:
+    """A form row for everyone in the totals. Whoever lost their only run gets an empty one."""
+    counts = totals.groupBy(*ENTITY).agg(*named({name: F.sum(name) for name in COUNTS}))
     recent = (
-        latest_runs(runs, ENTITY, max(RECENT_RUNS.values()))
+        latest_runs(latest, ENTITY, max(RECENT_RUNS.values()))
         .where(F.col("recency") <= switch(F.col("role"), RECENT_RUNS))
         .groupBy(*ENTITY)
         .agg(
@@ -102,19 +126,4 @@ def _form(runs: DataFrame) -> DataFrame:
             F.collect_list(F.struct(*RUN_FACTS)).alias("latest_runs"),
         )
     )
-    return counts.join(recent, ENTITY)
-
-
-def _updated(
-    form: DataFrame, accepted: DataFrame, displaced: DataFrame, runs: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """The form rows that a batch changes. Whoever lost their only run gets an empty one."""
-    gained = _per_role(accepted)
-    losers = _per_role(displaced).select(*ENTITY).distinct()
-    gainers = gained.select(*ENTITY).distinct()
-    added = gained.unionByName(_unpacked(form.join(gainers, ENTITY, "left_semi")))
-    if losers.isEmpty():
-        return _form(scratch.stage(added))
-    recounted = _per_role(runs).join(losers, ENTITY, "left_semi")
-    relevant = scratch.stage(added.join(losers, ENTITY, "left_anti").unionByName(recounted))
-    return _form(relevant).join(losers, ENTITY, "full")
+    return counts.join(recent, ENTITY, "left")

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from furlong.functions.racing import RUN_KEY, finished
 from furlong.functions.rules import first_match
 from furlong.operators.merge import settle_repeats
-from furlong.sources.schemas import RACES, RESULTS
+from furlong.sources.partitions import PartitionedTable
+from furlong.sources.schemas import RESULTS
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
 from furlong.sources.tables import FolderTables
 from furlong.sources.views import TRAINING_NAMES
-from furlong.streaming.feed import CATCH_UP, Pacing, apply_batches, read_feed
+from furlong.streaming.feed import CATCH_UP, Pacing, apply_batches, races_of, read_feed
 
 LOADED = "loaded_results"
 QUARANTINE = "quarantined_results"
@@ -31,13 +32,15 @@ def start_ingest(
     """
 
     def load(batch: DataFrame, scratch: Scratch) -> dict[str, Version]:
-        races = tables.read(RACES).join(batch.select("race_id").distinct(), "race_id", "left_semi")
+        loaded = PartitionedTable.by_month(store, LOADED, RUN_KEY)
+        named_races = batch.select("race_id").distinct()
+        races = races_of(batch, tables).join(named_races, "race_id", "left_semi")
         dates = scratch.stage(races.select("race_id", "race_date"))
         rows = batch.withColumnsRenamed(TRAINING_NAMES).join(dates, "race_id", "left")
         rows = rows.withColumns({"outcome": _outcome(), "days_late": _days_late()})
-        accepted, rejected = _sort_out(rows, store.read_or(LOADED, rows.limit(0)), scratch)
+        accepted, rejected = _sort_out(rows, loaded.around(dates, like=rows), scratch)
         return {
-            LOADED: store.patched(LOADED, store.write(LOADED, accepted), RUN_KEY),
+            LOADED: loaded.patched(accepted),
             QUARANTINE: store.patched(QUARANTINE, store.write(QUARANTINE, rejected), ["result_id"]),
         }
 

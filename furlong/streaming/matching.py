@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.functions.rules import Columns, named
+from furlong.operators.merge import upsert
 from furlong.operators.skew import splittable
+from furlong.sources.partitions import PartitionedTable
 from furlong.sources.schemas import RESULTS, SECTIONALS
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
@@ -30,22 +32,20 @@ def start_matching(
 ) -> StreamingQuery:
     """Keep one row per result with a position: ``waiting``, then ``matched`` by its timing."""
 
-    def update(batch: DataFrame, _: Scratch) -> dict[str, Version]:
+    def update(batch: DataFrame, scratch: Scratch) -> dict[str, Version]:
+        timings = PartitionedTable.by_hash(store, SEEN_TIMINGS, RUNNER, "race_id")
+        matches = PartitionedTable.by_hash(store, MATCHES, ["id"], "race_id")
         is_result = F.col("id").isNotNull()
-        arrived = batch.where(~is_result).select(*TIMING_FACTS).dropDuplicates(RUNNER)
-        new_timings = store.write(SEEN_TIMINGS, arrived)
-        timings = store.patched(SEEN_TIMINGS, new_timings, RUNNER)
-
-        open_results = batch.where(is_result).select(*RESULT_FACTS)
-        if MATCHES in store:
-            waiting = store.read(MATCHES).where(F.col("status") == "waiting")
-            answered = waiting.join(store.load(new_timings), RUNNER, "left_semi")
-            open_results = open_results.unionByName(answered.select(*RESULT_FACTS))
-        runners = open_results.select(*RUNNER).distinct()
-        partners = store.load(timings).join(runners, RUNNER, "left_semi")
-        paired = open_results.join(splittable(partners), RUNNER, "left")
-        matches = store.write(MATCHES, paired.select(*RESULT_FACTS, *named(_match())))
-        return {SEEN_TIMINGS: timings, MATCHES: store.patched(MATCHES, matches, ["id"])}
+        timed = scratch.stage(batch.where(~is_result).select(*TIMING_FACTS).dropDuplicates(RUNNER))
+        results = batch.where(is_result).select(*RESULT_FACTS, F.lit("waiting").alias("status"))
+
+        answered = matches.matching(timed, RUNNER, like=results).where(F.col("status") == "waiting")
+        partners = upsert(timings.matching(results, RUNNER, like=timed), timed, RUNNER)
+        paired = upsert(answered, results, ["id"]).join(splittable(partners), RUNNER, "left")
+        return {
+            SEEN_TIMINGS: timings.patched(timed),
+            MATCHES: matches.patched(paired.select(*RESULT_FACTS, *named(_match()))),
+        }
 
     return apply_batches(_both_feeds(tables, pacing), store, "matching", update, pacing)
 

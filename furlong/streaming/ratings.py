@@ -8,17 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furlong.functions.racing import RUN_KEY
 from furlong.operators.latest import first_per_key
+from furlong.operators.merge import upsert
 from furlong.operators.skew import splittable
 from furlong.ratings.elo import closing_ratings, is_rated, rated_races
-from furlong.sources.schemas import RACES, RESULTS
+from furlong.sources.partitions import PartitionedTable
+from furlong.sources.schemas import RESULTS
 from furlong.sources.scratch import Scratch
 from furlong.sources.store import TableStore, Version
 from furlong.sources.tables import FolderTables
 from furlong.sources.views import TRAINING_NAMES
-from furlong.streaming.feed import CATCH_UP, Pacing, apply_batches, read_feed
+from furlong.streaming.feed import CATCH_UP, Pacing, apply_batches, races_of, read_feed
 
 LIVE_RATINGS = "live_ratings"
-LIVE_RATED_RESULTS = "live_rated_results"
+
+# The rated results are stored twice, to be found by their race and by their horse.
+LIVE_FIELDS = "live_rated_fields"
+LIVE_CAREERS = "live_rated_careers"
 
 
 def start_live_ratings(
@@ -30,25 +35,25 @@ def start_live_ratings(
     in a race that the batch touches is therefore rated again from its own stored results.
     """
 
-    def update(batch: DataFrame, _: Scratch) -> dict[str, Version]:
-        arrived = (
+    def update(batch: DataFrame, scratch: Scratch) -> dict[str, Version]:
+        by_race = PartitionedTable.by_month(store, LIVE_FIELDS, RUN_KEY)
+        by_horse = PartitionedTable.by_hash(store, LIVE_CAREERS, RUN_KEY, "horse_slug")
+        arrived = scratch.stage(
             batch.withColumnsRenamed(TRAINING_NAMES)
             .where(is_rated())
             .select(*RUN_KEY, "result_id", "final_position")
-            .join(rated_races(tables.read(RACES)), "race_id")
+            .join(rated_races(races_of(batch, tables)), "race_id")
         )
-        known = store.read_or(LIVE_RATED_RESULTS, arrived.limit(0)).select(*arrived.columns)
-        rivals = known.join(arrived.select("race_id").distinct(), "race_id", "left_semi")
+        rivals = by_race.matching(arrived, ["race_id"])
         fields = first_per_key(arrived.unionByName(rivals), RUN_KEY, "result_id")
         sizes = fields.groupBy("race_id").agg(F.count("*").alias("total_runners"))
-        touched = store.write(LIVE_RATED_RESULTS, fields.join(splittable(sizes), "race_id"))
+        touched = scratch.stage(fields.join(splittable(sizes), "race_id"))
 
-        results = store.patched(LIVE_RATED_RESULTS, touched, RUN_KEY)
-        horses = store.load(touched).select("horse_slug").distinct()
-        careers = store.load(results).join(horses, "horse_slug", "left_semi")
+        careers = upsert(by_horse.matching(touched, ["horse_slug"]), touched, RUN_KEY)
         ratings = store.write(LIVE_RATINGS, closing_ratings(careers))
         return {
-            LIVE_RATED_RESULTS: results,
+            LIVE_FIELDS: by_race.patched(touched),
+            LIVE_CAREERS: by_horse.patched(touched),
             LIVE_RATINGS: store.patched(LIVE_RATINGS, ratings, ["horse_slug"]),
         }
 

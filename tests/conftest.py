@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -65,6 +67,22 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def files_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[int]]:
+    """Collects, by table, the partitions whose files any store opens."""
+    opened, load = defaultdict(set), TableStore.load
+
+    def watched_load(*arguments):
+        rows = load(*arguments)
+        paths = " ".join(rows.inputFiles())
+        for table, partition in re.findall(r"/data/(\w+)-\w+/partition=(\d+)/", paths):
+            opened[table].add(int(partition))
+        return rows
+
+    monkeypatch.setattr(TableStore, "load", watched_load)
+    return opened
+
+
 @pytest.fixture
 def compiled(spark: SparkSession) -> Iterator[None]:
     """Run with generated code and adaptive execution, as a cluster does."""

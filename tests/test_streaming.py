@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,7 +17,7 @@ from furlong.streaming.feed import Pacing
 from furlong.streaming.form import live_form, start_live_form
 from furlong.streaming.ingest import ingest_outcomes, start_ingest
 from furlong.streaming.matching import sectional_matches, start_matching
-from furlong.streaming.ratings import LIVE_RATINGS, start_live_ratings
+from furlong.streaming.ratings import LIVE_CAREERS, LIVE_RATINGS, start_live_ratings
 from tests.compare import assert_same, by_key, expected
 from tests.racing import awkward_meetings, write_rows
 
@@ -59,6 +60,29 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, awkward, store, t
     assert_same(result(store), expected(name, awkward))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_batch_reads_only_the_partitions_it_touches(
+    spark, meetings, store, files_read, tmp_path, name
+):
+    for number in range(36):
+        meetings.race(f"r{number}", f"{2021 + number // 12}-{number % 12 + 1:02}-02")
+        for place, horse in enumerate(("ace", f"rival-{number}"), start=1):
+            meetings.result(f"r{number}", horse, place, horse_number=str(place))
+            meetings.add(SECTIONALS, race_id=f"r{number}", horse_number=place)
+    feeds, (start, result) = FolderTables(spark, str(tmp_path / "feeds")), STREAMS[name]
+    write_rows(RACES, meetings.rows[RACES], tmp_path / "feeds" / "races.parquet")
+    for number, part in enumerate((slice(-1), slice(-1, None))):
+        for feed in (RESULTS, SECTIONALS):
+            write_rows(feed, meetings.rows[feed][part], Path(feeds.path(feed), f"{number}.parquet"))
+        files_read.clear()
+        start(feeds, store).awaitTermination()
+
+    # The late runner also changes its one rival's rating, so two careers are looked up.
+    assert len(files_read.pop(LIVE_CAREERS, ())) <= 2
+    assert files_read and all(len(partitions) == 1 for partitions in files_read.values())
+    assert_same(result(store), expected(name, meetings.write(tmp_path / "whole")))
+
+
 def test_a_file_with_an_old_timestamp_is_still_read(spark, meetings, store, tmp_path):
     meetings.race("r1", "2024-03-02", "ace", "bolt")
     write_rows(RACES, meetings.rows[RACES], tmp_path / "races.parquet")
