@@ -8,8 +8,9 @@ SELECT race_id,
     CASE WHEN regexp_matches(class, '2[- ]?y(ear)?[- ]?o') THEN '2yo'
          WHEN regexp_matches(class, '3[- ]?y(ear)?[- ]?o') THEN '3yo'
          ELSE 'open' END AS age_restriction,
-    coalesce(list_aggregate([sex FOR sex IN ['fillies', 'mares'] IF contains(class, sex)],
-                            'string_agg', '_'), 'open') AS sex_restriction,
+    CASE WHEN contains(class, 'fillies') AND contains(class, 'mares') THEN 'fillies_mares'
+         WHEN contains(class, 'fillies') THEN 'fillies' WHEN contains(class, 'mares') THEN 'mares'
+         ELSE 'open' END AS sex_restriction,
     CASE WHEN race_distance < 1200 THEN 'sprint' WHEN race_distance < 1600 THEN 'mile'
          WHEN race_distance < 2000 THEN 'middle' ELSE 'staying' END AS distance_range
 FROM (SELECT *, lower(race_class) AS class FROM races)
