@@ -26,20 +26,25 @@ from furlong.jobs import (
     current_form,
     export,
     incremental,
+    monthly,
     patterns,
     positions,
     pull,
     push,
+    rating_sync,
     ratings,
     rebuild,
     registry,
     repair,
+    restore,
     upsert,
     versions,
     weekly,
 )
 from furlong.jobs.runlog import read_run_log
+from furlong.jobs.stages import StageReport
 from furlong.operators.profile import compare_tables
+from furlong.plans.leakage import LeakageError
 from furlong.reports.inventory import preview, table_sizes
 from furlong.session import build_session
 from furlong.sources.files import AlreadyRunning
@@ -62,7 +67,6 @@ Report = dict[str, Any]
 PLAIN_JOBS = {
     "repair": repair.repair_sources,
     "rebuild-base": base_table.rebuild_base,
-    "merge": upsert.merge_results,
     "remove-leaks": clean.remove_leaks,
     "register-horses": registry.register_missing_horses,
     "backfill-positions": positions.backfill_results,
@@ -135,10 +139,15 @@ def run_compare(call: Invocation) -> Report:
 
 
 def run_shadow(call: Invocation) -> Report:
-    """Refill the live table in a shadow, and swap if the shadow has enough rows."""
+    """Refill the live table in a shadow, features included, and swap if the shadow is sound."""
     return versions.shadow_rebuild(call.tables, call.lake, call.options.row_floor)
 
 
+def run_merge(call: Invocation) -> Report:
+    """Merge the results into the live table in place, and compute its features again."""
+    return upsert.merge_results(call.tables, call.lake, call.options.add_features)
+
+
 def run_push(call: Invocation) -> Report:
     """Replace the serving copy's rows with those of the live training table."""
     return push.push(call.lake.read(versions.LIVE), TableStore(call.spark, call.options.serving))
@@ -147,9 +156,17 @@ def run_push(call: Invocation) -> Report:
 def run_weekly(call: Invocation) -> Report:
     """Pull, rebuild, validate, swap and push in one go."""
     serving = TableStore(call.spark, call.options.serving)
-    stages = weekly.refresh_everything(call.read_source, call.lake, serving)
-    completed = all(stage.status == "completed" for stage in stages)
-    return _status(completed) | {"stages": [stage._asdict() for stage in stages]}
+    return _staged(weekly.refresh_everything(call.read_source, call.lake, serving))
+
+
+def run_monthly(call: Invocation) -> Report:
+    """Repair, rebuild, backfill, refresh form, re-rate and register horses in one go."""
+    return _staged(monthly.overhaul(call.tables, call.lake, call.options.as_of))
+
+
+def run_rating_sync(call: Invocation) -> Report:
+    """Use the house ratings for the delivered ones, in form and in a rebuilt training table."""
+    return rating_sync.sync_ratings(call.tables, call.lake, call.options.as_of)
 
 
 def run_export(call: Invocation) -> Report:
@@ -224,14 +241,19 @@ def build_parser() -> argparse.ArgumentParser:
     for name, move in VERSION_MOVES.items():
         add(name, lambda call, move=move: _status(move(call.lake)), move)
     add("shadow", run_shadow)("--row-floor", type=int, default=versions.SHADOW_ROW_FLOOR)
+    add("merge", run_merge)("--add-features", action="store_true", help="also if it has none yet")
+    add("restore", lambda call: restore.restore(call.lake), restore.restore)
     add("push", run_push)("--serving", required=True, help="folder of the serving store")
     add("weekly", run_weekly)("--serving", required=True, help="folder of the serving store")
     add("export", run_export)("table")
     option = add("load", run_load)
     option("table")
     option("--into", required=True, help="name of the database table to create")
+    as_of = {"type": date.fromisoformat, "default": date.today(), "help": "default: today"}
+    add("monthly", run_monthly)("--as-of", **as_of)
+    add("sync-ratings", run_rating_sync)("--as-of", **as_of)
     option = add("refresh-form", run_form)
-    option("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
+    option("--as-of", **as_of)
     form_tables = list(current_form.FORM_TABLES)
     option("--tables", nargs="+", choices=form_tables, default=form_tables, help="default: all")
     option = add("ratings", run_ratings)
@@ -255,7 +277,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"furlong {options.name}")
     try:
         report = options.run(Invocation(spark, options))
-    except (MissingTable, AlreadyRunning) as refusal:
+    except (MissingTable, AlreadyRunning, LeakageError) as refusal:
         report = _status(False) | {"error": str(refusal)}
     print(json.dumps(report, indent=2, default=str))
     return 1 if report.get("status") == "failed" else 0
@@ -265,5 +287,10 @@ def _status(succeeded: bool) -> Report:
     return {"status": "completed" if succeeded else "failed"}
 
 
+def _staged(stages: Sequence[StageReport]) -> Report:
+    completed = all(stage.status == "completed" for stage in stages)
+    return _status(completed) | {"stages": [stage._asdict() for stage in stages]}
+
+
 def _records(report: DataFrame) -> list[Report]:
     return [row.asDict() for row in report.collect()]

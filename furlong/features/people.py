@@ -14,8 +14,9 @@ from furlong.functions.arithmetic import or_else, ratio
 from furlong.functions.racing import HORSE_HERE, PEOPLE, RUN_KEY, placed, won
 from furlong.functions.rules import Columns, bonus
 from furlong.operators.history import History, Past, per_run
+from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables, RacingTables
-from furlong.sources.views import entries, runs
+from furlong.sources.views import FORM_FACTS, entries, runs
 
 # The numbers of latest runs that each role's recent form is taken over.
 FORM_DEPTHS = {"jockey": (20, 50), "trainer": (50, 100)}
@@ -83,17 +84,25 @@ def rolling_positions(history: History) -> Columns:
     return features
 
 
-def partnerships(history: History) -> Columns:
-    """The jockey's record with this horse and with this trainer, and a blend of the two."""
-    with_horse = _partnership("horse", "jockey", history.of(*HORSE_HERE, "jockey_slug"))
-    with_trainer = _partnership("trainer", "trainer", history.of("jockey_slug", "trainer_slug"))
+def jockey_with_horse(history: History) -> Columns:
+    """The jockey's record on this horse in this country."""
+    return _partnership("horse", "jockey", history.of(*HORSE_HERE, "jockey_slug"))
+
+
+def jockey_with_trainer(history: History) -> Columns:
+    """The jockey's record for this trainer."""
+    return _partnership("trainer", "trainer", history.of("jockey_slug", "trainer_slug"))
+
+
+def connection_score() -> Columns:
+    """A blend of the jockey's records with the horse and with the trainer."""
     score = (
-        or_else(with_horse["jockey_horse_connection_win_rate"], 0) * 0.5
-        + or_else(with_trainer["jockey_trainer_connection_win_rate"], 0) * 0.3
-        + bonus(with_horse["strong_jockey_connection"], 0.1)
-        + bonus(with_trainer["strong_trainer_connection"], 0.1)
+        or_else("jockey_horse_connection_win_rate", 0) * 0.5
+        + or_else("jockey_trainer_connection_win_rate", 0) * 0.3
+        + bonus(F.col("strong_jockey_connection"), 0.1)
+        + bonus(F.col("strong_trainer_connection"), 0.1)
     )
-    return with_horse | with_trainer | {"total_connection_score": score}
+    return {"total_connection_score": score}
 
 
 def past_here(history: History, role: str) -> Past:
@@ -104,7 +113,7 @@ def past_here(history: History, role: str) -> Past:
 def jockey_trainer_prior_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The win and place rates that each runner's jockey and trainer brought to the race."""
     tables = FolderTables(spark, folder)
-    return per_run(runs(tables), tables.skew, people_record)
+    return per_run(_staged_runs(tables), tables.skew, people_record)
 
 
 def jockey_trainer_experience(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,13 +126,20 @@ def jockey_trainer_experience(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_finish_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each runner's jockey and trainer were in form, by their latest finishes."""
     tables = FolderTables(spark, folder)
-    return per_run(runs(tables), tables.skew, rolling_positions)
+    return per_run(_staged_runs(tables), tables.skew, rolling_positions)
 
 
 def connection_history(spark: SparkSession, folder: str) -> DataFrame:
     """How each runner's jockey had fared with this horse and with this stable."""
     tables = FolderTables(spark, folder)
-    return per_run(runs(tables), tables.skew, partnerships)
+    records = per_run(_staged_runs(tables), tables.skew, jockey_with_horse, jockey_with_trainer)
+    return records.withColumns(connection_score())
+
+
+def _staged_runs(tables: RacingTables) -> DataFrame:
+    """The few columns that people's records need, stored because splitting reads them twice."""
+    rows = runs(tables).select("result_id", "location", *FORM_FACTS)
+    return Scratch(tables.spark, "runs").stage(rows)
 
 
 def _partnership(partner: str, flag: str, past: Past) -> Columns:

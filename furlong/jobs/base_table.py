@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from furlong.functions.racing import RUN_KEY
-from furlong.jobs.versions import BACKUP
+from furlong.jobs.versions import back_up
 from furlong.plans.base import base_rows, published_values
 from furlong.sources.schemas import RACES, RESULTS, TRACKS, TRAINING
 from furlong.sources.store import TableStore
@@ -41,7 +41,7 @@ HEADLINE_COLUMNS = (
 def rebuild_base(tables: RacingTables, store: TableStore) -> dict[str, Any]:
     """Back up the training table, replace the base table, and report its rows per category."""
     tables.require(RESULTS, RACES, TRACKS)
-    store.save(BACKUP, tables.as_stored(TRAINING))
+    back_up(tables, store)
     base = store.save(BASE, base_rows(runs(tables)).withColumns(published_values()))
     per_category = dict(base.groupBy("track_category").count().collect())
     report = {"records": sum(per_category.values()), "records_per_category": per_category}

@@ -47,7 +47,7 @@ def drill_phases(tables: RacingTables) -> list[Phase]:
     return [
         Phase("phase1", career),
         Phase("phase2", errors),
-        Phase("phase3", without_leaks, check=require_no_leaks),
+        Phase("phase3", without_leaks, check=require_no_leaks, only_selects=True),
     ]
 
 

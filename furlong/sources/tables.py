@@ -89,14 +89,19 @@ class FolderTables(RacingTables):
 
 
 class LakeTables(RacingTables):
-    """Tables that were pulled into a store. Columns widened to double on the way are cast back."""
+    """Tables that were pulled into a store. Columns widened to double on the way are cast back.
 
-    def __init__(self, lake: TableStore) -> None:
+    A table that the store lacks is read from ``source``, if there is one. A chain of jobs thus sees
+    what each of them rewrote, without copying the rest.
+    """
+
+    def __init__(self, lake: TableStore, source: RacingTables | None = None) -> None:
         super().__init__(lake.spark)
         self._lake = lake
+        self._source = source
 
     def __contains__(self, name: str) -> bool:
-        return name in self._lake
+        return name in self._source if self._is_elsewhere(name) else name in self._lake
 
     def read(self, name: str) -> DataFrame:
         rows = self.as_stored(name)
@@ -105,11 +110,16 @@ class LakeTables(RacingTables):
         return rows.select(*(_cast(column, stored.get(column), kind) for column, kind in declared))
 
     def as_stored(self, name: str) -> DataFrame:
-        return self._lake.read(name)
+        return self._source.as_stored(name) if self._is_elsewhere(name) else self._lake.read(name)
 
     def stored_bytes(self, name: str) -> int:
+        if self._is_elsewhere(name):
+            return self._source.stored_bytes(name)
         return self._lake.stored_bytes(self._lake.version(name))
 
+    def _is_elsewhere(self, name: str) -> bool:
+        return self._source is not None and name not in self._lake
+
 
 def working_copy(tables: RacingTables, store: TableStore, name: str) -> DataFrame:
     """The table that a job should change: the store's own if it has one, else the source's."""

@@ -9,7 +9,7 @@ from furlong.jobs import incremental
 from furlong.jobs.base_table import rebuild_base
 from furlong.jobs.clean import remove_leaks
 from furlong.jobs.current_form import refresh_current_form, refresh_form
-from furlong.jobs.patterns import PATTERNS, refresh_patterns
+from furlong.jobs.patterns import PATTERNS, attach_patterns, refresh_patterns
 from furlong.jobs.positions import backfill_results, sync_positions
 from furlong.jobs.pull import SCRAPED_TABLES, SYNC_METADATA, pull, pull_source_tables
 from furlong.jobs.registry import register_missing_horses
@@ -103,9 +103,31 @@ def test_merging_keeps_identity_and_a_second_merge_only_updates(spark, meetings,
 
 def test_cleaning_a_clean_table_drops_nothing(spark, awkward, store):
     tables = FolderTables(spark, awkward)
-    assert remove_leaks(tables, store)["dropped"] == ["position_800m", "position_400m"]
-    assert remove_leaks(tables, store) == {"dropped": [], "columns": 15}
-    assert_same(store.read(TRAINING), tables.read(TRAINING).drop("position_800m", "position_400m"))
+    leaks = ["prize_money", "position_800m", "position_400m"]
+    assert remove_leaks(tables, store)["dropped"] == leaks
+    assert remove_leaks(tables, store) == {"dropped": [], "columns": 14}
+    assert_same(store.read(TRAINING), tables.read(TRAINING).drop(*leaks))
+
+
+def test_cleaning_also_drops_what_the_hindsight_jobs_wrote(spark, awkward, store):
+    tables = FolderTables(spark, awkward)
+    sync_positions(tables, store)
+    attach_patterns(tables, store)
+    assert {"running_style", "fader_rate"} < set(remove_leaks(tables, store)["dropped"])
+    assert set(store.read(TRAINING).columns) < set(schemas.SCHEMAS[TRAINING])
+
+
+def test_jobs_on_an_outside_source_build_on_each_other(spark, meetings, store, tmp_path):
+    meetings.race("r1", "2024-03-02")
+    meetings.result("r1", "ace", 1, horse_number="3e+0")
+    meetings.add(SECTIONALS, race_id="r1", horse_number=3, horse_name="ace", position_400m=5)
+    meetings.add(TRAINING, race_id="r1", horse_slug="ace")
+    tables = meetings.tables(spark, tmp_path)
+    for job in (backfill_results, repair_sources, sync_positions, rebuild_base):
+        job(tables, store)
+    assert store.read(RESULTS).select("horse_number", "position_800m").first() == ("3", 5)
+    assert store.read(TRAINING).first().position_800m == 5
+    assert_same(store.read(BACKUP), store.read(TRAINING))
 
 
 def test_horses_are_registered_once_with_ids_of_their_own(spark, awkward, store):
@@ -188,3 +210,32 @@ def test_an_update_writes_only_what_a_late_result_changes(spark, meetings, store
     assert store.version(incremental.RUN_FEATURES) == version
     rows = by_key(store.load(version), "race_id", "horse_slug")
     assert (len(rows), rows["r1", "bolt"].total_runners, rows["r2", "ace"].wins) == (4, 2, 1)
+
+
+def test_results_wait_for_a_race_that_is_delivered_after_them(spark, meetings, store, tmp_path):
+    meetings.race("r2", "2024-04-09", "ace", "comet")
+    meetings.result("r1", "ace", 1)
+    meetings.result("r1", "bolt", 2)
+    report = incremental.refresh_features(meetings.tables(spark, tmp_path / "first"), store)
+    assert (report["rows_written"], report["pending"]) == (2, 2)
+
+    meetings.race("r1", "2024-03-02")
+    report = incremental.refresh_features(meetings.tables(spark, tmp_path / "second"), store)
+    assert (report["rows_written"], report["pending"]) == (3, 0)
+    wanted = expected("incremental_feature_refresh", tmp_path / "second").drop_columns("change")
+    assert_same(store.read(incremental.RUN_FEATURES).select(wanted.column_names), wanted)
+
+
+def test_a_recent_update_reads_no_earlier_month(spark, meetings, store, files_read, tmp_path):
+    for month in range(1, 7):
+        meetings.race(f"r{month}", f"2024-0{month}-02", "ace", "bolt")
+    meetings.result("r5", "comet", 3, scraped_at=datetime(2025, 8, 1, tzinfo=UTC))
+    meetings.result("r5", "ace", 2, id=0, scraped_at=datetime(2025, 8, 1, tzinfo=UTC))
+    tables = meetings.tables(spark, tmp_path)
+    incremental.refresh_features(tables, store, incremental.FIRST_CUT_OFF)
+
+    files_read.clear()
+    incremental.refresh_features(tables, store)
+    assert files_read[incremental.RUN_FEATURES] == {202405, 202406}
+    last = by_key(store.read(incremental.RUN_FEATURES), "race_id", "horse_slug")["r6", "ace"]
+    assert (last.total_races, last.wins) == (5, 4)

@@ -10,6 +10,9 @@ from furlong.features.barrier import barrier_bias_at_track
 from furlong.features.career import career_stats
 from furlong.features.people import jockey_trainer_prior_rates, rolling_finish_positions
 from furlong.features.suitability import track_and_distance_record
+from furlong.plans.matrix import base_and_career
+from furlong.sources.scratch import Scratch
+from furlong.sources.tables import FolderTables
 
 
 @pytest.fixture
@@ -41,3 +44,14 @@ def test_no_trainer_jockey_or_track_goes_whole_to_one_task(plan_of, query):
     assert shuffles
     assert all(re.search("_era|_piece|_chunk", keys) for keys in shuffles)
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
+
+
+def test_the_first_phase_reads_the_results_once(spark, awkward, capsys):
+    class ExplainingScratch(Scratch):
+        def stage(self, rows):
+            rows.explain("formatted")
+            return super().stage(rows)
+
+    scratch = ExplainingScratch(spark, "test")
+    base_and_career(FolderTables(spark, awkward), scratch).explain("formatted")
+    assert capsys.readouterr().out.count("/race_results.parquet") == 1

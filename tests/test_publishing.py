@@ -14,10 +14,13 @@ from furlong.jobs.phases import Phase, run_phases
 from furlong.jobs.push import push
 from furlong.jobs.rebuild import rebuild
 from furlong.jobs.restart_drill import DrillStop, stopping_in
+from furlong.jobs.restore import restore
 from furlong.jobs.runlog import RunLog, read_run_log
+from furlong.jobs.stages import LOCK
 from furlong.jobs.versions import BACKUP, FAILED, LIVE, OLD, REBUILT
 from furlong.jobs.weekly import refresh_everything
 from furlong.operators.profile import literal_rows
+from furlong.plans import matrix
 from furlong.sources import files, schemas
 from furlong.sources.bulk_csv import write_bulk_csv
 from furlong.sources.store import MissingTable, TableStore
@@ -40,13 +43,13 @@ def serving(spark, tmp_path) -> TableStore:
 
 @pytest.mark.parametrize(
     ("stop_in", "attempts"),
-    [("one", [2, 2, 2, 2]), ("three", [1, 2, 2, 2]), ("four", [1, 1, 1, 2])],
+    [("one", [2, 2, 2, 2]), ("two", [1, 2, 2, 2]), ("three", [1, 1, 2, 2]), ("four", [1, 1, 1, 2])],
 )
 def test_a_stopped_build_resumes_after_its_last_stored_phase(spark, store, stop_in, attempts):
     phases = [
         Phase("one", lambda _: spark.range(3)),
-        Phase("two", lambda rows: rows.withColumn("id", F.col("id") + 1), stored=False),
-        Phase("three", lambda rows: rows.withColumn("id", F.col("id") * 10)),
+        Phase("two", lambda rows: rows.selectExpr("id AS spare", "(id + 1) * 10 AS id")),
+        Phase("three", lambda rows: rows.drop("spare"), only_selects=True),
         Phase("four", lambda rows: rows.withColumn("id", F.col("id") + 1)),
     ]
     with pytest.raises(DrillStop):
@@ -57,12 +60,27 @@ def test_a_stopped_build_resumes_after_its_last_stored_phase(spark, store, stop_
     reopened = TableStore(spark, store.root)
     made_in = run_phases(reopened, "table", phases, RunLog(reopened, "build"), resume=True)
     assert list(made_in.values()) == attempts
-    assert sorted(by_key(reopened.read("table"), "id")) == [11, 21, 31]
+    assert sorted(reopened.read("table").collect()) == [(11,), (21,), (31,)]
     assert reopened.names() == ["table"]
     failure = read_run_log(store).where("status = 'failed'").first()
     assert (failure.step, failure.error) == (stop_in, f"DrillStop: stopped during {stop_in}")
 
 
+def test_an_error_in_computing_phase_two_is_logged_against_it(tables, store, monkeypatch):
+    def failing_when_run(base, _tables):
+        return base.withColumn("feature", F.raise_error("a made-up fault").cast("int"))
+
+    monkeypatch.setattr(matrix, "advanced_features", failing_when_run)
+    with pytest.raises(Exception, match="a made-up fault"):
+        rebuild(tables, store)
+    steps = by_key(read_run_log(store).where("status <> 'running'"), "step")
+    assert {name: step.status for name, step in steps.items()} == {
+        "check_sources": "completed",
+        "base_and_career": "completed",
+        "advanced_features": "failed",
+    }
+
+
 def test_a_rebuild_stops_on_a_missing_table_or_column(tables, store):
     with pytest.raises(MissingTable, match="race_results is missing"):
         rebuild(LakeTables(store), store)
@@ -107,6 +125,24 @@ def test_a_shadow_goes_live_only_from_the_row_floor_on(tables, store):
     assert store.names() == [LIVE, OLD]
 
 
+def test_a_shadow_that_would_empty_a_derived_column_is_refused(tables, store):
+    live = store.save(LIVE, tables.read(schemas.TRAINING).withColumn("tip", F.lit("back it")))
+    report = versions.shadow_rebuild(tables, store, row_floor=1)
+    assert (report["status"], report["error"]) == ("failed", "the shadow has nothing in tip")
+    assert_same(store.read(LIVE), live)
+
+
+def test_a_restore_takes_a_push_back_row_for_row(spark, awkward, serving):
+    tables = FolderTables(spark, awkward)
+    original = serving.save(LIVE, tables.read(schemas.TRAINING))
+    with pytest.raises(MissingTable):
+        restore(serving)
+    push(versions.source_rows(tables), serving)
+    for _ in range(2):
+        assert restore(TableStore(spark, serving.root))["rows_after"] == original.count()
+        assert_same(serving.read(LIVE), original)
+
+
 def test_push_fits_values_to_the_target(spark, serving):
     held = [(1, True, Decimal(1))]
     serving.save(LIVE, literal_rows(spark, held, "place int, flag boolean, margin decimal(4,2)"))
@@ -168,7 +204,7 @@ def test_an_empty_rebuild_is_not_published(spark, meetings, store, serving, tmp_
 
 
 def test_two_refreshes_do_not_run_at_once(spark, tables, store, serving):
-    with files.lock(spark, f"{store.root}/locks/weekly_refresh", "another run"):
+    with files.lock(spark, f"{store.root}/{LOCK}", "another run"):
         with pytest.raises(files.AlreadyRunning):
             refresh_everything(tables.as_stored, store, serving)
     assert store.names() == []
