@@ -16,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.arrays import SLICE_BYTES, combine, find_repeats, plain_words, slices
+from furlong.llm.arrays import SLICE_BYTES, Tokens, combine, find_repeats, plain_words, slices
 from furlong.llm.frames import clean_text
 from furlong.llm.label_model import LabelModel
 from furlong.llm.logistic import SparseRows, fit_logistic, sigmoid
-from furlong.llm.minhash import shingle_sets
 from furlong.llm.voters import Voters, find_terms
 from furlong.sources.scratch import Scratch
 
@@ -81,7 +80,8 @@ def train_toxicity(
     ``labels`` (``doc_id``, ``toxic``) are optional, and the classifier never sees them. Up to
     ``max_labelled`` of them serve to induce further lexicons, for languages that the given voters
     do not know, and to start the label model off. The classifier is fitted on up to
-    ``max_training_rows`` documents. Both samples are drawn by hash and take near copies once.
+    ``max_training_rows`` documents. Both samples are drawn by hash. Copies and near copies of a
+    text count once throughout, or its incidental words would be learned.
 
     Null texts are empty. Labels that are null or have no document are ignored, and of conflicting
     ones the toxic counts. Without documents every score is one half.
@@ -123,13 +123,22 @@ def _labelled(texts: DataFrame, labels: DataFrame, wanted: int) -> DataFrame:
     return texts.where(is_drawn).join(drawn, "doc_id").select("text", "label")
 
 
+def _families(words: Tokens) -> np.ndarray:
+    """Each text's smallest hash of three words, which its near copies mostly share."""
+    shingles, first = words.ngrams(3)
+    families = np.full(len(words.counts), np.iinfo(np.uint64).max)
+    np.minimum.at(families, words.rows[first], shingles)
+    in_short_text = words.counts[words.rows] < 3
+    np.add.at(families, words.rows[in_short_text], words.hashes[in_short_text])
+    return families.view(np.int64)
+
+
 def _sample(rows: DataFrame, bound: int, scratch: Scratch) -> DataFrame:
-    """At most so many rows, one per smallest shingle: a much-copied text must not teach its words."""
+    """At most so many rows, one of each family."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            smallest = [own[:1].view(np.int64).sum() for own in shingle_sets(batch["text"], 3)]
-            yield batch.append_column("family", pa.array(smallest, pa.int64()))
+            yield batch.append_column("family", pa.array(_families(plain_words(batch["text"]))))
 
     sketched = rows.mapInArrow(sketch, "text string, label double, family long")
     chosen = F.max(F.struct("label", "text")).alias("row")
@@ -173,15 +182,19 @@ def _telling_words(sample: DataFrame) -> np.ndarray:
 
 
 def _vote_patterns(rows: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct row of votes, how many documents gave it, and their label or NaN."""
+    """Each distinct row of votes, how many families gave it, and their label or NaN."""
     bits = 1 << np.arange(len(voters.names))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            patterns = voters.vote(batch["text"]) @ bits
-            yield pa.record_batch({"pattern": patterns, "label": batch["label"]})
+            words = plain_words(batch["text"])
+            patterns = voters.vote(batch["text"], words) @ bits
+            yield pa.record_batch(
+                {"pattern": patterns, "label": batch["label"], "family": _families(words)}
+            )
 
-    counted = rows.mapInArrow(vote, "pattern long, label double").groupBy("pattern", "label").count()
+    voted = rows.mapInArrow(vote, "pattern long, label double, family long")
+    counted = voted.distinct().groupBy("pattern", "label").count()
     table = counted.toArrow().sort_by([("pattern", "ascending"), ("label", "ascending")])
     patterns, known, counts = (column.to_numpy() for column in table.columns)
     return patterns[:, None] & bits > 0, counts, known
@@ -190,7 +203,7 @@ def _vote_patterns(rows: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndar
 def _with_posterior(texts: DataFrame, voters: Voters, model: LabelModel) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            posterior = model.posterior(voters.vote(batch["text"]))
+            posterior = model.posterior(voters.vote(batch["text"], plain_words(batch["text"])))
             yield pa.record_batch({"text": batch["text"], "label": posterior})
 
     return texts.select("text").mapInArrow(label, "text string, label double")

@@ -80,9 +80,9 @@ class Voters:
         """The words of all lexicons."""
         return np.unique(np.concatenate([np.empty(0, np.uint64), *self.lexicons.values()]))
 
-    def vote(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text, true where a voter takes it for toxic."""
-        words, terms = plain_words(texts), self.terms
+    def vote(self, texts: pa.Array, words: Tokens) -> np.ndarray:
+        """A row for each text, given with its plain words: true where a voter finds it toxic."""
+        terms = self.terms
         rows, index = find_terms(words, terms)
         votes = []
         for lexicon in self.lexicons.values():

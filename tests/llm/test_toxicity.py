@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from furlong.llm.arrays import plain_words
 from furlong.llm.label_model import LabelModel
 from furlong.llm.logistic import SparseRows, fit_logistic, sigmoid
 from furlong.llm.toxicity import train_toxicity
@@ -63,8 +64,9 @@ def test_the_classifier_reaches_the_weights_that_made_its_labels():
     ],
 )
 def test_voters_fire_on_whole_words_that_are_dense_enough(text, fired):
-    voters = Voters.of()
-    assert {name for name, on in zip(voters.names, voters.vote(pa.array([text]))[0]) if on} == fired
+    voters, texts = Voters.of(), pa.array([text])
+    (votes,) = voters.vote(texts, plain_words(texts))
+    assert {name for name, vote in zip(voters.names, votes) if vote} == fired
 
 
 def test_a_few_labels_teach_a_language_that_no_voter_knows(spark):
