@@ -102,7 +102,7 @@ WORDINGS = [
     ("json", "evil", "the software shall be used for good not evil"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
     ("ncsa", "restriction", "to deal with the software without restriction"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
     ("artistic-1.0", "perl", "under the same terms as perl(?: 5)? itself"),
     ("openssl", "openssl", "includes software developed by the openssl project"),

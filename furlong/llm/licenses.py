@@ -82,7 +82,8 @@ def _matches(words: Column, rules: Sequence[Rule]) -> Column:
         found = let(text, lambda text: F.transform(gated, lambda rule: _run(rule, text)))
         return F.when(F.size(present) > 0, F.sort_array(F.flatten(found))).otherwise(F.array())
 
-    return let(F.array_intersect(F.transform(words, lambda word: F.lower(word)), keywords), run_gated)
+    lowered = F.transform(words, lambda word: F.lower(word))
+    return let(F.array_intersect(lowered, keywords), run_gated)
 
 
 def _run(rule: Column, text: Column) -> Column:

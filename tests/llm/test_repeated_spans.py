@@ -57,7 +57,8 @@ def test_removed_bytes_equal_a_count_of_every_window(spark):
     texts = [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", halves[:300], halves[300:]]
     texts += [halves, f"{own} {writer.prose(20)} {own}", "q" * 400, "r" * 401, "st" * 201]
     texts += [writer.edited(original, edits) for edits in (0, 3, 10, 30)] + ODD_TEXTS
-    texts += [f"{writer.prose(12_000)} {original[1000:1700]}", "日本語" * 60 + "é", "ü" + "本語日" * 50]
+    texts += [f"{writer.prose(12_000)} {original[1000:1700]}"]
+    texts += ["日本語" * 60 + "é", "ü" + "本語日" * 50]
     twice = writer.prose(100)
     rows = [*numbered(texts), (None, twice, None), (None, twice, None), (0, writer.prose(99), None)]
     cut = deduplicate_passages(with_clashing_columns(frame(spark, rows)))
