@@ -43,8 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's size, shard and slot. The copies of a document are scattered, not adjacent."""
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return assign_shards(docs, SHARDS, group=F.struct("text", F.row_number().over(copies)))
+    document = F.xxhash64("doc_id", "text")
+    copies = Window.partitionBy(document).orderBy("doc_id")
+    one_copy = F.struct(F.first(document).over(copies), F.row_number().over(copies))
+    return assign_shards(docs, SHARDS, group=one_copy)
 
 
 STAGES = [
