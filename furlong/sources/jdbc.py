@@ -6,12 +6,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.sources.schemas import SCHEMAS
+from furlong.sources.schemas import RACES, SCHEMAS
 
 ROWS_PER_ROUND_TRIP = 30_000
 
 # Columns to split a read by, best first.
-SPLIT_COLUMNS = ("id", "meeting_id", "horse_number")
+SPLIT_COLUMNS = ("id", "race_id", "meeting_id")
 
 
 @dataclass(frozen=True)
@@ -26,11 +26,13 @@ class Database:
     connections: int = 8
 
     def read(self, table: str) -> DataFrame:
-        """One of the raw tables, read by several executors in ranges of a numeric column."""
+        """One of the raw tables, read by several executors in ranges of a key."""
         reader = self.spark.read.option("fetchsize", ROWS_PER_ROUND_TRIP)
         column = next((name for name in SPLIT_COLUMNS if name in SCHEMAS[table]), None)
         if column is None:
             return reader.jdbc(self.url, table)
+        if column == "race_id":
+            return reader.jdbc(self.url, table, predicates=self._race_ranges())
         bounds = f"(SELECT min({column}) AS low, max({column}) AS high FROM {table}) bounds"
         low, high = self.spark.read.jdbc(self.url, bounds).first()
         return reader.jdbc(self.url, table, column, low or 0, (high or 0) + 1, self.connections)
@@ -43,3 +45,13 @@ class Database:
         """
         options = {"batchsize": ROWS_PER_ROUND_TRIP, "numPartitions": self.connections}
         rows.write.options(**options).jdbc(self.url, table, mode="errorifexists")
+
+    def _race_ranges(self) -> list[str]:
+        """Conditions that cut the race ids, which are text, into ranges of equally many races."""
+        tiles = f"SELECT race_id, ntile({self.connections}) OVER (ORDER BY race_id) AS tile"
+        query = f"(SELECT tile, min(race_id) AS low FROM ({tiles} FROM {RACES}) t GROUP BY tile) s"
+        lows = [low for _, low in sorted(self.spark.read.jdbc(self.url, query).collect())[1:]]
+        cuts = ["'" + low.replace("'", "''") + "'" for low in lows]
+        starts = ["1 = 1", *(f"race_id >= {cut}" for cut in cuts)]
+        ends = [*(f"(race_id < {cut} OR race_id IS NULL)" for cut in cuts), "1 = 1"]
+        return [f"{start} AND {end}" for start, end in zip(starts, ends)]

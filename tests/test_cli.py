@@ -8,6 +8,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from furlong.cli import main
+from furlong.operators.profile import literal_rows
 from furlong.sources import schemas
 from furlong.sources.jdbc import Database
 
@@ -47,3 +48,12 @@ def test_a_database_read_is_split_over_the_id_range_and_hides_its_url():
     database.read(schemas.RESULTS)
     session.read.option.return_value.jdbc.assert_called_with(url, schemas.RESULTS, "id", 10, 100, 4)
     assert "made-up" not in repr(database)
+
+
+def test_a_table_without_ids_is_split_into_ranges_that_hold_each_race_once(spark):
+    session = MagicMock()
+    session.read.jdbc.return_value.collect.return_value = [(3, "r7"), (1, "a1"), (2, "o'4")]
+    Database(session, "jdbc:made-up", connections=3).read(schemas.SECTIONALS)
+    ranges = session.read.option.return_value.jdbc.call_args.kwargs["predicates"]
+    races = literal_rows(spark, [(None,), ("0",), ("o'4",), ("r7",), ("z",)], "race_id string")
+    assert [races.where(condition).count() for condition in ranges] == [2, 1, 2]
