@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterator
 from importlib.metadata import version
 from pathlib import Path
@@ -84,13 +85,18 @@ def _stored_counts(spark: SparkSession, cache: str) -> DataFrame:
 
 
 def _encode(texts: DataFrame, library: str, model: bytes) -> DataFrame:
-    shared_model = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast({"model": model})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = None
+        # The library never frees the cache that each of its threads keeps for each tokenizer. So a
+        # worker uses one thread and one tokenizer, which stays with the broadcast between tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        worker = shared.value
         for batch in slices(batches, size=SHARING_BYTES):
-            count = count or _counter(library, shared_model.value)
-            yield pa.record_batch({"digest": batch["digest"], "n_tokens": count(batch["text"])})
+            if "count" not in worker:
+                worker["count"] = _counter(library, worker["model"])
+            counts = worker["count"](batch["text"])
+            yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
 
     return texts.select("digest", "text").mapInArrow(encode, CACHE_SCHEMA)
 
