@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from furlong.plans.matrix import training_feature_matrix
+from furlong.reports.calibration import market_calibration, rating_source_comparison
 from furlong.reports.coverage import rail_parse_coverage
 from furlong.snapshots.review import in_race_review
 from furlong.sources.schemas import RATINGS, SECTIONALS
@@ -118,3 +119,27 @@ def test_rail_notes_fall_into_their_categories(spark, meetings, tmp_path):
         "out_pct": 40,
         "parseable_pct": 60,
     }
+
+
+def test_a_faller_loses_its_stake_and_a_dead_heat_pays_half(spark, meetings, tmp_path):
+    meetings.race("r1", "2024-03-02")
+    starters = {"ace": (1, 4.0), "bolt": (1, 20.0), "comet": (99, 4.0), "dash": (3, 0.0)}
+    for horse, (position, odds) in (starters | {"scratched": (None, 4.0)}).items():
+        meetings.result("r1", horse, position, win_odds=odds)
+    assert sorted(market_calibration(spark, meetings.write(tmp_path)).collect()) == [
+        (3.0, 2, 1, 0.5, 0.25, 1.0),
+        (20.0, 1, 1, 1.0, 0.05, 10.0),
+    ]
+
+
+def test_each_rating_source_is_judged_by_its_top_pick(spark, meetings, tmp_path):
+    # The house ratings are level before the first race and favour its winner in the second.
+    for race_id, day in {"r1": "2024-03-02", "r2": "2024-03-09"}.items():
+        meetings.race(race_id, day, "ace", "bolt", "unrated")
+        for horse, rating in {"ace": 1100, "bolt": 1300}.items():
+            rated = {"race_id": race_id, "horse_slug": horse, "race_date": date.fromisoformat(day)}
+            meetings.add(RATINGS, **rated, elo_before=Decimal(rating))
+    assert sorted(rating_source_comparison(spark, meetings.write(tmp_path)).collect()) == [
+        (2024, "delivered", 2, 0.0, 0.5),
+        (2024, "house", 2, 0.75, 0.5),
+    ]
