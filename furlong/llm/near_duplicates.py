@@ -3,11 +3,13 @@
 1. Documents with equal shingle sets are represented by one of them.
 2. Small collections of minimum hashes give each document its half-keys, and every pair of those is
    a table key. Half-keys that no other document has are dropped before the pairs are formed.
-3. A bucket is filed under its smallest id, the *leader*. The members of all buckets of one leader
-   are its *circle*, so that two documents meet once however many keys they share.
-4. A circle is compared in blocks of bounded size, which yield one link per member, never pairs.
-5. Where a circle took several blocks, most members are linked by then. The rest, the *strays*, are
-   compared with all its blocks, unless their unique shingles already rule out any link.
+3. A bucket is filed under a *leader*: the smallest id that shares any bucket with its own smallest.
+   The members of one leader's buckets are its *circle*, so that a group of near copies is compared
+   once, however many keys they share.
+4. A circle is compared in blocks of bounded size, which yield one link per member, never pairs. A
+   large circle is dealt into blocks twice, in different ways, which ties the blocks together.
+5. Most of its members are linked by then. The rest, the *strays*, are compared with all its blocks,
+   unless too few of their group's shingles occur outside it for any further link.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.llm.arrays import buckets_for, find_repeats, pack, slices, unpack
+from furlong.llm.arrays import buckets_for, combine, find_repeats, pack, slices, unpack
 from furlong.llm.components import connected_components
-from furlong.llm.frames import salted_join, whole_row
+from furlong.llm.frames import beside_texts, salted_join, whole_row
 from furlong.llm.minhash import Likeness, half_keys, linked_groups, shingle_sets
 from furlong.operators.skew import splittable
 from furlong.sources.scratch import Scratch
@@ -33,7 +35,9 @@ from furlong.sources.scratch import Scratch
 BLOCK_DOCUMENTS = 256
 BLOCK_BYTES = 4 << 20
 
-OWNED_SHINGLE = np.dtype([("hash", "u8"), ("doc_id", "i8"), ("is_shared", "?")])
+# A group's shingle is sent as still open, as known to be shared, or only to witness that it is.
+GROUP_SHINGLE = np.dtype([("hash", "u8"), ("parent", "i8"), ("kind", "i1")])
+OPEN, SHARED, WITNESS = range(3)
 
 
 def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -72,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     keyed = docs.select("doc_id", F.xxhash64("text").alias("variant"), whole_row())
     repeats = Window.partitionBy("doc_id", "variant").orderBy("variant")
     return (
-        keyed.join(surplus, "doc_id", "left_anti")
+        keyed.join(beside_texts(surplus), "doc_id", "left_anti")
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .select("row.*")
@@ -110,13 +114,15 @@ def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
     )
     later_halves = F.slice("halves", F.col("place") + 2, F.size("halves"))
     keys = (
-        useful.select("*", F.posexplode("halves").alias("place", "first"))
-        .select("doc_id", "first", F.explode(later_halves).alias("second"))
-        .select("doc_id", F.xxhash64("first", "second").alias("key"))
+        useful.select("*", F.posexplode("halves").alias("place", "half"))
+        .select("doc_id", "half", F.explode(later_halves).alias("other_half"))
+        .select("doc_id", F.xxhash64("half", "other_half").alias("key"))
     )
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    leaders = splittable(buckets.where(F.col("size") > 1).drop("size"))
-    return keys.join(leaders, "key").select("leader", "doc_id").distinct()
+    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    firsts = splittable(buckets.where(F.col("size") > 1).drop("size"))
+    filed = scratch.stage(keys.join(firsts, "key").select("first", "doc_id").distinct())
+    onward = filed.groupBy("doc_id").agg(F.min("first").alias("leader")).toDF("first", "leader")
+    return filed.join(splittable(onward), "first").select("leader", "doc_id").distinct()
 
 
 def _link(texts: DataFrame, sketches: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
@@ -132,24 +138,32 @@ def _link(texts: DataFrame, sketches: DataFrame, likeness: Likeness, scratch: Sc
     copies = salted_join(sketches.select("doc_id", "digest"), copied, "digest", "doc_id")
 
     circles = scratch.stage(_circles(originals, scratch))
-    involved = splittable(circles.select("doc_id").distinct())
+    involved = beside_texts(circles.select("doc_id"))
     candidates = scratch.stage(texts.join(involved, "doc_id", "left_semi").distinct())
     load = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS))
     members = circles.join(candidates.groupBy("doc_id").agg(F.sum(load).alias("load")), "doc_id")
     sizes = members.groupBy("leader").agg(_blocks(F.sum("load")).alias("blocks"))
     members = scratch.stage(salted_join(members, sizes, "leader", "doc_id"))
 
-    is_leader = F.col("doc_id") == F.col("leader")
-    tiles = F.when(is_leader, _every("blocks")).otherwise(F.array(_one_of("blocks")))
+    blocks, first_deal = F.col("blocks"), _one_of("blocks")
+    both_deals = F.array(first_deal, blocks + _one_of("blocks", deal=2))
+    tiles = F.when(blocks == 1, F.array(first_deal)).otherwise(both_deals)
     links = _compare(members.withColumn("tiles", tiles), candidates, likeness)
     parents = connected_components(copies.drop("digest").unionByName(links), scratch)
 
     divided = members.where(F.col("blocks") > 1).drop("blocks")
     if divided.isEmpty():
         return parents
-    loners = _loners(candidates.join(divided, "doc_id", "left_semi"), sketches, likeness)
-    hopeful = divided.join(loners, "doc_id", "left_anti").join(parents, "doc_id", "left")
-    hopeful = scratch.stage(hopeful.withColumn("parent", F.coalesce("parent", "doc_id")))
+    divided = divided.join(parents, "doc_id", "left")
+    divided = divided.withColumn("parent", F.coalesce("parent", "doc_id"))
+    grouped = candidates.join(beside_texts(divided.select("doc_id", "parent").distinct()), "doc_id")
+    smallest = sketches.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
+    ratio = likeness.ratio
+    hopeful = scratch.stage(
+        divided.join(smallest, "doc_id")
+        .join(splittable(_shared_shingles(grouped, likeness.shingle_words)), "parent")
+        .where(ratio.denominator * F.col("shared") >= ratio.numerator * F.col("size"))
+    )
     links = _compare(_stray_tiles(hopeful, scratch), candidates, likeness)
     return connected_components(parents.unionByName(links), scratch)
 
@@ -158,9 +172,8 @@ def _blocks(load: Column) -> Column:
     return F.ceil(load / BLOCK_BYTES)
 
 
-def _one_of(blocks: str) -> Column:
-    """A member's block. It differs from circle to circle, which ties the blocks together."""
-    return F.pmod(F.xxhash64("leader", "doc_id"), F.col(blocks))
+def _one_of(blocks: str, deal: int = 1) -> Column:
+    return F.pmod(F.xxhash64(F.lit(deal), "doc_id"), F.col(blocks))
 
 
 def _every(blocks: str) -> Column:
@@ -218,7 +231,7 @@ def _compare(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
             yield pa.RecordBatch.from_pylist(links)
 
     return (
-        members.join(texts, "doc_id")
+        texts.join(beside_texts(members), "doc_id")
         .select("leader", F.explode("tiles").alias("tile"), "doc_id", "text")
         .repartition("leader", "tile")
         .sortWithinPartitions("leader", "tile", "doc_id")
@@ -226,8 +239,8 @@ def _compare(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     )
 
 
-def _loners(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ids with so many shingles that no other of these texts has that no link is possible.
+def _shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per ``parent``, an upper bound on how many of its texts' shingles other groups have too.
 
     This clears the circles that form around a passage which many unrelated documents quote.
     """
@@ -235,31 +248,40 @@ def _loners(texts: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFr
     buckets = buckets_for(texts.agg(most_shingles).first()[0])
     dealt = pa.schema({"bucket": pa.int64(), "entries": pa.binary()})
 
+    def entries(hashes: np.ndarray, parents: np.ndarray, kind: int) -> np.ndarray:
+        return np.rec.fromarrays([hashes, parents, np.full(len(hashes), kind)], GROUP_SHINGLE)
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sets = shingle_sets(batch["text"], likeness.shingle_words)
-            owned = np.empty(sum(map(len, sets)), OWNED_SHINGLE)
-            owned["hash"] = np.concatenate(sets)
-            owned["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in sets])
-            owned["is_shared"], is_first = find_repeats(owned["hash"])
-            yield pa.RecordBatch.from_pylist(pack(owned[is_first], buckets), dealt)
-
-    def count_unique(bucket: pa.Table) -> pa.Table:
-        owned = unpack(bucket["entries"], OWNED_SHINGLE)
-        is_shared = owned["is_shared"] | find_repeats(owned["hash"])[0]
-        ids, counts = np.unique(owned["doc_id"][~is_shared], return_counts=True)
-        return pa.table({"doc_id": ids, "unique": counts})
-
-    unique = (
-        texts.mapInArrow(deal, "bucket long, entries binary")
+            sets = shingle_sets(batch["text"], shingle_words)
+            hashes = np.concatenate(sets)
+            parents = np.repeat(batch["parent"].to_numpy(), [len(own) for own in sets])
+            _, is_new = find_repeats(combine(hashes, parents))
+            hashes, parents = hashes[is_new], parents[is_new]
+            # What is shared within the slice goes under a hash of its own, so no shingle is hot.
+            is_shared, is_first = find_repeats(hashes)
+            sent = [
+                entries(hashes, parents, OPEN)[~is_shared],
+                entries(combine(hashes, parents), parents, SHARED)[is_shared],
+                entries(hashes, parents, WITNESS)[is_shared & is_first],
+            ]
+            yield pa.RecordBatch.from_pylist(pack(np.concatenate(sent), buckets), dealt)
+
+    def count(bucket: pa.Table) -> pa.Table:
+        sent = unpack(bucket["entries"], GROUP_SHINGLE)
+        witnesses, own = sent[sent["kind"] == WITNESS], sent[sent["kind"] != WITNESS]
+        own = own[find_repeats(combine(own["hash"], own["parent"]))[1]]
+        has_twin = find_repeats(np.append(own["hash"], witnesses["hash"]))[0][: len(own)]
+        shared = own["parent"][has_twin | (own["kind"] == SHARED)]
+        return pa.table(list(np.unique(shared, return_counts=True)), ["parent", "shared"])
+
+    # What is sent depends on which rows share a slice, and a retried task must send the same.
+    return (
+        texts.select("parent", "text")
+        .sortWithinPartitions("parent", "text")
+        .mapInArrow(deal, "bucket long, entries binary")
         .groupBy("bucket")
-        .applyInArrow(count_unique, "doc_id long, unique long")
-        .groupBy("doc_id")
-        .agg(F.sum("unique").alias("unique"))
-    )
-    sizes = sketches.groupBy("doc_id").agg(
-        F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("smallest")
+        .applyInArrow(count, "parent long, shared long")
+        .groupBy("parent")
+        .agg(F.sum("shared").alias("shared"))
     )
-    ratio, sharable = likeness.ratio, F.col("total") - F.col("unique")
-    is_hopeless = ratio.denominator * sharable < ratio.numerator * F.col("smallest")
-    return unique.join(sizes, "doc_id").where(is_hopeless).select("doc_id")
