@@ -124,12 +124,7 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes."""
-    pieces = (ends - starts + 7) >> 3
-    first = np.cumsum(pieces) - pieces
-    places = np.repeat(starts - 8 * first, pieces) + 8 * np.arange(pieces.sum())
-    remaining = np.repeat(ends, pieces) - places
-    values = _eight_bytes(data)[places] & LOW_BYTES[np.minimum(remaining, 8)]
-    return np.add.reduceat(combine(values, remaining), first)
+    return _hash_pieces(_eight_bytes(data), starts, ends)
 
 
 def hash_windows(data: bytes, length: int) -> np.ndarray:
@@ -187,3 +182,16 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
 def _eight_bytes(data: bytes) -> np.ndarray:
     """For each position, the number that the eight bytes starting there form."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+
+
+def _hash_pieces(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum a hash of each eight bytes of a span. Many spans are taken in halves, to save memory."""
+    pieces = (ends - starts + 7) >> 3
+    if pieces.sum() > SLICE_BYTES and len(pieces) > 1:
+        halves = zip(np.array_split(starts, 2), np.array_split(ends, 2))
+        return np.concatenate([_hash_pieces(numbers, *half) for half in halves])
+    first = np.cumsum(pieces) - pieces
+    places = np.repeat(starts - 8 * first, pieces) + 8 * np.arange(pieces.sum())
+    remaining = np.repeat(ends, pieces) - places
+    values = numbers[places] & LOW_BYTES[np.minimum(remaining, 8)]
+    return np.add.reduceat(combine(values, remaining), first)

@@ -22,14 +22,19 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, CASE WHEN len(words) = 0 THEN [] ELSE list_distinct([
-        array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))
-    ]) END AS shingles
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM worded
+), shingled AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER three AS shingle
+    FROM placed
+    WINDOW three AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+    QUALIFY place <= greatest(n - 2, 1)
+), sets AS (
+    SELECT doc_id, count(shingle) AS size FROM worded LEFT JOIN shingled USING (doc_id) GROUP BY ALL
 ), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+    SELECT * FROM shingled JOIN sets USING (doc_id)
+), links AS MATERIALIZED (
     SELECT a.doc_id, b.doc_id AS other
     FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -39,7 +44,7 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT links.doc_id, reached.other FROM links JOIN reached ON links.other = reached.doc_id
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id,
+SELECT doc_id, any_value(size) AS n_shingles, min(other) AS component_id,
        min(other) = doc_id AS kept
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id
