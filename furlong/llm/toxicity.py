@@ -101,7 +101,7 @@ def train_toxicity(
                 for number in range(min(INDUCED_LEXICONS, len(induced)))
             }
             voters = Voters({**voters.lexicons, **lexicons}, voters.patterns)
-            voted = unlabelled.unionByName(labelled)
+            voted = unlabelled.unionByName(labelled.drop("family"))
         label_model = LabelModel.fit(*_vote_patterns(voted, voters))
 
         drawn = texts.where(_is_drawn(F.col("text"), max_training_rows, docs.count()))
@@ -146,7 +146,7 @@ def _sample(rows: DataFrame, bound: int, scratch: Scratch) -> DataFrame:
     order = F.xxhash64("family")
     ranked = distinct.select(order.alias("order")).orderBy("order").limit(bound)
     last = ranked.agg(F.max("order")).first()[0]
-    return distinct.where(order <= F.lit(last)).select("text", "label")
+    return distinct.where(order <= F.lit(last))
 
 
 def _telling_words(sample: DataFrame) -> np.ndarray:
@@ -242,15 +242,16 @@ def _fit(training: DataFrame, word_lists: list[np.ndarray]) -> np.ndarray:
             bounds = features.rows.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch(
                 {
+                    "family": batch["family"],
                     "label": batch["label"],
                     "columns": pa.ListArray.from_arrays(bounds, features.columns),
                     "values": pa.ListArray.from_arrays(bounds, features.values),
                 }
             )
 
-    schema = "label double, columns array<long>, values array<double>"
-    table = training.mapInArrow(describe, schema).toArrow()
-    labels, columns, values = (column.combine_chunks() for column in table.columns)
+    schema = "family long, label double, columns array<long>, values array<double>"
+    table = training.mapInArrow(describe, schema).toArrow().sort_by("family")
+    _, labels, columns, values = (column.combine_chunks() for column in table.columns)
     own = len(np.unique(np.concatenate(word_lists))) + len(word_lists)
     penalties = np.repeat([OWN_PENALTY, SHARED_PENALTY], [own, 2])
     features = SparseRows(
