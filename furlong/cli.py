@@ -1,7 +1,8 @@
 """Run Furlong's jobs against a lake.
 
-A job reads the raw tables that were pulled into the lake, or those in --source if it is given,
-writes to the lake, and prints its report as JSON. The exit status is 1 if it refused or failed.
+A job reads the raw tables in the lake, and from --source those that the lake lacks, so it sees what
+earlier jobs made of them. Only pull, weekly and stream prefer --source. A job writes to the lake
+and prints its report as JSON. The exit status is 1 if it refused or failed.
 """
 
 from __future__ import annotations
@@ -100,11 +101,15 @@ class Invocation:
         """The store that the job writes to."""
         return TableStore(self.spark, self.options.lake)
 
+    @cached_property
+    def source(self) -> FolderTables | None:
+        """The raw tables outside the lake, if a folder of them was named."""
+        return FolderTables(self.spark, self.options.source) if self.options.source else None
+
     @cached_property
     def tables(self) -> RacingTables:
         """The raw tables that the job reads."""
-        source = self.options.source
-        return FolderTables(self.spark, source) if source else LakeTables(self.lake)
+        return LakeTables(self.lake, self.source)
 
     @cached_property
     def database(self) -> Database:
@@ -116,7 +121,7 @@ class Invocation:
     @property
     def read_source(self) -> Callable[[str], DataFrame]:
         """Reads a table from outside the lake: from --source, or else from the database."""
-        return self.tables.as_stored if self.options.source else self.database.read
+        return self.source.as_stored if self.source else self.database.read
 
 
 def run_pull(call: Invocation) -> Report:
@@ -197,10 +202,10 @@ def run_ratings(call: Invocation) -> Report:
 
 def run_stream(call: Invocation) -> Report:
     """Follow the files that arrive in --source and keep tables in the lake current."""
-    if not call.options.source:
+    if not call.source:
         raise SystemExit("a stream needs --source")
     start = STREAMS[call.options.stream]
-    start(call.tables, call.lake, Pacing(call.options.every)).awaitTermination()
+    start(call.source, call.lake, Pacing(call.options.every)).awaitTermination()
     return _status(True)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furlong.functions.racing import RUN_KEY
 from furlong.jobs.versions import back_up
 from furlong.plans.base import base_rows, published_values
-from furlong.sources.schemas import RACES, RESULTS, TRACKS, TRAINING
+from furlong.sources.schemas import RACES, RESULTS, TRACKS
 from furlong.sources.store import TableStore
 from furlong.sources.tables import FolderTables, RacingTables
 from furlong.sources.views import runs

@@ -77,10 +77,8 @@ def refresh_features(
         versions = {PENDING: store.write(PENDING, offered.where(~has_race).select(*SCRAPED_FACTS))}
         restarts = {RACE: _restart_points(changes, RACE)}
         for group in (HORSE_HERE, TRAINER_HERE):
-            key = [*group, "month"]
-            table = PartitionedTable.by_hash(store, f"{RUN_FEATURES}_by_{group[0]}", key, *group)
-            steps = _monthly_steps(changes, group)
-            totals = scratch.stage(add_up(table.matching(steps, group), steps, key))
+            table, steps = _monthly_totals(store, group), _monthly_steps(changes, group)
+            totals = scratch.stage(add_up(table.matching(steps, group), steps, table.key))
             versions[table.name] = table.patched(totals)
             restarts[group] = _with_settled_counts(_restart_points(changes, group), totals, group)
 
@@ -152,6 +150,11 @@ def _with_counts(rows: DataFrame, skew: Skew, belongs: Callable[[Group], Column]
     return with_history(with_field_size(rows, skew), skew, counts)
 
 
+def _monthly_totals(store: TableStore, group: Group) -> PartitionedTable:
+    name = f"{RUN_FEATURES}_by_{group[0]}"
+    return PartitionedTable.by_hash(store, name, [*group, "month"], *group)
+
+
 def _monthly_steps(changes: DataFrame, group: Group) -> DataFrame:
     """What each accepted or displaced run does to its group's counts for its month."""
     step = F.when(F.col("fate") == "accepted", 1).otherwise(-1)
