@@ -7,6 +7,7 @@ A rule is tried only on texts that have one of its keywords.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 
@@ -41,11 +42,14 @@ NC = "(?:nc|non ?commercial)"
 ND = "(?:nd|no ?deriv(?:s|atives|ative works))"
 SA = "(?:sa|share ?alike)"
 
+# What can stand between a name and its version. It can be nothing, as in "GPL3".
+BEFORE_VERSION = "(?: version | v | ?v?)"
+
 
 def _version(number: str) -> str:
     """A version number after a name: ``version 2.0``, ``v2``, ``-2.0`` or just ``2``."""
     digits = number.removesuffix(".0").replace(".", " ")
-    return f"(?: version | ?v ?| ?){digits}" + ("(?: 0)?" if number.endswith(".0") else "")
+    return BEFORE_VERSION + digits + ("(?: 0)?" if number.endswith(".0") else "")
 
 
 V1, V2, V3, V4 = (_version(f"{major}.0") for major in range(1, 5))
@@ -64,7 +68,7 @@ FAMILIES = [
 # Sentences that say a licence does not apply, and names that only look like one.
 DENIALS = [
     (None, "gpl general", f"(?:not|no longer|never) {UNDER} {GPL}(?:{V2}|{V3})?"),
-    (None, "lgpl lesser", f"(?:not|no longer|never) {UNDER} {LGPL}(?:{V2_1}|{V3})?"),
+    (None, "general lgpl", f"(?:not|no longer|never) {UNDER} {LGPL}(?:{V2_1}|{V3})?"),
     (None, "agpl affero", f"(?:not|no longer|never) {UNDER} {AGPL}(?:{V3})?"),
     (None, "under", f"(?:not|no longer|never) {UNDER} mit(?: {LICENSE})?"),
     (None, "apache", f"(?:not|no longer|never) {UNDER} apache(?: {LICENSE})?(?:{V2})?"),
@@ -147,30 +151,30 @@ ADDRESSES = [
 
 # Names that leave no doubt about the version or variant.
 VERSIONS = [
-    ("gpl-1.0", "general gpl gplv1", f"{GPL}{V1}"),
-    ("gpl-2.0", "general gpl gplv2 gpl2", f"{GPL}{V2}"),
-    ("gpl-2.0", "general", f"version 2 of the {GPL}"),
-    ("gpl-2.0-or-later", "general gpl gplv2 gpl2", f"{GPL}{V2}{LATER}"),
-    ("gpl-3.0", "general gpl gplv3 gpl3", f"{GPL}{V3}"),
-    ("gpl-3.0", "general", f"version 3 of the {GPL}"),
-    ("gpl-3.0-or-later", "general gpl gplv3 gpl3", f"{GPL}{V3}{LATER}"),
+    ("gpl-1.0", "general gpl", f"{GPL}{V1}"),
+    ("gpl-2.0", "general gpl", f"{GPL}{V2}"),
+    ("gpl-2.0", "general gpl", f"version 2 of the {GPL}"),
+    ("gpl-2.0-or-later", "general gpl", f"{GPL}{V2}{LATER}"),
+    ("gpl-3.0", "general gpl", f"{GPL}{V3}"),
+    ("gpl-3.0", "general gpl", f"version 3 of the {GPL}"),
+    ("gpl-3.0-or-later", "general gpl", f"{GPL}{V3}{LATER}"),
     ("gpl-2.0-with-classpath", "classpath", f"{GPL}{V2}(?: only)? with(?: the)? classpath"),
-    ("lgpl-2.0", "general lgpl lgplv2", f"{LGPL}{V2}"),
-    ("lgpl-2.1", "lesser lgpl lgplv2", f"{LGPL}{V2_1}"),
-    ("lgpl-2.1-or-later", "lesser lgpl lgplv2", f"{LGPL}{V2_1}{LATER}"),
-    ("lgpl-3.0", "lesser lgpl lgplv3", f"{LGPL}{V3}"),
-    ("lgpl-3.0-or-later", "lesser lgpl lgplv3", f"{LGPL}{V3}{LATER}"),
-    ("agpl-1.0", "affero agpl agplv1", f"{AGPL}{V1}"),
-    ("agpl-3.0", "affero agpl agplv3", f"{AGPL}{V3}"),
-    ("agpl-3.0-or-later", "affero agpl agplv3", f"{AGPL}{V3}{LATER}"),
+    ("lgpl-2.0", "general lgpl", f"{LGPL}{V2}"),
+    ("lgpl-2.1", "general lgpl", f"{LGPL}{V2_1}"),
+    ("lgpl-2.1-or-later", "general lgpl", f"{LGPL}{V2_1}{LATER}"),
+    ("lgpl-3.0", "general lgpl", f"{LGPL}{V3}"),
+    ("lgpl-3.0-or-later", "general lgpl", f"{LGPL}{V3}{LATER}"),
+    ("agpl-1.0", "affero agpl", f"{AGPL}{V1}"),
+    ("agpl-3.0", "affero agpl", f"{AGPL}{V3}"),
+    ("agpl-3.0-or-later", "affero agpl", f"{AGPL}{V3}{LATER}"),
     ("gfdl-1.1", "documentation gfdl fdl", f"{GFDL}{V1_1}"),
     ("gfdl-1.2", "documentation gfdl fdl", f"{GFDL}{V1_2}"),
     ("gfdl-1.3", "documentation gfdl fdl", f"{GFDL}{V1_3}"),
     ("apache-1.0", "apache", f"apache (?:software )?{LICENSE}{V1}|apache 1 0"),
     ("apache-1.1", "apache", f"apache (?:software )?{LICENSE}{V1_1}|apache 1 1"),
     ("apache-2.0", "apache", f"apache (?:software )?{LICENSE}{V2}"),
-    ("apache-2.0", "apache apache2", f"apache{V2} {LICENSE}d?"),
-    ("apache-2.0", "apache apache2", f"(?:{UNDER}|{LICENSE}(?: identifier)?) apache{V2}"),
+    ("apache-2.0", "apache", f"apache{V2} {LICENSE}d?"),
+    ("apache-2.0", "apache", f"(?:{UNDER}|{LICENSE}(?: identifier)?) apache{V2}"),
     ("mit-0", "attribution", "mit no attribution"),
     ("mit-0", "license licence", f"mit 0 {LICENSE}|{LICENSE}(?: identifier)? mit 0"),
     ("0bsd", "0bsd bsd", "0bsd|zero clause bsd|bsd zero clause"),
@@ -183,12 +187,12 @@ VERSIONS = [
     ("bsd-4-clause", "bsd", "bsd (?:4|four) clause|(?:(?:4|four) clause|original) bsd"),
     ("mpl-1.0", "mozilla mpl", f"(?:mozilla public {LICENSE}|mpl){V1}"),
     ("mpl-1.1", "mozilla mpl", f"(?:mozilla public {LICENSE}|mpl){V1_1}"),
-    ("mpl-2.0", "mozilla mpl mplv2 mpl2", f"(?:mozilla public {LICENSE}|mpl){V2}"),
+    ("mpl-2.0", "mozilla mpl", f"(?:mozilla public {LICENSE}|mpl){V2}"),
     ("epl-1.0", "eclipse epl", f"eclipse public {LICENSE}{V1}|epl 1 0"),
     ("epl-2.0", "eclipse epl", f"eclipse public {LICENSE}{V2}|epl 2 0"),
     ("cddl-1.0", "distribution cddl", f"(?:development and distribution {LICENSE}|cddl){V1}"),
     ("cddl-1.1", "distribution cddl", f"(?:development and distribution {LICENSE}|cddl){V1_1}"),
-    ("cpl-1.0", "license licence cpl", f"common public {LICENSE}{V1}|cpl 1 0"),
+    ("cpl-1.0", "common cpl", f"common public {LICENSE}{V1}|cpl 1 0"),
     ("eupl-1.1", "european eupl", f"(?:european union public {LICENSE}|eupl){V1_1}"),
     ("eupl-1.2", "european eupl", f"(?:european union public {LICENSE}|eupl){V1_2}"),
     ("artistic-1.0", "artistic", f"artistic {LICENSE}{V1}|artistic 1 0"),
@@ -254,7 +258,7 @@ NAMES = [
     ("apache", "apache", f"apache (?:software )?{LICENSE}d?"),
     ("apache", "apache", "apache lizenz|licen(?:ce|cia) apache"),
     ("mit", "under", f"{UNDER} mit(?: {LICENSE})?"),
-    ("mit", "licence licensed licenced", f"mit {LICENSE}d?"),
+    ("mit", "license licence licensed licenced", f"mit {LICENSE}d?"),
     ("mit", "spdx", "spdx license identifier mit"),
     ("mit", "expat", f"expat {LICENSE}"),
     ("mit", "lizenz licence licencia", "der mit lizenz|(?:sous licence|bajo (?:la )?licencia) mit"),
@@ -332,9 +336,16 @@ STATEMENTS = [
 ]
 
 
+def _spellings(keywords: str, pattern: str) -> tuple[str, ...]:
+    """The keywords, also with the pattern's version numbers written on to them."""
+    majors = sorted(set(re.findall(re.escape(BEFORE_VERSION) + r"(\d)", pattern)))
+    endings = ["", *majors, *(f"v{major}" for major in majors)]
+    return tuple(keyword + ending for keyword in keywords.split() for ending in endings)
+
+
 def _tier(entries: list[tuple], priority: int, confidence: float, **kind: bool) -> list[Rule]:
     return [
-        Rule(label, tuple(keywords.split()), pattern, priority, confidence, **kind)
+        Rule(label, _spellings(keywords, pattern), pattern, priority, confidence, **kind)
         for label, keywords, pattern in entries
     ]
 
