@@ -1,50 +1,69 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+
+A link is a row ``(doc_id, parent)``. A result has one for each linked document but the smallest of
+its component, and that smallest id is its ``parent``. No step gathers a document's neighbours.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.operators.skew import splittable
+from furlong.llm.frames import stage_narrow
 from furlong.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn links ``(doc_id, parent)`` into one row per linked document but the smallest.
+    """The components of any links, in steps whose number grows with the logarithm of their size.
 
-    The ``parent`` of the result is the smallest id reachable. The number of steps grows with the
-    logarithm of a component's size, and no step gathers a document's neighbours in one place.
+    Most documents are nobody's parent. They are set aside at once and follow their lowest parent at
+    the end, so the steps run on a far smaller graph.
     """
-    ends = ("doc_id", "parent")
+    stage, ends = partial(stage_narrow, scratch), ("doc_id", "parent")
     downward = links.select(F.greatest(*ends).alias("doc_id"), F.least(*ends).alias("parent"))
-    links = scratch.stage(downward.where(F.col("doc_id") > F.col("parent")).distinct())
-    while not _are_stars(links):
-        previous, links = links, scratch.stage(_small_star(_large_star(links)))
-        scratch.release(previous)
-    return links
+    links = stage(downward.where(F.col("doc_id") > F.col("parent")))
+    children = stage(_children(links))
+    leaves = children.where(~F.col("is_parent"))
 
+    inner = stage(_small_star(links, children, F.col("is_parent")))
+    while not _are_stars(children := stage(_children(inner))):
+        moved = _large_star(inner, children)
+        inner = stage(_small_star(moved, stage(_children(moved)), F.lit(True)))
 
-def _lowest_parents(links: DataFrame, key: str) -> DataFrame:
-    lowest = links.groupBy("doc_id").agg(F.min("parent").alias("lowest"))
-    return splittable(lowest.withColumnRenamed("doc_id", key))
+    followers = leaves.join(inner.withColumnRenamed("doc_id", "lowest"), "lowest", "left")
+    return inner.union(followers.select("doc_id", F.coalesce("parent", "lowest")))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link on from its parent to that parent's lowest parent."""
-    onward = links.join(_lowest_parents(links, "parent"), "parent", "left")
-    return onward.select("doc_id", F.coalesce("lowest", "parent").alias("parent")).distinct()
+def _children(links: DataFrame) -> DataFrame:
+    """Each document that has parents: the lowest and the highest, and whether it is one itself."""
+    as_parent = links.select(F.col("parent").alias("doc_id"), F.lit(None).alias("parent"))
+    return (
+        links.unionByName(as_parent)
+        .groupBy("doc_id")
+        .agg(
+            F.min("parent").alias("lowest"),
+            F.max("parent").alias("highest"),
+            F.bool_or(F.col("parent").isNull()).alias("is_parent"),
+        )
+        .where(F.col("lowest").isNotNull())
+    )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Hang each document and all its parents from the lowest of those parents."""
-    joined = links.join(_lowest_parents(links, "doc_id"), "doc_id")
-    child = F.when(F.col("parent") == F.col("lowest"), F.col("doc_id")).otherwise(F.col("parent"))
-    return joined.select(child.alias("doc_id"), F.col("lowest").alias("parent")).distinct()
+def _are_stars(children: DataFrame) -> bool:
+    return children.where(F.col("is_parent") | (F.col("lowest") < F.col("highest"))).count() == 0
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no document has two parents, or both a parent and a child."""
-    roles = links.unpivot([], ["doc_id", "parent"], "role", "node").groupBy("node")
-    is_child = (F.col("role") == "doc_id").cast("int")
-    ties = roles.agg((F.sum(is_child) + F.max(1 - is_child)).alias("ties"))
-    return ties.where(F.col("ties") > 1).count() == 0
+def _large_star(links: DataFrame, children: DataFrame) -> DataFrame:
+    """Move each link on from its parent to that parent's lowest parent."""
+    onward = links.join(children.withColumnRenamed("doc_id", "parent"), "parent", "left")
+    return onward.select("doc_id", F.coalesce("lowest", "parent").alias("parent"))
+
+
+def _small_star(links: DataFrame, children: DataFrame, stays: Column) -> DataFrame:
+    """Hang all of a document's parents from the lowest of them, and itself too if it stays."""
+    is_lowest = F.col("parent") == F.col("lowest")
+    child = F.when(is_lowest, F.col("doc_id")).otherwise(F.col("parent"))
+    joined = links.join(children, "doc_id").where(stays | ~is_lowest)
+    return joined.select(child.alias("doc_id"), F.col("lowest").alias("parent")).distinct()

@@ -17,6 +17,7 @@ from furlong.llm.frames import (
     beside_texts,
     clean_text,
     row_key,
+    stage_narrow,
     without_rows,
 )
 from furlong.operators.skew import splittable
@@ -61,24 +62,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     """
     scratch = Scratch(docs.sparkSession, "leaks")
     texts = docs.select(F.col("doc_id").cast("long"), *row_key(), clean_text())
-    items = scratch.stage(
+    items = stage_narrow(
+        scratch,
         benchmark.groupBy(clean_text())
         .agg(F.min("item_id").alias("item_id"))
-        .withColumn("item", F.xxhash64("text"))
+        .withColumn("item", F.xxhash64("text")),
     )
-    seeds = scratch.stage(_rare_seeds(items, _word_rarities(texts), evidence, scratch))
+    seeds = stage_narrow(scratch, _rare_seeds(items, _word_rarities(texts), evidence, scratch))
     hits = _possible_hits(texts, _seed_filter(seeds), evidence.seed_words)
-    candidates = scratch.stage(hits.join(seeds, "gram").select(*ROW_KEY, "item").distinct())
+    candidates = stage_narrow(scratch, hits.join(seeds, "gram").select(*ROW_KEY, "item").distinct())
     scratch.release(seeds)
 
     wordings = items.select("item", F.col("text").alias("item_text"))
     pairs = texts.join(beside_texts(candidates.join(wordings, "item")), ROW_KEY)
-    aligned = _align(pairs, evidence.seed_words)
+    aligned = _align(pairs.distinct(), evidence.seed_words)
     is_copy = (F.col("similarity") >= evidence.min_similarity) | (
         F.col("score") >= MATCH * evidence.passage_words
     )
-    copies = aligned.where(is_copy).distinct()
-    leaks = scratch.stage(copies.join(items.select("item", "item_id"), "item").drop("item"))
+    copies = aligned.where(is_copy).join(items.select("item", "item_id"), "item")
+    leaks = stage_narrow(scratch, copies.drop("item"))
     scratch.release(candidates)
     return leaks
 

@@ -9,16 +9,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.session import shuffle_partitions
+from furlong.sources.scratch import Scratch
 
 ROW_KEY = ["row_id", "row_hash"]
 ROW_KEY_SCHEMA = "row_id long, row_hash long"
 
+PARTITIONS_PER_NARROW_FILE = 16
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table that lies in the folder as ``<name>.parquet``."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def for_few_files(rows: DataFrame) -> DataFrame:
+    """Rows that are far smaller than the corpus, in fewer partitions than it is shuffled into.
+
+    The shuffle is sized for whole texts. A file from each of its tasks would cost more to create
+    and to open again than the rows cost to compute.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    files = max(partitions // PARTITIONS_PER_NARROW_FILE, spark.sparkContext.defaultParallelism)
+    return rows.repartition(files) if files < partitions else rows
+
+
+def stage_narrow(scratch: Scratch, rows: DataFrame) -> DataFrame:
+    """Stage rows that are far smaller than the corpus."""
+    return scratch.stage(for_few_files(rows))
+
+
 def row_key(*also: Column) -> list[Column]:
     """Two never-null columns that tell documents apart even where ids are missing or reused."""
     doc_id = F.col("doc_id").cast("long")

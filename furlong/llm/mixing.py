@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import salted_join, whole_row
+from furlong.llm.frames import salted_join, stage_narrow, whole_row
 from furlong.llm.sharding import document_size
 from furlong.sources.scratch import Scratch
 
@@ -45,8 +45,8 @@ def mix_sources(
     source_key = F.xxhash64("source").alias("source_key")
     sizes = docs.groupBy("source").agg(F.sum(document_size()).alias("size"))
     weight = F.pow("size", 1 / temperature) if weights is None else _listed_weight(weights)
-    sources = Scratch(docs.sparkSession, "mix").stage(
-        sizes.select(source_key, "size", weight.alias("weight"))
+    sources = stage_narrow(
+        Scratch(docs.sparkSession, "mix"), sizes.select(source_key, "size", weight.alias("weight"))
     )
     count, total_size, total_weight = sources.agg(
         F.count("*"), F.sum("size"), F.sum("weight")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm.arrays import buckets_for, combine, find_repeats, pack, slices, unpack
 from furlong.llm.components import connected_components
-from furlong.llm.frames import beside_texts, salted_join, whole_row
+from furlong.llm.frames import beside_texts, stage_narrow, whole_row
 from furlong.llm.minhash import Likeness, half_keys, linked_groups, shingle_sets
 from furlong.operators.skew import splittable
 from furlong.sources.scratch import Scratch
@@ -57,13 +57,14 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
         sketches = scratch.stage(_sketch(texts, likeness))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         parents = _link(texts, linkable, likeness, scratch)
-        return results.stage(
+        return stage_narrow(
+            results,
             sketches.join(parents, "doc_id", "left").select(
                 "doc_id",
                 "n_shingles",
                 F.coalesce("parent", "doc_id").alias("component_id"),
                 F.col("parent").isNull().alias("kept"),
-            )
+            ),
         )
 
 
@@ -103,14 +104,15 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
-    """The distinct ``(leader, doc_id)`` of all buckets with more than one document."""
+    """The ``leaders`` of each document that shares a bucket with another."""
     halves = originals.select("doc_id", F.explode("halves").alias("half"))
     shared = splittable(halves.groupBy("half").count().where(F.col("count") > 1))
-    useful = scratch.stage(
+    useful = stage_narrow(
+        scratch,
         halves.join(shared, "half", "left_semi")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("half")).alias("halves"))
-        .where(F.size("halves") > 1)
+        .where(F.size("halves") > 1),
     )
     later_halves = F.slice("halves", F.col("place") + 2, F.size("halves"))
     keys = (
@@ -120,52 +122,56 @@ def _circles(originals: DataFrame, scratch: Scratch) -> DataFrame:
     )
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
     firsts = splittable(buckets.where(F.col("size") > 1).drop("size"))
-    filed = scratch.stage(keys.join(firsts, "key").select("first", "doc_id").distinct())
-    onward = filed.groupBy("doc_id").agg(F.min("first").alias("leader")).toDF("first", "leader")
-    return filed.join(splittable(onward), "first").select("leader", "doc_id").distinct()
+    filed = stage_narrow(
+        scratch,
+        keys.join(firsts, "key").groupBy("doc_id").agg(F.collect_set("first").alias("firsts")),
+    )
+    onward = filed.select(F.col("doc_id").alias("first"), F.array_min("firsts").alias("leader"))
+    return (
+        filed.select("doc_id", F.explode("firsts").alias("first"))
+        .join(onward, "first")
+        .groupBy("doc_id")
+        .agg(F.collect_set("leader").alias("leaders"))
+    )
 
 
 def _link(texts: DataFrame, sketches: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """The smallest reachable id, as ``parent``, of each document that reaches a smaller one."""
-    originals = scratch.stage(
+    originals = stage_narrow(
+        scratch,
         sketches.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
             F.first("halves").alias("halves"),
-        )
+        ),
     )
     copied = originals.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("parent"))
-    copies = salted_join(sketches.select("doc_id", "digest"), copied, "digest", "doc_id")
+    copies = sketches.join(copied, "digest").select("doc_id", "parent")
 
-    circles = scratch.stage(_circles(originals, scratch))
-    involved = beside_texts(circles.select("doc_id"))
-    candidates = scratch.stage(texts.join(involved, "doc_id", "left_semi").distinct())
     load = F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_DOCUMENTS))
-    members = circles.join(candidates.groupBy("doc_id").agg(F.sum(load).alias("load")), "doc_id")
+    members = scratch.stage(
+        texts.join(beside_texts(_circles(originals, scratch)), "doc_id")
+        .distinct()
+        .select(F.explode("leaders").alias("leader"), "doc_id", "text", load.alias("load"))
+    )
+    blocks = F.col("blocks")
     sizes = members.groupBy("leader").agg(_blocks(F.sum("load")).alias("blocks"))
-    members = scratch.stage(salted_join(members, sizes, "leader", "doc_id"))
-
-    blocks, first_deal = F.col("blocks"), _one_of("blocks")
-    both_deals = F.array(first_deal, blocks + _one_of("blocks", deal=2))
-    tiles = F.when(blocks == 1, F.array(first_deal)).otherwise(both_deals)
-    links = _compare(members.withColumn("tiles", tiles), candidates, likeness)
-    parents = connected_components(copies.drop("digest").unionByName(links), scratch)
-
-    divided = members.where(F.col("blocks") > 1).drop("blocks")
-    if divided.isEmpty():
+    large = stage_narrow(scratch, sizes.where(blocks > 1))
+
+    both_deals = F.array(_one_of("blocks"), blocks + _one_of("blocks", deal=2))
+    tiles = F.when(blocks.isNull(), F.array(F.lit(0))).otherwise(both_deals)
+    dealt = members.join(large, "leader", "left")
+    links = _compare(dealt.withColumns({"tiles": tiles, "parent": F.col("doc_id")}), likeness)
+    parents = connected_components(copies.unionByName(links), scratch)
+    if large.isEmpty():
         return parents
-    divided = divided.join(parents, "doc_id", "left")
-    divided = divided.withColumn("parent", F.coalesce("parent", "doc_id"))
-    grouped = candidates.join(beside_texts(divided.select("doc_id", "parent").distinct()), "doc_id")
-    smallest = sketches.groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
-    ratio = likeness.ratio
-    hopeful = scratch.stage(
-        divided.join(smallest, "doc_id")
-        .join(splittable(_shared_shingles(grouped, likeness.shingle_words)), "parent")
-        .where(ratio.denominator * F.col("shared") >= ratio.numerator * F.col("size"))
-    )
-    links = _compare(_stray_tiles(hopeful, scratch), candidates, likeness)
-    return connected_components(parents.unionByName(links), scratch)
+
+    divided = members.join(large, "leader", "left_semi").join(parents, "doc_id", "left")
+    divided = stage_narrow(scratch, divided.withColumn("parent", F.coalesce("parent", "doc_id")))
+    hopeful = stage_narrow(scratch, _hopeful(divided, likeness))
+    merges = connected_components(_compare(_stray_tiles(hopeful, scratch), likeness), scratch)
+    moved = parents.join(merges.toDF("parent", "merged"), "parent", "left")
+    return merges.union(moved.select("doc_id", F.coalesce("merged", "parent")))
 
 
 def _blocks(load: Column) -> Column:
@@ -195,7 +201,7 @@ def _stray_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
         main_blocks.alias("main_blocks"),
         (stray_blocks + main_blocks).alias("blocks"),
     )
-    placed = salted_join(members, scratch.stage(layouts), "leader", "doc_id")
+    placed = members.join(stage_narrow(scratch, layouts), "leader")
 
     is_stray = F.col("parent") != F.col("main")
     main_block = F.col("stray_blocks") + _one_of("main_blocks")
@@ -207,15 +213,15 @@ def _stray_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
     return placed.where(F.col("stray_blocks") > 0).withColumn("tiles", tiles)
 
 
-def _compare(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Link each document to the smallest one that it reaches within each of its ``tiles``."""
+def _compare(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Link each member's ``parent`` to the smallest that it reaches in each of its ``tiles``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             row
             for batch in slices(batches)
             for row in zip(
-                *(batch[name].to_pylist() for name in ("leader", "tile", "doc_id")),
+                *(batch[name].to_pylist() for name in ("leader", "tile", "parent")),
                 shingle_sets(batch["text"], likeness.shingle_words),
             )
         )
@@ -223,7 +229,7 @@ def _compare(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
         for _, tile in groupby(rows, itemgetter(0, 1)):
             _, _, ids, sets = zip(*tile)
             parents = (ids[first] for first in linked_groups(sets, ratio))
-            links += [{"doc_id": a, "parent": b} for a, b in zip(ids, parents) if a != b]
+            links += [{"doc_id": a, "parent": b} for a, b in set(zip(ids, parents)) if a != b]
             if len(links) >= BLOCK_DOCUMENTS:
                 yield pa.RecordBatch.from_pylist(links)
                 links = []
@@ -231,19 +237,33 @@ def _compare(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
             yield pa.RecordBatch.from_pylist(links)
 
     return (
-        texts.join(beside_texts(members), "doc_id")
-        .select("leader", F.explode("tiles").alias("tile"), "doc_id", "text")
+        members.select("leader", F.explode("tiles").alias("tile"), "parent", "text")
         .repartition("leader", "tile")
-        .sortWithinPartitions("leader", "tile", "doc_id")
+        .sortWithinPartitions("leader", "tile", "parent")
         .mapInArrow(compare, "doc_id long, parent long")
     )
 
 
-def _shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``parent``, an upper bound on how many of its texts' shingles other groups have too.
+def _hopeful(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members whose group shares enough shingles with other groups for a further link.
 
     This clears the circles that form around a passage which many unrelated documents quote.
     """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sizes = [len(own) for own in shingle_sets(batch["text"], likeness.shingle_words)]
+            yield batch.append_column("size", pa.array(sizes))
+
+    ratio = likeness.ratio
+    sized = members.mapInArrow(measure, f"{members.schema.toDDL()}, size long")
+    shared = splittable(_shared_shingles(members, likeness.shingle_words))
+    is_enough = ratio.denominator * F.col("shared") >= ratio.numerator * F.col("size")
+    return sized.join(shared, "parent").where(is_enough)
+
+
+def _shared_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per ``parent``, an upper bound on how many of its texts' shingles other groups have too."""
     most_shingles = F.sum(F.ceil(F.octet_length("text") / 2))
     buckets = buckets_for(texts.agg(most_shingles).first()[0])
     dealt = pa.schema({"bucket": pa.int64(), "entries": pa.binary()})

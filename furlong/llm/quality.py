@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm.arrays import NON_NEWLINE, NON_SPACE, Texts, Tokens, combine, find_repeats, slices
-from furlong.llm.frames import ROW_KEY_SCHEMA, row_key, salted_join, without_rows
+from furlong.llm.frames import ROW_KEY_SCHEMA, row_key, salted_join, stage_narrow, without_rows
 from furlong.sources.scratch import Scratch
 
 SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
@@ -49,10 +49,11 @@ def judge_quality(
     )
     scratch = Scratch(docs.sparkSession, "quality")
     measured = scratch.stage(rows.mapInArrow(_measure, schema).withColumns(_failures()))
-    hosts = scratch.stage(
+    hosts = stage_narrow(
+        scratch,
         measured.where(F.col("host").isNotNull())
         .groupBy("host")
-        .agg(F.count("*").alias("host_docs"), F.count_if("rule_failed").alias("host_failures"))
+        .agg(F.count("*").alias("host_docs"), F.count_if("rule_failed").alias("host_failures")),
     )
     alpha, beta = fit_beta_prior(hosts)
     rate = (F.col("host_failures") + alpha) / (F.col("host_docs") + alpha + beta)

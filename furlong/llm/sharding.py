@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import whole_row
-from furlong.llm.splitters import Ranges, lookup, range_of, range_target, split_ranges
+from furlong.llm.frames import stage_narrow, whole_row
+from furlong.llm.splitters import OVERFULL, Ranges, lookup, range_of, range_target, split_ranges
 from furlong.sources.scratch import Scratch
 
 # A sort key is a hash of the group above a hash of the id, which splits groups that are too large.
@@ -55,10 +57,13 @@ def assign_shards(
         whole_row(),
     )
     with Scratch(docs.sparkSession, "shards") as scratch:
-        keys = scratch.stage(keyed.select("key", "size"))
+        keys = stage_narrow(scratch, keyed.select("key", "size"))
         target = range_target(keys, shards * ranges_per_shard, MAX_RANGE_BYTES)
-        groups = split_ranges(keys.withColumn("key", F.shiftright("key", ID_BITS)), target)
-        ranges = split_ranges(keys, target, groups.splitters << ID_BITS)
+        by_group = keys.withColumns({"key": F.shiftright("key", ID_BITS), "member": F.col("key")})
+        groups = split_ranges(by_group, target)
+        ranges = replace(groups, splitters=groups.splitters << ID_BITS)
+        if np.any((ranges.size > OVERFULL * target) & (ranges.rows > 1)):
+            ranges = split_ranges(keys, target, ranges.splitters)
 
     shard, first_slot = _lay_out(ranges, shards)
     place = F.row_number().over(Window.partitionBy("range").orderBy("key", "doc_id")) - 1

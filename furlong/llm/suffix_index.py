@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.llm.arrays import Texts, combine, find_repeats, hash_spans, hash_windows, slices
-from furlong.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, row_key
+from furlong.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, for_few_files, row_key
 from furlong.operators.skew import splittable
 from furlong.session import shuffle_partitions
 from furlong.sources import files
@@ -132,7 +132,7 @@ class SuffixIndex:
             found = [suffixes.join(tied, "prefix", "left_semi").select(PLACE)]
             found += [_merge_scan(self._open(older), array) for older in self.levels]
             matches = files.NewPath(self._spark, self._folder, "matches")
-            reduce(DataFrame.union, found).write.parquet(matches.path)
+            for_few_files(reduce(DataFrame.union, found)).write.parquet(matches.path)
 
         levels, absorbed = list(self.levels), []
         while levels and levels[-1].size_class <= level.size_class:
