@@ -22,13 +22,15 @@ from furlong.llm import arrays
 from furlong.llm.arrays import Texts
 from furlong.llm.frames import ROW_KEY, beside_texts, row_key
 from furlong.llm.suffix_index import Anchors, SuffixIndex, prefix_hashes, prefixes
+from furlong.session import shuffle_partitions
 from furlong.sources.scratch import Scratch
 
 KEY_FIELDS = dict.fromkeys(ROW_KEY, pa.int64())
 
 # A context without a prefix and a text is already known to be repeated.
 CONTEXT = pa.schema(
-    KEY_FIELDS | {"start": pa.int64(), "end": pa.int64(), "prefix": pa.binary(), "text": pa.binary()}
+    KEY_FIELDS
+    | {"start": pa.int64(), "end": pa.int64(), "prefix": pa.binary(), "text": pa.binary()}
 )
 # Either packed windows that are still to be compared, or packed repeated spans of one document.
 FINDING = pa.schema(
@@ -48,7 +50,7 @@ WINDOW = np.dtype(
     [("hash", "u8"), ("row_id", "i8"), ("row_hash", "i8"), ("start", "i4"), ("is_settled", "?")]
 )
 
-SPAN_BUCKETS_PER_BUCKET = 4
+BUCKETS_PER_PARTITION = 4
 
 
 def deduplicate_passages(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
@@ -77,7 +79,10 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     are ignored.
     """
     length, matches = index.min_length, index.matches()
-    buckets = arrays.buckets_for(matches.count() * length // 2)
+    buckets = max(
+        arrays.buckets_for(matches.count() * length // 2),
+        BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession),
+    )
     # Both joins read this one shuffle of the texts.
     texts = docs.select(*row_key(), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     offsets = matches.groupBy(ROW_KEY).agg(F.collect_set("offset").alias("offsets"))
@@ -114,11 +119,12 @@ def _contexts(matched: DataFrame, length: int) -> DataFrame:
 def _context_rows(
     keys: pa.RecordBatch, texts: Texts, anchors: Anchors, chosen: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    def rows_of(rows: np.ndarray, spans: np.ndarray, prefix: pa.Array, text: list) -> pa.RecordBatch:
+    def rows_of(rows: np.ndarray, spans: np.ndarray, *content: pa.Array | list) -> pa.RecordBatch:
         start, end = spans.T - texts.bounds[rows]
-        return pa.record_batch([*keys.take(rows).columns, start, end, prefix, text], CONTEXT)
+        return pa.record_batch([*keys.take(rows).columns, start, end, *content], CONTEXT)
 
-    rows, spans = anchors.rows[chosen], np.column_stack([anchors.starts[chosen], anchors.ends[chosen]])
+    rows = anchors.rows[chosen]
+    spans = np.column_stack([anchors.starts[chosen], anchors.ends[chosen]])
     is_repeated, is_first = arrays.find_repeats(arrays.hash_spans(texts.data, *spans.T))
     contents = [texts.data[start:end] for start, end in spans[is_first].tolist()]
     beginnings = prefixes(texts, anchors.places[chosen[is_first]])
@@ -154,8 +160,7 @@ def _scan(contexts: DataFrame, length: int, buckets: int) -> DataFrame:
             runs = _runs(rows[is_repeated], starts[is_repeated], length)
             owners, *spans = np.hstack([runs, [known, start[known], end[known]]])
             for found in _span_rows(row_id[owners], row_hash[owners], *spans):
-                spare_bucket = -1 - found["row_hash"] % (SPAN_BUCKETS_PER_BUCKET * buckets)
-                findings.append(found | {"bucket": spare_bucket})
+                findings.append(found | {"bucket": found["row_hash"] % buckets})
             yield pa.RecordBatch.from_pylist(findings, FINDING)
 
     return contexts.mapInArrow(scan, from_arrow_schema(FINDING))
@@ -165,13 +170,12 @@ def _settle(findings: DataFrame, length: int) -> DataFrame:
     """The spans found so far, and those of the windows whose twin was in another chunk."""
 
     def settle(bucket: pa.Table) -> pa.Table:
-        if bucket["bucket"][0].as_py() < 0:
-            return bucket.select(SPANS.names)
         windows = arrays.unpack(bucket["entries"], WINDOW)
         found = windows[arrays.find_repeats(windows["hash"])[0] & ~windows["is_settled"]]
         starts = found["start"].astype(np.int64)
         rows = _span_rows(found["row_id"], found["row_hash"], starts, starts + length)
-        return pa.Table.from_pylist(rows, SPANS)
+        earlier = bucket.select(SPANS.names).drop_null().cast(SPANS)
+        return pa.concat_tables([earlier, pa.Table.from_pylist(rows, SPANS)])
 
     return findings.groupBy("bucket").applyInArrow(settle, from_arrow_schema(SPANS))
 
