@@ -56,9 +56,9 @@ BUCKETS_PER_PARTITION = 4
 def deduplicate_passages(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
     """Index all documents, in batches of consecutive ids, and :func:`cut_repeats` from them."""
     index = SuffixIndex(docs.sparkSession, Scratch(docs.sparkSession, "index").path, min_length)
-    shares = [number / batches for number in range(1, batches)]
-    limits = sorted({int(limit) for limit in docs.approxQuantile("doc_id", shares, 0.001)})
-    doc_id = F.col("doc_id")
+    doc_id, shares = F.col("doc_id"), [number / batches for number in range(batches)]
+    quantiles = docs.agg(F.percentile_approx(doc_id, shares)).first()[0] or []
+    limits = sorted(set(quantiles[1:]))
     for low, high in zip([None, *limits], [*limits, None]):
         batch = docs if low is None else docs.where(doc_id > low)
         batch = batch if high is None else batch.where(doc_id.isNull() | (doc_id <= high))
@@ -88,7 +88,7 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     offsets = matches.groupBy(ROW_KEY).agg(F.collect_set("offset").alias("offsets"))
 
     contexts = _contexts(texts.join(beside_texts(offsets), ROW_KEY), length)
-    order = ["prefix", F.xxhash64("text"), *ROW_KEY, "start"]
+    order = ["prefix", F.xxhash64("text"), *ROW_KEY, "start", "end"]
     findings = _scan(contexts.orderBy(order), length, buckets)
     spans = _settle(findings, length).groupBy(ROW_KEY).agg(F.collect_set("spans").alias("spans"))
     marked = texts.join(beside_texts(spans), ROW_KEY, "left")
@@ -113,7 +113,8 @@ def _contexts(matched: DataFrame, length: int) -> DataFrame:
             for _, part in arrays.grouped(volume // (4 * arrays.SLICE_BYTES), chosen):
                 yield from _context_rows(batch.select(ROW_KEY), texts, anchors, part)
 
-    return matched.mapInArrow(extract, from_arrow_schema(CONTEXT))
+    # What is sent depends on which rows share a slice, and a retried task must send the same.
+    return matched.sortWithinPartitions(ROW_KEY).mapInArrow(extract, from_arrow_schema(CONTEXT))
 
 
 def _context_rows(

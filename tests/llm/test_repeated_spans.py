@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from furlong.llm import suffix_index
+from furlong.llm import repeated_spans, suffix_index
 from furlong.llm.repeated_spans import cut_repeats, deduplicate_passages
 from furlong.llm.suffix_index import SuffixIndex
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, frame, with_clashing_columns
@@ -97,5 +97,16 @@ def test_an_index_grows_by_batches_across_restarts_and_keeps_few_levels(spark, t
         assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def test_a_retried_task_sends_the_same_whatever_the_order_of_its_rows(spark, tiny_batches):
+    passages = [Writer(seed).prose(30).encode()[:32] for seed in range(5)]
+    rows = [(doc_id, doc_id, passages[doc_id % 5], [0]) for doc_id in range(20)]
+    schema = "row_id long, row_hash long, text binary, offsets array<int>"
+    first, retried = (
+        repeated_spans._contexts(frame(spark, order, schema).coalesce(1), 32).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert first == retried != []
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_passages(documents(spark, [])).collect() == []
