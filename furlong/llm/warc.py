@@ -38,7 +38,8 @@ MANIFEST = pa.schema(
 )
 
 # Ranges depend on the data alone, never on the cluster, or the files would differ between runs.
-MIN_RANGES = 64
+MIN_RANGES = 256
+MIN_RANGE_BYTES = 32 << 10
 FILES_PER_RANGE = 4
 HEADER_BYTES = 500
 
@@ -51,7 +52,7 @@ def write_warc(
     *,
     collection: str = "pages",
     date: str = "1970-01-01T00:00:00Z",
-    max_file_bytes: int = 1_000_000_000,
+    max_file_bytes: int = 128 << 20,
     min_revisit_bytes: int = 1000,
 ) -> DataFrame:
     """Write a gzipped record for each row of ``page_id``, ``url``, ``html``; return the manifest.
@@ -102,7 +103,7 @@ def write_warc(
         }
         index = scratch.stage(records.withColumns(summary).drop("payload"))
         target = range_target(index, MIN_RANGES, FILES_PER_RANGE * max_file_bytes)
-        splitters = split_ranges(index, target).splitters
+        splitters = split_ranges(index, max(target, MIN_RANGE_BYTES)).splitters
 
         # Revisit marks are sorted in with the pages, which spares the payloads a second shuffle.
         same_page = Window.partitionBy("range", "page_id", "variant")
@@ -154,7 +155,8 @@ def restore_pages(records: DataFrame) -> DataFrame:
     holder = F.struct(F.coalesce("refers_to", "page_id").alias("page_id"), "payload_digest")
     keyed = records.withColumn("holder", holder)
     payloads = keyed.where(is_response).select("holder", "payload").dropDuplicates(["holder"])
-    revisited = salted_join(keyed.where(~is_response).drop("payload"), payloads, "holder", "page_id")
+    revisits = keyed.where(~is_response).drop("payload")
+    revisited = salted_join(revisits, payloads, "holder", "page_id")
     restored = keyed.where(is_response).unionByName(revisited)
     return restored.select("page_id", "url", F.col("payload").cast("string").alias("html"))
 
