@@ -59,8 +59,8 @@ def split_ranges(keys: DataFrame, target: int, splitters: np.ndarray | None = No
     """Subdivide until every range is near the target size or holds a single key.
 
     ``keys`` has the never-null columns ``key`` and ``size``. Each pass measures the ranges over all
-    rows, samples the overfull ones and cuts them at the sample's quantiles. Sampling is by hash, so
-    equal rows give equal ranges however they are partitioned.
+    rows, samples the overfull ones and cuts them at the sample's quantiles. Sampling is by a hash
+    of all columns, so equal rows give equal ranges however they are partitioned.
     """
     splitters = np.empty(0, np.int64) if splitters is None else splitters
     while True:
@@ -92,7 +92,7 @@ def _sample(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the wanted ranges, drawn in proportion to size, and the size each stands for."""
     stride = max(target // SAMPLES_PER_RANGE, 1)
-    draw = F.pmod(F.xxhash64("key", "size", F.lit(len(splitters))), F.lit(stride))
+    draw = F.pmod(F.xxhash64(*keys.columns, F.lit(len(splitters))), F.lit(stride))
     sample = (
         keys.where(draw < F.col("size"))
         .where(lookup(wanted.astype(int), range_of(splitters, F.col("key"))) == 1)
