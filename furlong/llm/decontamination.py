@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm.arrays import combine, find_repeats, grouped, merge_spans, plain_words, slices
@@ -17,6 +17,7 @@ from furlong.llm.frames import (
     beside_texts,
     clean_text,
     row_key,
+    salted_join,
     stage_narrow,
     without_rows,
 )
@@ -30,9 +31,6 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 WORD_CELLS = 1 << 16
 FILTER_BITS = 1 << 26
 
-# Wording that more items share than this is a template, which seeds only items that have no other.
-TEMPLATE_ITEMS = 16
-
 
 @dataclass(frozen=True)
 class Evidence:
@@ -49,6 +47,11 @@ class Evidence:
     min_similarity: float = 0.5
     passage_words: int = 13
 
+    def is_copy(self, score: int, item_words: int) -> bool:
+        """Whether an alignment with an item of so many words counts."""
+        similarity = score / (MATCH * item_words)
+        return similarity >= self.min_similarity or score >= MATCH * self.passage_words
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) it holds.
@@ -56,6 +59,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     Documents are joined to the items with which they share a rare n-gram, and the passages around
     the shared words are aligned with the item by Smith-Waterman, ignoring case and punctuation. The
     best one gives ``score``, ``similarity`` (1 for a whole copy), ``start_word`` and ``end_word``.
+    Wording that many items share counts for every one of them.
 
     Texts that are null or shorter than a seed match nothing. Items with equal texts are reported
     under their smallest id, and repeated documents once. Other columns are ignored.
@@ -68,18 +72,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", F.xxhash64("text")),
     )
-    seeds = stage_narrow(scratch, _rare_seeds(items, _word_rarities(texts), evidence, scratch))
+    seeds = stage_narrow(scratch, _rare_seeds(items, _word_rarities(texts), evidence))
     hits = _possible_hits(texts, _seed_filter(seeds), evidence.seed_words)
-    candidates = stage_narrow(scratch, hits.join(seeds, "gram").select(*ROW_KEY, "item").distinct())
+    candidates = _candidates(hits, seeds, scratch)
     scratch.release(seeds)
 
     wordings = items.select("item", F.col("text").alias("item_text"))
     pairs = texts.join(beside_texts(candidates.join(wordings, "item")), ROW_KEY)
-    aligned = _align(pairs.distinct(), evidence.seed_words)
-    is_copy = (F.col("similarity") >= evidence.min_similarity) | (
-        F.col("score") >= MATCH * evidence.passage_words
-    )
-    copies = aligned.where(is_copy).join(items.select("item", "item_id"), "item")
+    copies = _copies(pairs.distinct(), evidence).join(items.select("item", "item_id"), "item")
     leaks = stage_narrow(scratch, copies.drop("item"))
     scratch.release(candidates)
     return leaks
@@ -155,10 +155,11 @@ def _word_rarities(texts: DataFrame) -> np.ndarray:
     return np.log2(counts.sum() / counts)
 
 
-def _rare_seeds(
-    items: DataFrame, rarities: np.ndarray, evidence: Evidence, scratch: Scratch
-) -> DataFrame:
-    """The distinct ``(item, gram)`` that are rare both in the corpus and among the items."""
+def _rare_seeds(items: DataFrame, rarities: np.ndarray, evidence: Evidence) -> DataFrame:
+    """The distinct ``(item, gram)`` that are rare in the corpus, and each gram's ``group``.
+
+    A group is a hash of the set of items that have the gram, so it spans a passage they share.
+    """
     shared = items.sparkSession.sparkContext.broadcast(rarities)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,15 +177,9 @@ def _rare_seeds(
                 {"item": batch["item"].take(rows[chosen]), "gram": grams[chosen].view(np.int64)}
             )
 
-    seeds = scratch.stage(items.select("item", "text").mapInArrow(choose, "item long, gram long"))
-    sharing = splittable(seeds.groupBy("gram").agg(F.count("*").alias("sharing")))
-    allowed = F.greatest(F.min("sharing").over(Window.partitionBy("item")), F.lit(TEMPLATE_ITEMS))
-    return (
-        seeds.join(sharing, "gram")
-        .withColumn("allowed", allowed)
-        .where(F.col("sharing") <= F.col("allowed"))
-        .select("item", "gram")
-    )
+    seeds = items.select("item", "text").mapInArrow(choose, "item long, gram long")
+    groups = seeds.groupBy("gram").agg(F.bit_xor("item").alias("group"))
+    return seeds.join(splittable(groups), "gram")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -215,31 +210,64 @@ def _possible_hits(texts: DataFrame, seed_filter: np.ndarray, seed_words: int) -
     return texts.select(*ROW_KEY, "text").mapInArrow(probe, f"{ROW_KEY_SCHEMA}, gram long")
 
 
-def _align(pairs: DataFrame, seed_words: int) -> DataFrame:
+def _candidates(hits: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each document with every item of which it holds a seed.
+
+    A document meets the items of a group once, however many of the group's seeds it holds. That
+    join is salted, so that the documents with a popular passage are spread over the tasks.
+    """
+    groups = splittable(seeds.select("gram", "group").distinct())
+    touched = stage_narrow(scratch, hits.join(groups, "gram").select(*ROW_KEY, "group").distinct())
+    members = seeds.select("group", "item").distinct()
+    met = salted_join(touched, members, "group", "row_hash")
+    candidates = stage_narrow(scratch, met.select(*ROW_KEY, "item").distinct())
+    scratch.release(touched)
+    return candidates
+
+
+def _copies(pairs: DataFrame, evidence: Evidence) -> DataFrame:
+    """The pairs whose best alignment counts as a copy, with that alignment."""
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            docs, items = (_sequences(batch[name], seed_words) for name in ("text", "item_text"))
-            score, start, end = np.array([_best_passage(*pair) for pair in zip(docs, items)]).T
-            full_score = MATCH * np.array([len(words) for words, _ in items])
+            docs = _sequences(batch["text"], evidence.seed_words)
+            items = _sequences(batch["item_text"], evidence.seed_words)
+            lengths = np.array([len(words) for words, _ in items])
+            best = np.zeros((len(batch), 3), np.int64)
+            is_copy = np.zeros(len(batch), bool)
+            for row, (doc, item) in enumerate(zip(docs, items)):
+                if evidence.is_copy(_score_ceiling(doc[0], item[0]), lengths[row]):
+                    best[row] = _best_passage(doc, item)
+                    is_copy[row] = evidence.is_copy(best[row, 0], lengths[row])
+            score, start, end = best.T
             found = {
                 "score": score,
-                "similarity": score / full_score,
+                "similarity": score / (MATCH * lengths),
                 "start_word": start,
                 "end_word": end,
             }
             keys = {name: batch[name] for name in ("doc_id", *ROW_KEY, "item")}
-            yield pa.record_batch(keys | found)
+            yield pa.record_batch(keys | found).filter(is_copy)
 
     found = "score long, similarity double, start_word long, end_word long"
     return pairs.mapInArrow(align, f"doc_id long, {ROW_KEY_SCHEMA}, item long, {found}")
 
 
 def _sequences(column: pa.Array, seed_words: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's words and n-grams."""
-    words = plain_words(column)
+    """Each text's words and n-grams. A text that stands in many pairs is cut up once."""
+    encoded = column.dictionary_encode()
+    words = plain_words(encoded.dictionary)
     grams, first = words.ngrams(seed_words)
     bounds = np.cumsum(words.counts)[:-1]
-    return list(zip(np.split(words.hashes, bounds), np.split(grams, first.searchsorted(bounds))))
+    cut = list(zip(np.split(words.hashes, bounds), np.split(grams, first.searchsorted(bounds))))
+    return [cut[index] for index in encoded.indices.to_pylist()]
+
+
+def _score_ceiling(doc_words: np.ndarray, item_words: np.ndarray) -> int:
+    """A score that no alignment exceeds: that of the best passage if word order did not matter."""
+    points = np.where(np.isin(doc_words, item_words), MATCH, -min(MISMATCH, GAP))
+    totals = np.append(0, np.cumsum(points))
+    return int(np.max(totals - np.minimum.accumulate(totals)))
 
 
 def _best_passage(

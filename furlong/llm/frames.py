@@ -73,7 +73,7 @@ def clean_text() -> Column:
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread: str) -> DataFrame:
-    """Left-join a table with one row per key, dealing each key's rows out by ``spread``.
+    """Left-join a lookup table, dealing each key's rows out by ``spread``.
 
     A lookup row is copied once for each salt that its key uses, so rare keys cost nothing extra.
     """

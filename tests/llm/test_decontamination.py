@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 
-from furlong.llm.decontamination import drop_contaminated, flag_contaminated, smith_waterman
+from furlong.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    smith_waterman,
+)
 from tests.compare import by_key
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, frame, with_clashing_columns
 
@@ -68,6 +73,39 @@ def test_an_item_that_leaked_into_a_third_of_the_corpus_is_caught_everywhere(spa
     assert sorted(row.text for row in kept.collect()) == wanted
 
 
+def test_a_passage_that_many_items_share_is_a_copy_of_each_of_them(spark):
+    writer = Writer()
+    passage = writer.prose(100)
+    items = [f"{passage} {writer.prose(10)}" for _ in range(40)]
+    held = [passage, writer.edited(passage, 10), items[7], " ".join(passage.split()[:12])]
+    texts = [f"{writer.prose(30)} {text} {writer.prose(30)}" for text in held]
+    docs = documents(spark, [*texts, *(writer.prose(200) for _ in range(50))])
+    benchmark = frame(spark, list(enumerate(items)), BENCHMARK)
+    flags = by_key(flag_contaminated(docs, benchmark), "doc_id")
+
+    found = {id_: (row.item_id, row.n_items) for id_, row in flags.items() if row.contaminated}
+    assert found == {0: (0, 40), 1: (0, 40), 2: (7, 40)}
+    assert (flags[0].similarity, flags[0].start_word, flags[0].end_word) == (100 / 110, 30, 130)
+    kept = drop_contaminated(docs, benchmark).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(3, 54))
+
+
+def test_variants_of_a_problem_match_as_if_every_pair_were_aligned(spark):
+    writer = Writer()
+    problem = writer.prose(24)
+    items = [writer.edited(problem, 1) for _ in range(40)]
+    texts = [problem, writer.edited(problem, 1), writer.edited(problem, 6), writer.prose(300)]
+    texts += [" ".join(problem.split()[:length]) for length in (11, 12, 13, 14)]
+    leaks = find_leaks(documents(spark, texts), frame(spark, list(enumerate(items)), BENCHMARK))
+    wanted = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := textbook_score(item.split(), text.split())) >= 24
+    ]
+    assert sorted((row.doc_id, row.item_id, row.score) for row in leaks.collect()) == wanted
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     benchmark = frame(spark, [(None, "a b c d")], BENCHMARK)
     assert flag_contaminated(documents(spark, []), benchmark).collect() == []
