@@ -6,7 +6,7 @@ Anything that is looked up by horse, person or race is partitioned by a hash of
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -53,8 +53,8 @@ class PartitionedTable:
         """A table in which the rows that agree on the hashed columns share a partition."""
         return cls(store, name, key, F.pmod(F.xxhash64(*hashed), F.lit(layout(store)[BUCKETS])))
 
-    def read(self, partitions: Container[int]) -> DataFrame:
-        """The stored rows of some partitions. The files of the others are not even listed."""
+    def read(self, partitions: Collection[int]) -> DataFrame:
+        """The stored rows of some partitions. Spark does not open the files of the others."""
         return self.store.load(self.store.version(self.name), partitions)
 
     def around(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:

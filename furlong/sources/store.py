@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -96,7 +96,7 @@ class TableStore:
         """A table as it is now, or the fallback if the store does not have it yet."""
         return self.read(name) if name in self else fallback
 
-    def load(self, version: Version, partitions: Container[int] | None = None) -> DataFrame:
+    def load(self, version: Version, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of a version, committed or not, or of only some of its partitions."""
         if not version.key or len(version.parts) == 1:
             return self._scan(version, version.parts, partitions)
@@ -209,20 +209,19 @@ class TableStore:
             return self._catalog
 
     def _scan(
-        self, version: Version, parts: Sequence[str], partitions: Container[int] | None
+        self, version: Version, parts: Sequence[str], partitions: Collection[int] | None
     ) -> DataFrame:
-        folders = [self.path_of(part) for part in parts]
+        schema = StructType.fromJson(json.loads(version.schema))
+        hidden = [] if PARTITION in schema.names else [PARTITION]
         if partitions is not None:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in files.list_names(self.spark, folder)
-                if name.startswith(f"{PARTITION}=") and int(name.split("=")[1]) in partitions
-            ]
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(version.schema)))
-        return reader.parquet(*folders, recursiveFileLookup=True)
-
-    def _patches(self, version: Version, partitions: Container[int] | None = None) -> DataFrame:
+            # A part without rows has no folders from which Spark could discover the column.
+            schema = schema.add(PARTITION, "long")
+        scans = [self.spark.read.schema(schema).parquet(self.path_of(part)) for part in parts]
+        if partitions is not None:
+            scans = [rows.where(_is_among(partitions)) for rows in scans]
+        return reduce(DataFrame.union, (rows.drop(*hidden) for rows in scans))
+
+    def _patches(self, version: Version, partitions: Collection[int] | None = None) -> DataFrame:
         numbered = (
             self._scan(version, [part], partitions).withColumn("_patch", F.lit(number))
             for number, part in enumerate(version.parts[1:])
@@ -231,5 +230,13 @@ class TableStore:
         return first_per_key(rows, version.key, F.desc("_patch")).drop("_patch")
 
 
+def _is_among(partitions: Collection[int]) -> Column:
+    """A filter on the partition column. A range may be huge, so it is given by its ends."""
+    number = F.col(PARTITION)
+    if isinstance(partitions, range) and partitions.step == 1:
+        return (number >= partitions.start) & (number < partitions.stop)
+    return number.isin(list(partitions)) | (number.isNull() & F.lit(None in partitions))
+
+
 def _without_nones(entries: Mapping[str, Any]) -> dict[str, Any]:
     return {name: entry for name, entry in entries.items() if entry is not None}

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from furlong.operators.skew import ROWS_PER_TASK_SETTING
 from furlong.session import build_session
@@ -67,6 +67,13 @@ def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     return TableStore(spark, str(tmp_path / "lake"))
 
 
+def scanned_files(rows: DataFrame) -> list[str]:
+    """The files that Spark hands to its tasks. ``inputFiles`` would also list those it prunes."""
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    tasks = [task for at in range(scans.size()) for task in scans.apply(at).inputRDD().partitions()]
+    return [file.urlEncodedPath() for task in tasks for file in task.files()]
+
+
 @pytest.fixture
 def files_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[int]]:
     """Collects, by table, the partitions whose files any store opens."""
@@ -74,7 +81,7 @@ def files_read(monkeypatch: pytest.MonkeyPatch) -> dict[str, set[int]]:
 
     def watched_load(*arguments):
         rows = load(*arguments)
-        paths = " ".join(rows.inputFiles())
+        paths = " ".join(scanned_files(rows))
         for table, partition in re.findall(r"/data/(\w+)-\w+/partition=(\d+)/", paths):
             opened[table].add(int(partition))
         return rows

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from furlong.operators.profile import literal_rows
 from furlong.sources import files
@@ -55,6 +57,20 @@ def test_patches_upsert_and_are_compacted(spark, store, size):
     assert len(store.version("scores").parts) == (2 if size == 5 else 3)
 
 
+@pytest.mark.parametrize("wanted", [{2, 3}, range(2, 2**31)])
+def test_spark_prunes_the_partitions_of_every_part(spark, store, files_read, capsys, wanted):
+    for rows in (spark.range(8), spark.range(0), spark.range(6, 12)):
+        patch = store.write("numbers", rows, F.col("id") % 4)
+        store.commit({"numbers": store.patched("numbers", patch, ["id"])})
+    some = store.load(store.version("numbers"), wanted)
+    some.explain()
+    assert re.search(r"PartitionFilters: \[[^\]]*partition", capsys.readouterr().out)
+    assert sorted(map(tuple, some.collect())) == [(2,), (3,), (6,), (7,), (10,), (11,)]
+    assert files_read["numbers"] == {2, 3}
+    assert store.load(store.version("numbers"), set()).collect() == []
+    assert sorted(map(tuple, store.read("numbers").collect())) == [(id_,) for id_ in range(12)]
+
+
 def test_only_unused_folders_of_the_same_run_are_deleted(spark, store):
     used, unused = store.write("used", spark.range(1)), store.write("unused", spark.range(1))
     store.commit({"used": used})
