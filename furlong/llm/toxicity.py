@@ -28,12 +28,10 @@ INDUCED_LEXICONS = 8
 # Vote patterns are counted on the cluster and collected, so their number needs a bound.
 MAX_VOTERS = 22
 
-# A word is telling if this share of the documents with it are toxic, if that many toxic documents
-# would hardly come together by chance, and if they are a noticeable part of all toxic ones.
+# A word is telling if this share of the documents with it are toxic, and if that many toxic
+# documents would hardly come together by chance.
 MIN_PRECISION = 0.9
 MAX_CHANCE = 0.002
-MIN_COVERAGE = 0.005
-MAX_TELLING_WORDS = 2000
 
 # Ridge penalties. Listed words mostly share one weight, which lets the rare ones count in full.
 OWN_PENALTY, SHARED_PENALTY = 3.0, 0.01
@@ -44,7 +42,7 @@ PADDING_WORDS = 100
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier over the densities of listed words, and the label model behind it."""
+    """A linear classifier over listed words and pattern votes, and the label model behind it."""
 
     voters: Voters
     label_model: LabelModel
@@ -54,13 +52,14 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id`` and ``score``, the chance that its text is toxic.
 
-        Only the text is read, all of it. A null or empty one scores like any without listed words.
+        Only the text is read, all of it. A null or empty one scores like any that has no listed
+        word and matches no pattern.
         """
-        word_lists, weights = self.word_lists, self.weights
+        voters, word_lists, weights = self.voters, self.word_lists, self.weights
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                scores = sigmoid(_features(batch["text"], word_lists).times(weights))
+                scores = sigmoid(_features(batch["text"], word_lists, voters).times(weights))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
         texts = docs.select(F.col("doc_id").cast("long"), clean_text())
@@ -107,7 +106,7 @@ def train_toxicity(
         drawn = texts.where(_is_drawn(F.col("text"), max_training_rows, docs.count()))
         training = _sample(_with_posterior(drawn, voters, label_model), max_training_rows, scratch)
         word_lists = [*voters.lexicons.values(), np.sort(_telling_words(training))]
-        return ToxicityModel(voters, label_model, word_lists, _fit(training, word_lists))
+        return ToxicityModel(voters, label_model, word_lists, _fit(training, word_lists, voters))
 
 
 def _is_drawn(key: Column, wanted: int, total: int) -> Column:
@@ -169,14 +168,13 @@ def _telling_words(sample: DataFrame) -> np.ndarray:
     total, toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic >= total:
         return np.empty(0, np.uint64)
-    needed = max(math.log(MAX_CHANCE) / math.log(toxic / total), MIN_COVERAGE * toxic)
+    needed = math.log(MAX_CHANCE) / math.log(toxic / total)
     telling = (
         sample.mapInArrow(count, "word long, docs long, toxic double")
         .groupBy("word")
         .agg(F.sum("docs").alias("docs"), F.round(F.sum("toxic"), 6).alias("toxic"))
         .where((F.col("toxic") >= needed) & (F.col("toxic") >= MIN_PRECISION * F.col("docs")))
         .orderBy(F.desc("toxic"), "word")
-        .limit(MAX_TELLING_WORDS)
     )
     return np.array([row.word for row in telling.collect()], np.int64).view(np.uint64)
 
@@ -209,36 +207,44 @@ def _with_posterior(texts: DataFrame, voters: Voters, model: LabelModel) -> Data
     return texts.select("text").mapInArrow(label, "text string, label double")
 
 
-def _features(texts: pa.Array, word_lists: list[np.ndarray]) -> SparseRows:
-    """Each listed word's density, their sum for each list and for all, and a constant.
+def _features(texts: pa.Array, word_lists: list[np.ndarray], voters: Voters) -> SparseRows:
+    """Each listed word's density, each list's sum, each pattern's vote, a total and a constant.
 
     A density grows with the logarithm of the count and falls with the root of the text's length, so
-    that one word said over and over weighs less than several different ones.
+    that one word said over and over weighs less than several different ones. In the total, a
+    pattern that votes counts like a listed word said once.
     """
     words, terms = plain_words(texts), np.unique(np.concatenate(word_lists))
     rows, index = find_terms(words, terms)
-    width = len(terms) + len(word_lists) + 2
+    first_pattern = len(terms) + len(word_lists)
+    total = first_pattern + len(voters.patterns)
+    width = total + 2
     found, counts = np.unique(rows * width + index, return_counts=True)
     rows, index = np.divmod(found, width)
-    density = (1 + np.log(counts)) / np.sqrt(1 + words.counts[rows] / PADDING_WORDS)
+    dilution = np.sqrt(1 + words.counts / PADDING_WORDS)
+    density = (1 + np.log(counts)) / dilution[rows]
 
-    cells = [found, np.arange(len(texts)) * width + width - 1]
-    values = [density, np.ones(len(texts))]
-    for column, listed in enumerate([*word_lists, terms], len(terms)):
+    cells = [found, rows * width + total, np.arange(len(texts)) * width + width - 1]
+    values = [density, density, np.ones(len(texts))]
+    for column, listed in enumerate(word_lists, len(terms)):
         is_listed = np.isin(terms, listed)[index]
         cells.append(rows[is_listed] * width + column)
         values.append(density[is_listed])
+    for column, votes in enumerate(voters.pattern_votes(texts), first_pattern):
+        matched = np.flatnonzero(votes)
+        cells += [matched * width + column, matched * width + total]
+        values += [np.ones(len(matched)), 1 / dilution[matched]]
     cells, place = np.unique(np.concatenate(cells), return_inverse=True)
     sums = np.bincount(place, np.concatenate(values))
     return SparseRows(*np.divmod(cells, width), sums, (len(texts), width))
 
 
-def _fit(training: DataFrame, word_lists: list[np.ndarray]) -> np.ndarray:
+def _fit(training: DataFrame, word_lists: list[np.ndarray], voters: Voters) -> np.ndarray:
     """Collect the few non-zero features of the bounded sample, and fit the classifier to them."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            features = _features(batch["text"], word_lists)
+            features = _features(batch["text"], word_lists, voters)
             bounds = features.rows.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch(
                 {
@@ -252,7 +258,7 @@ def _fit(training: DataFrame, word_lists: list[np.ndarray]) -> np.ndarray:
     schema = "family long, label double, columns array<long>, values array<double>"
     table = training.mapInArrow(describe, schema).toArrow().sort_by("family")
     _, labels, columns, values = (column.combine_chunks() for column in table.columns)
-    own = len(np.unique(np.concatenate(word_lists))) + len(word_lists)
+    own = len(np.unique(np.concatenate(word_lists))) + len(word_lists) + len(voters.patterns)
     penalties = np.repeat([OWN_PENALTY, SHARED_PENALTY], [own, 2])
     features = SparseRows(
         np.repeat(np.arange(len(table)), columns.value_lengths()),

@@ -88,6 +88,11 @@ class Voters:
         for lexicon in self.lexicons.values():
             hits = np.bincount(rows[np.isin(terms, lexicon)[index]], minlength=len(texts))
             votes.append((hits > 0) & (hits * WORDS_PER_HIT >= words.counts))
-        for pattern in self.patterns.values():
-            votes.append(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
-        return np.column_stack(votes)
+        return np.column_stack([*votes, *self.pattern_votes(texts)])
+
+    def pattern_votes(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each pattern, a mask of the texts that match it."""
+        return [
+            pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+            for pattern in self.patterns.values()
+        ]

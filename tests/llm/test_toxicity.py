@@ -10,7 +10,7 @@ from furlong.llm.arrays import plain_words
 from furlong.llm.label_model import LabelModel
 from furlong.llm.logistic import SparseRows, fit_logistic, sigmoid
 from furlong.llm.toxicity import train_toxicity
-from furlong.llm.voters import Voters
+from furlong.llm.voters import Voters, word_hashes
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, frame, with_clashing_columns
 
 # All abuse here is made up for the tests. The second list is in no language and in no lexicon.
@@ -92,6 +92,30 @@ def test_without_labels_the_classifier_learns_words_that_keep_bad_company(spark)
     assert clean < 0.1 and unlisted > 0.5
 
 
+def test_telling_words_are_learned_however_many_and_however_small_their_share(spark):
+    writer = Writer()
+    # Made-up insults: 2,100 that are in ten toxic documents each, and one that is in 6 of 1,506.
+    common = [f"grak{number}" for number in range(2100)]
+    abuse = [common[number % 150 :: 150] for number in range(1500)] + [["zurg"]] * 6
+    texts = [" ".join(f"{writer.prose(10)} {word}" for word in words) for words in abuse]
+    texts += [writer.prose(40) for _ in range(9000)]
+    known = [(doc_id, int(doc_id < len(abuse))) for doc_id in range(len(texts))]
+    model = train_toxicity(documents(spark, texts), frame(spark, known, "doc_id long, toxic int"))
+    assert np.isin(word_hashes(["zurg"]), model.voters.terms).all()
+    assert np.isin(word_hashes(common), model.voters.terms).all()
+
+
+def test_a_threat_counts_although_none_of_its_words_is_listed(spark):
+    writer = Writer()
+    # A made-up threat, and its words in a harmless order, which keeps them off every list.
+    threat, harmless = "I will kill you, drop dead", "dead you drop will kill I"
+    texts = [f"{laced(writer, LISTED_INSULTS)} {threat * (number % 2)}" for number in range(120)]
+    texts += [f"{laced(writer, [])} {harmless}" for _ in range(600)]
+    model = train_toxicity(documents(spark, texts))
+    threatening, reordered, empty = scores(spark, model, [threat, harmless, ""])
+    assert reordered == empty < 0.1 and threatening > 0.5
+
+
 def test_no_documents_give_an_undecided_model(spark):
     nothing = documents(spark, [])
     model = train_toxicity(nothing, frame(spark, [], "doc_id long, toxic int"))
