@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from furlong.operators.skew import ROWS_PER_TASK_SETTING
+from furlong.operators.skew import ROWS_PER_PARTITION_SETTING, ROWS_PER_TASK_SETTING
 from furlong.session import build_session
 from furlong.sources.store import TableStore
 from tests.racing import Meetings, awkward_meetings
@@ -32,6 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "Australia/Sydney",
         "spark.sql.shuffle.partitions": "2",
@@ -100,6 +101,17 @@ def compiled(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, value)
 
 
+@pytest.fixture
+def tiny_partitions(spark: SparkSession) -> Iterator[None]:
+    """Plan for small tables as for large ones: in counted partitions, and without broadcasts."""
+    settings = {ROWS_PER_PARTITION_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for setting, value in settings.items():
+        spark.conf.set(setting, value)
+    yield
+    for setting in settings:
+        spark.conf.unset(setting)
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a task so small that the busy horses, people and races of small tables count as hot."""
