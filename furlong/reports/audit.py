@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.features.career import travel
@@ -55,33 +55,33 @@ def point_in_time_audit(spark: SparkSession, folder: str, cut: date = DEFAULT_CU
     """
     tables = FolderTables(spark, folder)
     needed = [*FORM_FACTS, "result_id", "location"]
-    history = Scratch(spark, "audit").stage(runs(tables).select(*needed))
-    builds = {
-        "prior": partial(_from_earlier_races, tables.skew),
-        "whole_history": partial(_from_all_races, tables.skew),
-    }
-    return audit(history, builds, cut)
+    history = Scratch(spark, "audit", compact=True).stage(runs(tables).select(*needed))
+    variants = {"prior": _from_earlier_races, "whole_history": _from_all_races}
 
+    def builds(role: str) -> dict[str, Build]:
+        return {name: partial(build, tables.skew, role) for name, build in variants.items()}
 
-def _from_earlier_races(skew: Skew, rows: DataFrame) -> DataFrame:
+    # Each role is audited apart, so that no shuffle carries the keys and counts of the others.
+    return stack(audit(history, builds(role), cut) for role in ROLES)
+
+
+def _from_earlier_races(skew: Skew, role: str, rows: DataFrame) -> DataFrame:
     def audited(history: History) -> Columns:
-        wins = {
-            f"{role}_wins": bonus(
-                F.col(f"{role}_slug").isNotNull(), past_here(history, role).count(won())
-            )
-            for role in ROLES
-        }
-        return wins | {"cross_region": travel(history)["is_cross_region_horse"]}
+        wins = past_here(history, role).count(won())
+        features = {f"{role}_wins": bonus(F.col(f"{role}_slug").isNotNull(), wins)}
+        if role == "horse":
+            features["cross_region"] = travel(history)["is_cross_region_horse"]
+        return features
 
     return per_run(rows, skew, audited, keep=["result_id"])
 
 
-def _from_all_races(skew: Skew, rows: DataFrame) -> DataFrame:
-    travelled = (F.min("location") != F.max("location")).alias("cross_region")
-    built = skew.join(rows, rows.groupBy("horse_slug").agg(travelled), "horse_slug")
-    for role in ROLES:
-        keys = [f"{role}_slug", "location"]
-        wins = rows.where(won()).groupBy(*keys).agg(F.count("*").alias(f"{role}_wins"))
-        built = skew.join(built, wins, *keys)
-    counts = [or_else(f"{role}_wins", 0).alias(f"{role}_wins") for role in ROLES]
-    return built.select("result_id", *counts, "cross_region")
+def _from_all_races(skew: Skew, role: str, rows: DataFrame) -> DataFrame:
+    keys = [f"{role}_slug", "location"]
+    careers = rows.groupBy(*keys).agg(F.count_if(won()).alias("wins"))
+    features = [or_else("wins", 0).alias(f"{role}_wins")]
+    if role == "horse":
+        countries = F.count("*").over(Window.partitionBy("horse_slug"))
+        careers = careers.withColumn("cross_region", countries > 1)
+        features.append(F.col("cross_region"))
+    return skew.join(rows, careers, *keys).select("result_id", *features)
