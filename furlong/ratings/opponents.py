@@ -7,14 +7,18 @@ rivals' mean rating, rounded to a whole point.
 Every race depends on earlier races of other horses, so a replay in date order would take a Spark
 job per racing day. Instead the whole history is *swept* repeatedly: each sweep replays all
 careers in parallel against the rivals' ratings from the sweep before. Influence only runs forward
-in time, so everything before the first race that a sweep moved is final. It is set aside, and the
-next sweep replays only the rest. The sweeps come to rest, typically after about ten, on exactly
-the race-by-race result.
+in time, so everything before the first race that a sweep moved is final, and the next sweep replays
+only the rest. The sweeps come to rest, typically after about ten, on exactly the race-by-race
+result.
+
+The runs are stored once by career and once by race, and stay there. Only the amounts by which
+ratings moved travel between the two, so a sweep shuffles less as the ratings settle.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import date
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +27,10 @@ from pyspark.sql import functions as F
 from furlong.functions.arithmetic import nearest_whole, or_else, ratio
 from furlong.functions.racing import RATING_LIMITS, RUN_KEY, STARTING_RATING
 from furlong.functions.rules import Columns
-from furlong.operators.field import with_field_totals, with_rivals_below
+from furlong.operators.field import with_rivals_below
 from furlong.operators.history import History, with_history
-from furlong.operators.profile import stack
-from furlong.operators.skew import Skew
+from furlong.operators.skew import Skew, dealt
+from furlong.session import freeing_shuffles
 from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables, RacingTables
 from furlong.sources.views import plain_runs
@@ -39,28 +43,39 @@ POINTS_FOR_TENFOLD_ODDS = 400
 # A career is replayed in stints of at most this many runs, so no list grows with the data.
 STINT_RUNS = 256
 
+# The runs of a stint fill the slots from 0 on. This one stands for the rating that it opens on.
+OPENING_SLOT = -1
+
 # What is fixed about a run. Sorting by the first column puts a career in order.
 RUN_FACTS = ("run_number", "race_id", "race_date", "final_position", "total_runners", "score")
 
 
 def rate_against_opponents(tables: RacingTables, stint_runs: int = STINT_RUNS) -> DataFrame:
     """The rating before and after every run, with the rivals' mean and the score behind it."""
-    scratch = Scratch(tables.spark, "opponent-ratings")
-    start = F.lit(STARTING_RATING)
-    ratings = _scored_runs(tables).withColumns({"before": start, "after": start})
-    settled, swept = [], None
-    for number in count(1):
-        earlier, swept = swept, scratch.stage(_sweep(ratings, tables.skew, stint_runs))
-        scratch.release(earlier)
-        moved_on = F.when(F.col("moved"), F.col("race_date"))
-        rows, first_moved = swept.agg(F.count("*"), F.min(moved_on)).first()
-        logger.info("sweep %d replayed %d runs", number, rows)
-        if first_moved is None:
-            break
-        is_final = F.col("race_date") < F.lit(first_moved)
-        settled.append(scratch.stage(swept.where(is_final)))
-        ratings = swept.where(~is_final)
-    return stack([*settled, swept]).select(
+    scratch, skew = Scratch(tables.spark, "opponent-ratings", compact=True), tables.skew
+    with freeing_shuffles(tables.spark):
+        stints = scratch.bucketed(_stints(tables, stint_runs), "stint", skew.partitions)
+        entrants = stints.select("horse_slug", F.inline("runs")).select(*RUN_KEY, "run_number")
+        entrants = scratch.bucketed(entrants, "race_id", skew.buckets("race_id"))
+
+        due, swept, first_moved = stints.withColumns(_unrated()), None, None
+        for number in count(1):
+            replayed = _sweep(due, first_moved)
+            earlier, swept = swept, scratch.bucketed(replayed, "stint", skew.partitions)
+            scratch.release(earlier)
+            rows, first_moved = swept.agg(F.sum("unsettled"), F.min("moved_on")).first()
+            logger.info("sweep %d covered %d unsettled runs", number, rows or 0)
+            rated = stints.join(swept.hint("shuffle_hash"), "stint")
+            if first_moved is None:
+                break
+            due = rated.join(_shifts(rated, entrants, skew, stint_runs), "stint", "left")
+        scratch.release(entrants)
+
+    def with_ratings(run: Column, slot: Column) -> Column:
+        path = F.col("path")
+        return _faced(run, slot).withField("before", path[slot]).withField("after", path[slot + 1])
+
+    return rated.select("horse_slug", F.inline(F.transform("runs", with_ratings))).select(
         *RUN_KEY,
         "race_date",
         F.col("final_position").alias("position"),
@@ -91,37 +106,88 @@ def _scored_runs(tables: RacingTables) -> DataFrame:
     return rows.select("horse_slug", *RUN_FACTS)
 
 
-def _sweep(ratings: DataFrame, skew: Skew, stint_runs: int) -> DataFrame:
-    """Replay every stint against the rivals' ratings so far, and mark the ratings that moved."""
-    fields = with_field_totals(ratings, skew, {"field_total": F.sum("before")})
-    rivals = ratio(F.col("field_total") - F.col("before"), F.col("total_runners") - 1)
-    run = F.struct(*RUN_FACTS, rivals.alias("rivals"), "before", "after")
-
-    # The last run of a stint also goes to the next stint, which opens on its rating. Where
-    # that run is already settled, so is the rating that the first remaining run starts from.
-    own_stint = F.floor(F.col("run_number") / stint_runs)
-    next_run_stint = F.floor((F.col("run_number") + 1) / stint_runs)
-    is_own = F.col("stint") == own_stint
-    carried = F.max(F.when(~is_own, F.col("after"))).alias("carried")
-    opening = F.coalesce("carried", F.get("runs", 0)["before"])
-    stints = (
-        fields.withColumn("stint", F.explode(F.sequence(own_stint, next_run_stint)))
-        .repartition("horse_slug", "stint")
-        .groupBy("horse_slug", "stint")
-        .agg(F.sort_array(F.collect_list(F.when(is_own, run))).alias("runs"), carried)
-        .withColumn("path", F.aggregate("runs", F.array(opening), _after_run))
-    )
+def _stint_of(run_number: Column, stint_runs: int) -> Column:
+    return F.concat_ws("/", "horse_slug", F.floor(run_number / stint_runs)).alias("stint")
+
+
+def _stints(tables: RacingTables, stint_runs: int) -> DataFrame:
+    """One row per stint, with its ``runs`` in order."""
+    rows = _scored_runs(tables).select("*", _stint_of(F.col("run_number"), stint_runs))
+    runs = F.sort_array(F.collect_list(F.struct(*RUN_FACTS))).alias("runs")
+    return dealt(rows, tables.skew.partitions, "stint").groupBy("stint", "horse_slug").agg(runs)
+
+
+def _unrated() -> Columns:
+    """A stint before the first sweep.
+
+    ``path`` is its opening rating and that after each run. ``fields`` has, for each run, the sum of
+    the ratings that all the runners took into the race.
+    """
+    return {
+        "path": F.array_repeat(F.lit(STARTING_RATING), F.size("runs") + 1),
+        "fields": F.transform("runs", lambda run: run["total_runners"] * STARTING_RATING),
+        "shifts": F.create_map().cast("map<int,bigint>"),
+    }
+
 
-    def replayed(old: Column, index: Column) -> Column:
-        before, after = F.col("path")[index], F.col("path")[index + 1]
-        return F.struct(
-            *(old[name].alias(name) for name in (*RUN_FACTS, "rivals")),
-            before.alias("before"),
-            after.alias("after"),
-            ((before != old["before"]) | (after != old["after"])).alias("moved"),
+def _faced(run: Column, slot: Column) -> Column:
+    """A run with the mean rating of its ``rivals``."""
+    rivals = ratio(F.col("fields")[slot] - F.col("path")[slot], run["total_runners"] - 1)
+    return run.withField("rivals", rivals)
+
+
+def _sweep(stints: DataFrame, since: date | None) -> DataFrame:
+    """Replay the stints that have ``shifts`` from a date on, and note the ``moves`` they make."""
+    path, replayed, shifts = F.col("path"), F.col("replayed"), F.col("shifts")
+
+    def shifted(value: Column, slot: Column) -> Column:
+        return value + or_else(F.try_element_at(shifts, slot), 0)
+
+    def has_moved(_run: Column, slot: Column) -> Column:
+        return (replayed[slot] != path[slot]) | (replayed[slot + 1] != path[slot + 1])
+
+    final = F.filter("runs", lambda run: run["race_date"] < F.lit(since))
+    settled, unsettled = F.col("settled"), F.size("runs") - F.col("settled")
+    opening = F.array(shifted(path[0], F.lit(OPENING_SLOT)).cast("int"))
+    known = F.when(settled == 0, opening).otherwise(F.slice(path, 1, settled + 1))
+    rest = F.slice(F.transform("runs", _faced), settled + 1, unsettled)
+    replay = F.when(shifts.isNull(), path).otherwise(F.aggregate(rest, known, _after_run))
+    moves = F.zip_with(replayed, path, lambda new, old: new - old)
+    return (
+        stints.withColumns({"fields": F.transform("fields", shifted), "settled": F.size(final)})
+        .withColumn("replayed", replay)
+        .select(
+            "stint",
+            "fields",
+            replayed,
+            unsettled.alias("unsettled"),
+            F.when(replayed != path, moves).alias("moves"),
+            F.when(replayed != path, F.filter("runs", has_moved)[0]["race_date"]).alias("moved_on"),
         )
+        .withColumnRenamed("replayed", "path")
+    )
 
-    return stints.select("horse_slug", F.inline(F.transform("runs", replayed)))
+
+def _shifts(stints: DataFrame, entrants: DataFrame, skew: Skew, stint_runs: int) -> DataFrame:
+    """For each stint that a move reaches, how far its fields and its opening shift, by slot."""
+    moved, shift = stints.where(F.col("moves").isNotNull()), F.col("shift")
+    moves = F.arrays_zip(F.col("runs.race_id").alias("race_id"), F.col("moves").alias("shift"))
+    races = moved.select(F.inline(moves)).where(F.col("race_id").isNotNull() & (shift != 0))
+    races = races.groupBy("race_id").agg(F.sum(shift).alias("shift"))
+    fields = skew.join(entrants, races.hint("shuffle_hash"), "race_id").where(shift.isNotNull())
+    number = F.col("run_number")
+    slot = (number % stint_runs).cast("int").alias("slot")
+
+    # A full stint hands its last rating on to the next one.
+    openings = moved.where(F.size("runs") == stint_runs).select(
+        _stint_of(F.element_at("runs", -1)["run_number"] + 1, stint_runs),
+        F.lit(OPENING_SLOT).alias("slot"),
+        F.element_at("moves", -1).alias("shift"),
+    )
+    shifts = fields.select(_stint_of(number, stint_runs), slot, shift).unionByName(openings)
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "shift"))).alias("shifts")
+    shifts = dealt(shifts, skew.partitions, "stint")
+    return shifts.groupBy("stint").agg(by_slot).hint("shuffle_hash")
 
 
 def _after_run(path: Column, run: Column) -> Column:
