@@ -59,7 +59,7 @@ def apply_batches(
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > store.note(last_applied, -1):
-            with Scratch(store.spark, name) as scratch:
+            with Scratch(store.spark, name, compact=True) as scratch:
                 store.commit(work(batch, scratch), {last_applied: number} | layout(store))
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
