@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from furlong.features.suitability import specialist_flags
+from furlong.features.suitability import specialist_flags, track_and_distance_record
 from furlong.operators.skew import ROWS_PER_PARTITION_SETTING, partitions_for
 from tests.compare import assert_same, expected
 
@@ -14,7 +14,7 @@ def test_partitions_grow_with_the_rows(spark, rows):
     assert rows / partitions_for(spark, rows) <= 500_000
 
 
-@pytest.mark.parametrize("query", [specialist_flags])
+@pytest.mark.parametrize("query", [specialist_flags, track_and_distance_record])
 def test_replanning_does_not_merge_the_partitions(spark, awkward, tiny_partitions, compiled, query):
     rows = query(spark, awkward)
     sizes = rows.selectExpr("spark_partition_id() AS task", "*").toPandas().groupby("task").size()
