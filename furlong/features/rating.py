@@ -55,7 +55,8 @@ def with_rating(rows: DataFrame, tables: RacingTables) -> DataFrame:
 
 def with_bare_rating(rows: DataFrame, tables: RacingTables) -> DataFrame:
     """Like :func:`with_rating`, but without the count and the shuffle that it costs."""
-    return _attach(rows, delivered_ratings(tables).select(*RUN_KEY, "elo_before"))
+    ratings = delivered_ratings(tables).select(*RUN_KEY, "elo_before")
+    return _attach(rows, tables.skew.gathered(ratings, "race_id"))
 
 
 def outcome_bias(roles: Sequence[str], history: History) -> Columns:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.features.form import activity, last_five, momentum
@@ -24,7 +25,9 @@ from furlong.functions.arithmetic import clamp, or_else
 from furlong.functions.racing import FIRST_PLACEHOLDER, ROLES, RUN_KEY, placed, won
 from furlong.functions.rules import Columns, named
 from furlong.operators.field import with_field_totals
-from furlong.operators.history import History, with_history
+from furlong.operators.history import History, per_run
+from furlong.operators.skew import Skew
+from furlong.session import joining_in_place
 from furlong.sources.scratch import Scratch
 from furlong.sources.tables import RacingTables
 from furlong.sources.views import runs
@@ -39,6 +42,14 @@ LONGEST_TELLING_MARGIN = 20.0
 
 LABEL_COLUMNS = (*RUN_KEY, "race_date", "final_position", "total_runners")
 
+# The columns of a run that the inputs are made from.
+SOURCE_COLUMNS = (
+    *LABEL_COLUMNS,
+    *("result_id", "location", "jockey_slug", "trainer_slug", "horse_elo", "is_elo_default"),
+    *("barrier", "weight", "win_odds", "margin", "position_800m", "position_400m"),
+)
+RUNNER_KEY = ["race_id", "runner"]
+
 
 class Inputs(NamedTuple):
     """Stored model inputs, one row per run, and the names of each kind of input."""
@@ -73,39 +84,67 @@ def relative_finish() -> Column:
 
 
 def model_inputs(tables: RacingTables, scratch: Scratch) -> Inputs:
-    """Build and store the inputs. What is known of a runner is taken relative to its field."""
-    base = runs(tables)
-    rows = with_history(base, tables.skew, _records)
-    records = {name: F.col(name) for name in rows.columns if name not in base.columns}
-    runner, market, in_race = records | _on_the_day(), _market(), _in_race()
+    """Build and store the inputs. What is known of a runner is taken relative to its field.
+
+    The runs stay where they are stored, by race. Only the few columns behind a horse's, jockey's
+    or trainer's record are shuffled, and only its totals come back.
+    """
+    skew = tables.skew
+    rated = with_bare_rating(runs(tables), tables).select(*SOURCE_COLUMNS, _runner(skew))
+    with joining_in_place(tables.spark):
+        rows = base = scratch.bucketed(rated, "race_id", skew.buckets("race_id"))
+    for role in ROLES:
+        totals = per_run(base, skew, partial(_totals, role), keep=RUNNER_KEY)
+        rows = rows.join(skew.gathered(totals, "race_id"), RUNNER_KEY)
+    runner, market, in_race = _records() | _on_the_day(), _market(), _in_race()
 
-    rows = with_bare_rating(rows, tables)
     compared = runner | market
     means = {f"mean_{name}": F.avg(value) for name, value in compared.items()}
     edges = {name: value - F.col(f"mean_{name}") for name, value in compared.items()}
     race = {"log_field_size": F.log("total_runners")}
-    rows = with_field_totals(rows, tables.skew, means)
-    stored = scratch.stage(rows.select(*LABEL_COLUMNS, *named(edges | race | in_race)))
+    rows = with_field_totals(rows, skew, means)
+    with joining_in_place(tables.spark):
+        stored = scratch.stage(rows.select(*LABEL_COLUMNS, *named(edges | race | in_race)))
+    scratch.release(base)
     return Inputs(stored, [*runner, *race], list(market), list(in_race))
 
 
-def _records(history: History) -> Columns:
-    records = {
-        "recent_position": or_else(last_five(history)["last_5_avg_position"], MIDFIELD_POSITION),
-        "momentum": momentum(history),
-        "freshness": activity(history)["form_recency_score"],
-    }
-    outcomes = {
+def _runner(skew: Skew) -> Column:
+    """What tells the runs of a race apart: a small number, unless a race is too large to count."""
+    number = F.row_number().over(Window.partitionBy("race_id").orderBy("horse_slug"))
+    return (F.col("horse_slug") if skew.splits("race_id") else number).alias("runner")
+
+
+def _outcomes() -> dict[str, tuple[Column, float]]:
+    """What a record adds up, each with its value in an average run."""
+    return {
         "wins": (won().cast("int"), EXPECTED_WIN_RATE),
         "places": (placed().cast("int"), EXPECTED_PLACE_RATE),
         "finishes": (relative_finish(), 0.0),
     }
+
+
+def _totals(role: str, history: History) -> Columns:
+    past = past_here(history, role)
+    totals = {f"{role}_total_{name}": past.sum(value) for name, (value, _) in _outcomes().items()}
+    totals[f"{role}_total_runs"] = past.count()
+    if role != "horse":
+        return totals
+    return totals | {
+        "recent_position": or_else(last_five(history)["last_5_avg_position"], MIDFIELD_POSITION),
+        "momentum": momentum(history),
+        "freshness": activity(history)["form_recency_score"],
+    }
+
+
+def _records() -> Columns:
+    records = {name: F.col(name) for name in ("recent_position", "momentum", "freshness")}
     for role in ROLES:
-        past, is_named = past_here(history, role), F.col(f"{role}_slug").isNotNull()
-        records[f"{role}_experience"] = F.when(is_named, F.log1p(past.count())).otherwise(0)
-        for name, (outcome, average) in outcomes.items():
-            total = or_else(past.sum(outcome), 0) + average * PRIOR_RUNS
-            smoothed = total / (past.count() + PRIOR_RUNS)
+        earlier, is_named = F.col(f"{role}_total_runs"), F.col(f"{role}_slug").isNotNull()
+        records[f"{role}_experience"] = F.when(is_named, F.log1p(earlier)).otherwise(0)
+        for name, (_, average) in _outcomes().items():
+            total = or_else(f"{role}_total_{name}", 0) + average * PRIOR_RUNS
+            smoothed = total / (earlier + PRIOR_RUNS)
             records[f"{role}_{name}"] = F.when(is_named, smoothed).otherwise(average)
     return records
 

@@ -40,7 +40,7 @@ class WinScores(NamedTuple):
 
 def score_winners(tables: RacingTables, split: date = DEFAULT_SPLIT) -> WinScores:
     """Train on the runs before ``split``, without odds, and score those from then on."""
-    scratch = Scratch(tables.spark, "win-model")
+    scratch = Scratch(tables.spark, "win-model", compact=True)
     inputs = model_inputs(tables, scratch)
     chances = _held_out_chances(inputs, inputs.pre_race, split)
     fields = with_field_totals(chances, tables.skew, {"field_chance": F.sum("chance")})
@@ -75,7 +75,7 @@ def leakage_model_check(spark: SparkSession, folder: str, split: date = DEFAULT_
 
     The leaky model shows what cheating looks like. A clean one that comes close to it leaks too.
     """
-    with Scratch(spark, "leakage-check") as scratch:
+    with Scratch(spark, "leakage-check", compact=True) as scratch:
         inputs = model_inputs(FolderTables(spark, folder), scratch)
         feature_sets = {"clean": inputs.pre_race, "leaky": inputs.pre_race + inputs.in_race}
 
