@@ -29,7 +29,7 @@ class FinishScores(NamedTuple):
 
 def predict_finishes(tables: RacingTables, split: date = DEFAULT_SPLIT) -> FinishScores:
     """Train on the runs before ``split`` and predict the position and rank of the later ones."""
-    scratch = Scratch(tables.spark, "finish-model")
+    scratch = Scratch(tables.spark, "finish-model", compact=True)
     inputs = model_inputs(tables, scratch)
     columns = inputs.pre_race + inputs.market
     training, relative = inputs.training(split, columns, relative_finish()), F.lit(0.0)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from furlong.models import winner
+from furlong.models import finish, winner
 
 MODELS = [
     winner.win_probability_model,
+    finish.finish_position_model,
 ]
 
 
