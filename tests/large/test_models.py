@@ -9,6 +9,7 @@ from furlong.models import finish, winner
 MODELS = [
     winner.win_probability_model,
     finish.finish_position_model,
+    winner.leakage_model_check,
 ]
 
 
