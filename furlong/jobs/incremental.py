@@ -8,11 +8,10 @@ read from the earliest month that changed, and never before it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furlong.functions.arithmetic import or_else
@@ -20,8 +19,9 @@ from furlong.functions.racing import HORSE_HERE, RUN_KEY, finished, won
 from furlong.functions.rules import Columns, any_of, bonus, first_match, named
 from furlong.operators.field import with_field_size
 from furlong.operators.history import History, with_history
-from furlong.operators.merge import add_up, settle_repeats, upsert
+from furlong.operators.merge import add_up, settle_repeats
 from furlong.operators.skew import Skew
+from furlong.session import joining_in_place
 from furlong.sources.partitions import AFTER_ALL_MONTHS, PartitionedTable, layout, race_month
 from furlong.sources.schemas import RESULTS
 from furlong.sources.scratch import Scratch
@@ -65,14 +65,18 @@ def refresh_features(
     until = max(until, since or until)
     features = PartitionedTable.by_month(store, RUN_FEATURES, RUN_KEY)
     has_race, fate = F.col("race_date").isNotNull(), F.col("fate")
+    buckets = tables.skew.buckets("race_id")
 
-    with Scratch(store.spark, "incremental") as scratch:
-        offered = scratch.stage(_offered(tables, store, since, until))
+    with Scratch(store.spark, "incremental", compact=True) as scratch:
+        offered = scratch.bucketed(_offered(tables, store, since, until), "race_id", buckets)
         arrived = offered.where(has_race)
         if until == since and arrived.isEmpty():
             return {"cut_off": since, "rows_written": 0, "pending": offered.count()}
-        settled = settle_repeats(features.around(arrived), arrived, RUN_KEY)
-        changes = scratch.stage(settled.where(fate.isin("accepted", "displaced")))
+        if since:
+            settled = settle_repeats(features.around(arrived), arrived, RUN_KEY)
+            changes = scratch.stage(settled.where(fate.isin("accepted", "displaced")))
+        else:
+            changes = scratch.bucketed(_first_accepted(arrived), "race_id", buckets)
 
         versions = {PENDING: store.write(PENDING, offered.where(~has_race).select(*SCRAPED_FACTS))}
         restarts = {RACE: _restart_points(changes, RACE)}
@@ -88,7 +92,9 @@ def refresh_features(
             stored = features.read(range(first_month, AFTER_ALL_MONTHS))
             rows = scratch.stage(_changed_rows(stored, rows, restarts, tables.skew, scratch))
         else:
-            rows = _with_counts(rows, tables.skew, lambda group: F.col(group[0]).isNotNull())
+            for group in (RACE, TRAINER_HERE, HORSE_HERE):
+                rows = _with_counts(rows, tables.skew, group, F.col(group[0]).isNotNull())
+            rows = rows.select(*FACTS, *FEATURE_GROUPS)
         versions[RUN_FEATURES] = features.patched(rows)
         store.commit(versions, {CUT_OFF: until.isoformat()} | layout(store))
         written = (rows if since else changes).count()
@@ -128,7 +134,16 @@ def _offered(
     due = results(tables).where(F.col("horse_slug").isNotNull() & finished() & is_due)
     due = due.select(*SCRAPED_FACTS)
     races = race_card(tables).select("race_id", "race_date", "location")
-    return tables.skew.join(due.unionByName(store.read_or(PENDING, due.limit(0))), races, "race_id")
+    due = due.unionByName(store.read_or(PENDING, due.limit(0)))
+    due, races = (tables.skew.gathered(rows, "race_id") for rows in (due, races))
+    return tables.skew.join(due, races, "race_id")
+
+
+def _first_accepted(arrived: DataFrame) -> DataFrame:
+    """With nothing stored to displace, the lowest id of a run stands without leaving its race."""
+    place = F.rank().over(Window.partitionBy(*RUN_KEY).orderBy("result_id"))
+    placed = arrived.where(F.col("result_id").isNotNull()).withColumn("_place", place)
+    return placed.where(F.col("_place") == 1).drop("_place").withColumn("fate", F.lit("accepted"))
 
 
 def _history_counts() -> Columns:
@@ -136,18 +151,19 @@ def _history_counts() -> Columns:
     return {"total_races": F.lit(True), "wins": won(), "trainer_prior_runs": F.lit(True)}
 
 
-def _with_counts(rows: DataFrame, skew: Skew, belongs: Callable[[Group], Column]) -> DataFrame:
-    """The features, counted among and given to only the rows that belong to each group."""
+def _with_counts(rows: DataFrame, skew: Skew, group: Group, belongs: Column) -> DataFrame:
+    """One group's features, counted among and given to only the rows that belong to it."""
+    if group == RACE:
+        return with_field_size(rows, skew)
 
     def counts(history: History) -> Columns:
-        features = {}
-        for name, is_counted in _history_counts().items():
-            group = FEATURE_GROUPS[name]
-            earlier = history.of(*group).count(belongs(group) & is_counted)
-            features[name] = F.when(belongs(group), earlier)
-        return features
+        return {
+            name: F.when(belongs, history.of(*group).count(belongs & is_counted))
+            for name, is_counted in _history_counts().items()
+            if FEATURE_GROUPS[name] == group
+        }
 
-    return with_history(with_field_size(rows, skew), skew, counts)
+    return with_history(rows, skew, counts)
 
 
 def _monthly_totals(store: TableStore, group: Group) -> PartitionedTable:
@@ -195,17 +211,30 @@ def _changed_rows(
     skew: Skew,
     scratch: Scratch,
 ) -> DataFrame:
-    """The new runs, and the stored runs whose features the new ones alter."""
-    rows = upsert(stored.select(*FACTS, F.struct(*FEATURE_GROUPS).alias("old")), accepted, RUN_KEY)
-    for group, points in restarts.items():
-        rows = skew.join(rows, points, *group)
-    stale = scratch.stage(rows.where(any_of(map(_is_stale, restarts))))
+    """The new runs, and the stored runs whose features the new ones alter.
 
+    A group is counted again right where its rows met its restart points, which spares a shuffle.
+    """
+    rows = stored.select(*FACTS, F.struct(*FEATURE_GROUPS).alias("old"))
+    replaced = skew.gathered(accepted.select(*RUN_KEY), "race_id")
+    rows = skew.gathered(rows, "race_id").join(replaced, list(RUN_KEY), "left_anti")
+    rows = rows.unionByName(skew.gathered(accepted, "race_id"), allowMissingColumns=True)
+    for group in (RACE, HORSE_HERE, TRAINER_HERE):
+        points = skew.gathered(restarts[group], group[0])
+        rows = skew.join(skew.gathered(rows, group[0]), points, *group)
+        if group == TRAINER_HERE:
+            with joining_in_place(rows.sparkSession):
+                rows = scratch.stage(rows.where(any_of(map(_is_stale, restarts))))
+        rows = _with_counts(rows, skew, group, _is_stale(group)).withColumns(_recounted(group))
+    differs = ~F.struct(*FEATURE_GROUPS).eqNullSafe(F.col("old"))
+    return rows.where(differs).select(*FACTS, *FEATURE_GROUPS)
+
+
+def _recounted(group: Group) -> Columns:
+    """A group's features: the new counts on top of the settled ones, or else the stored values."""
     totals = {name: F.col(name) + or_else(f"settled_{name}", 0) for name in _history_counts()}
-    recounted = _with_counts(stale, skew, _is_stale).withColumns(totals)
-    features = {
-        name: F.when(_is_stale(group), F.col(name)).otherwise(F.col("old")[name])
-        for name, group in FEATURE_GROUPS.items()
+    return {
+        name: F.when(_is_stale(group), totals.get(name, F.col(name))).otherwise(F.col("old")[name])
+        for name in FEATURE_GROUPS
+        if FEATURE_GROUPS[name] == group
     }
-    differs = ~F.struct(*named(features)).eqNullSafe(F.col("old"))
-    return recounted.where(differs).select(*FACTS, *named(features))
