@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from furlong.features.pace import with_timed_calls
 from furlong.features.style import usual_style
-from furlong.features.timing import figure_of_this_run, with_finish_time
+from furlong.features.timing import TIMED_FACTS, figure_of_this_run, with_finish_time
 from furlong.functions.arithmetic import ratio
 from furlong.functions.racing import RUN_KEY, recorded
 from furlong.functions.rules import Columns, bonus, named
 from furlong.operators.history import with_history
+from furlong.session import joining_in_place
+from furlong.sources.scratch import Scratch
 from furlong.sources.tables import FolderTables
 from furlong.sources.views import runs
 
@@ -26,6 +28,9 @@ def in_race_review(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = FolderTables(spark, folder)
     rows = with_finish_time(with_timed_calls(runs(tables), tables), tables)
+    # The runs meet both feeds where they lie, by race, and are stored as the figures read twice.
+    with joining_in_place(spark):
+        rows = Scratch(spark, "timed-runs", compact=True).stage(rows.select(*TIMED_FACTS))
     rows = with_history(rows, tables.skew, figure_of_this_run, usual_style)
     return rows.select(*RUN_KEY, *named(_review()))
 
