@@ -27,6 +27,9 @@ from furlong.operators.skew import Skew, dealt, splittable
 # A chunk is this many times as long as the look back, so about 2% of the rows are copied.
 CHUNK_LENGTH_IN_DEPTHS = 50
 
+# Each lookback sorts a task's rows once more. From this many on, the tasks are made smaller.
+MANY_SORTS = 3
+
 WindowFunction = Callable[[WindowSpec], Column]
 
 
@@ -95,7 +98,8 @@ def with_lookbacks(rows: DataFrame, skew: Skew, lookbacks: Sequence[Lookback]) -
             result = _join_back(result, days, [*lookback.keys, "race_date"])
 
     for entity, group in _by_entity(whole).items():
-        result = dealt(result, skew.partitions, entity)
+        layout = skew.finer if len(group) >= MANY_SORTS else skew
+        result = dealt(result, layout.partitions, entity)
         for lookback in group:
             if lookback.day_spans:
                 result = result.withColumns(_day_counts(lookback, F.lit(1)))

@@ -20,3 +20,9 @@ def test_replanning_does_not_merge_the_partitions(spark, awkward, tiny_partition
     sizes = rows.selectExpr("spark_partition_id() AS task", "*").toPandas().groupby("task").size()
     assert sizes.max() <= int(spark.conf.get(ROWS_PER_PARTITION_SETTING)) < sizes.sum()
     assert_same(rows, expected(query.__name__, awkward))
+
+
+def test_five_sorts_in_a_task_get_a_quarter_of_the_rows(spark, awkward, tiny_partitions):
+    rows = specialist_flags(spark, awkward)
+    limit = int(spark.conf.get(ROWS_PER_PARTITION_SETTING))
+    assert rows.count() / rows.rdd.getNumPartitions() <= limit / 4
