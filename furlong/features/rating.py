@@ -55,7 +55,7 @@ def with_rating(rows: DataFrame, tables: RacingTables) -> DataFrame:
 
 def with_bare_rating(rows: DataFrame, tables: RacingTables) -> DataFrame:
     """Like :func:`with_rating`, but without the count and the shuffle that it costs."""
-    ratings = delivered_ratings(tables).select(*RUN_KEY, "elo_before")
+    ratings = delivered_ratings(tables, by_race=True).select(*RUN_KEY, "elo_before")
     return _attach(rows, tables.skew.gathered(ratings, "race_id"))
 
 

@@ -45,7 +45,7 @@ def predict_finishes(tables: RacingTables, split: date = DEFAULT_SPLIT) -> Finis
     rows = with_rivals_below(rows, tables.skew, {"ahead": [predicted, F.col("horse_slug")]})
     rows = rows.withColumn("predicted_rank", (F.col("ahead") + 1).cast("int")).drop("ahead")
     scored = scratch.stage(rows)
-    scratch.release(inputs.rows)
+    scratch.release(inputs.stored)
 
     misses = [F.avg(F.abs(guess - F.col("final_position"))) for guess in (predicted, midfield)]
     error, midfield_error = scored.agg(*misses).first()

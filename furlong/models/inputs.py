@@ -52,12 +52,13 @@ RUNNER_KEY = ["race_id", "runner"]
 
 
 class Inputs(NamedTuple):
-    """Stored model inputs, one row per run, and the names of each kind of input."""
+    """Model inputs, one row per run, the names of each kind, and the stage they are read from."""
 
     rows: DataFrame
     pre_race: list[str]
     market: list[str]
     in_race: list[str]
+    stored: DataFrame
 
     def training(self, split: date, columns: Sequence[str], label: Column) -> DataFrame:
         """The runs before the split, with the ``features`` and ``label`` that MLlib fits."""
@@ -87,7 +88,8 @@ def model_inputs(tables: RacingTables, scratch: Scratch) -> Inputs:
     """Build and store the inputs. What is known of a runner is taken relative to its field.
 
     The runs stay where they are stored, by race. Only the few columns behind a horse's, jockey's
-    or trainer's record are shuffled, and only its totals come back.
+    or trainer's record are shuffled, and only its totals come back. These are stored with the
+    field's means; the differences, which would not compress, are taken on reading.
     """
     skew = tables.skew
     rated = with_bare_rating(runs(tables), tables).select(*SOURCE_COLUMNS, _runner(skew))
@@ -104,9 +106,10 @@ def model_inputs(tables: RacingTables, scratch: Scratch) -> Inputs:
     race = {"log_field_size": F.log("total_runners")}
     rows = with_field_totals(rows, skew, means)
     with joining_in_place(tables.spark):
-        stored = scratch.stage(rows.select(*LABEL_COLUMNS, *named(edges | race | in_race)))
+        stored = scratch.stage(rows.drop("result_id", "location", "runner"))
     scratch.release(base)
-    return Inputs(stored, [*runner, *race], list(market), list(in_race))
+    rows = stored.select(*LABEL_COLUMNS, *named(edges | race | in_race))
+    return Inputs(rows, [*runner, *race], list(market), list(in_race), stored)
 
 
 def _runner(skew: Skew) -> Column:

@@ -46,7 +46,7 @@ def score_winners(tables: RacingTables, split: date = DEFAULT_SPLIT) -> WinScore
     fields = with_field_totals(chances, tables.skew, {"field_chance": F.sum("chance")})
     probability = (F.col("chance") / F.col("field_chance")).alias("win_probability")
     scored = scratch.stage(fields.select(*RUN_KEY, "won", probability))
-    scratch.release(inputs.rows)
+    scratch.release(inputs.stored)
     auc = area_under_roc(scored, "win_probability")
     logger.info("held-out area under the ROC curve: %s", auc)
     return WinScores(scored, auc)

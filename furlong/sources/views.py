@@ -109,9 +109,14 @@ def margins(tables: RacingTables) -> DataFrame:
     return _per_runner(tables.read(MARGINS))
 
 
-def delivered_ratings(tables: RacingTables) -> DataFrame:
-    """The outside rater's rows, one per race and horse."""
+def delivered_ratings(tables: RacingTables, by_race: bool = False) -> DataFrame:
+    """The outside rater's rows, one per race and horse.
+
+    With ``by_race`` they are picked where their race's runs lie, unless a race has too many.
+    """
     rated = tables.read(RATINGS).where(F.col("horse_slug").isNotNull())
+    if by_race and not tables.skew_of(RATINGS).splits("race_id"):
+        rated = tables.skew.gathered(rated, "race_id")
     return first_per_key(rated, RUN_KEY, "id")
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from furlong.models import finish, winner
+from furlong.models.inputs import model_inputs
+from furlong.sources.scratch import Scratch
+from furlong.sources.tables import FolderTables
 
 MODELS = [
     winner.win_probability_model,
@@ -17,3 +20,11 @@ MODELS = [
 def test_what_no_record_needs_is_shuffled_once(spark, awkward, shuffles, model):
     assert not model(spark, awkward).isEmpty()
     assert sum("barrier" in columns for columns in shuffles) == 1
+
+
+def test_ratings_move_once_and_no_difference_from_the_field_is_stored(spark, awkward, shuffles):
+    with Scratch(spark, "test") as scratch:
+        inputs = model_inputs(FolderTables(spark, awkward), scratch)
+        stored = spark.read.parquet(*inputs.rows.inputFiles()).columns
+    assert sum("elo_before" in columns for columns in shuffles) == 1
+    assert "jockey_wins" in set(inputs.pre_race) - set(stored)
