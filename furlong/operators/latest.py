@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.functions.racing import RUN_ORDER
+from furlong.functions.racing import RUN_KEY, RUN_ORDER
 from furlong.functions.rules import Columns, named
-from furlong.operators.skew import Skew
+from furlong.operators.skew import Skew, dealt
 from furlong.session import shuffle_partitions
 
 PARTITIONS_PER_SALT = 256
@@ -25,6 +25,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return _top(rows, keys, order, 1, "_place").drop("_place")
 
 
+def first_per_runner(rows: DataFrame, skew: Skew, row_id: str) -> DataFrame:
+    """The row with the lowest id of each horse in each race, picked in tasks of bounded size.
+
+    The rows are left by race unless some race is too large. If some horse is too large as well,
+    one runner may have more copies than a task can hold, so they are thinned in slices first.
+    """
+    if not (skew.partitions and skew.splits("race_id")):
+        return first_per_key(skew.gathered(rows, "race_id"), RUN_KEY, row_id)
+
+    def first(candidates: DataFrame, *keys: str) -> DataFrame:
+        return first_per_key(dealt(candidates, skew.partitions, *keys), keys, row_id)
+
+    if skew.splits("horse_slug"):
+        is_hot = skew.is_hot("race_id") & skew.is_hot("horse_slug")
+        salt = F.when(is_hot, F.pmod(F.xxhash64(row_id), F.lit(skew.finer.partitions)))
+        rows = first(rows.withColumn("_salt", salt), *RUN_KEY, "_salt").drop("_salt")
+    return first(rows, *RUN_KEY)
+
+
 def latest_runs(rows: DataFrame, keys: Sequence[str], depth: int) -> DataFrame:
     """The latest ``depth`` runs of each group, numbered from 1 in a ``recency`` column.
 

@@ -91,18 +91,16 @@ class Skew:
     @cached_property
     def partitions(self) -> int | None:
         """How many partitions a shuffle of the table needs; None if the table is small."""
-        return partitions_for(self._rows.sparkSession, self._estimated_rows)
+        is_large = partitions_for(self._rows.sparkSession, self._estimated_rows)
+        return self._counted_partitions() if is_large else None
 
     @cached_property
     def finer(self) -> Skew:
-        """The same groups in smaller partitions, for steps that need much memory per row.
-
-        Here the rows are counted too, as files that compress well hold more than their size says.
-        """
+        """The same groups in smaller partitions, for steps that need much memory per row."""
         if not self.partitions:
             return self
-        finer, row_count = copy.copy(self), max(self._estimated_rows, self._rows.count())
-        finer.partitions = partitions_for(self._rows.sparkSession, row_count * FINER_BY)
+        finer = copy.copy(self)
+        finer.partitions = self._counted_partitions(FINER_BY)
         finer.finer, finer._hot_values = finer, self._hot_values
         return finer
 
@@ -132,10 +130,12 @@ class Skew:
             return runs.join(per_key, list(keys), "left")
         if keys[0] not in self._hot_values:
             return runs.join(splittable(per_key), list(keys), "left")
-        salts = min(shuffle_partitions(runs.sparkSession) * 4, MAX_SALTS)
-        salts = F.when(self.is_hot(keys[0]), salts).otherwise(1)
+        tasks = max(shuffle_partitions(runs.sparkSession), self.partitions or 0)
+        salts = F.when(self.is_hot(keys[0]), min(tasks * 4, MAX_SALTS)).otherwise(1)
         salted = runs.withColumn("_salt", F.pmod(F.hash(*RUN_KEY), salts))
         copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        if self.partitions:
+            salted, copies = (dealt(side, tasks, *keys, "_salt") for side in (salted, copies))
         return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
     @cached_property
@@ -160,6 +160,18 @@ class Skew:
 
         return F.aggregate(F.lit(strides), F.lit(0), advance)
 
+    def _counted_partitions(self, finer_by: int = 1) -> int:
+        """The partitions of a large table, never more than it has rows.
+
+        Its rows are counted, as files can hold many more, or far fewer, than their size says.
+        """
+        row_count = max(self._estimated_rows, self._row_count) * finer_by
+        return min(partitions_for(self._rows.sparkSession, row_count), max(self._row_count, 1))
+
+    @cached_property
+    def _row_count(self) -> int:
+        return self._rows.count()
+
     def _era_starts(self) -> list[dict]:
         """Evenly spaced races, read from a sample whose size does not grow with the table."""
         eras = min(max(math.ceil(self._estimated_rows / self._rows_per_task), MIN_ERAS), MAX_ERAS)

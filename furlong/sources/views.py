@@ -18,7 +18,7 @@ from furlong.functions.racing import RUN_KEY, draw_group, finished
 from furlong.functions.rules import Columns
 from furlong.functions.text import first_pattern
 from furlong.operators.field import with_field_size
-from furlong.operators.latest import first_per_key
+from furlong.operators.latest import first_per_key, first_per_runner
 from furlong.sources.schemas import MARGINS, RACES, RATINGS, RESULTS, SECTIONALS, TRACKS
 from furlong.sources.tables import RacingTables
 
@@ -75,7 +75,7 @@ def entries(tables: RacingTables) -> DataFrame:
 def first_scrapes(tables: RacingTables, qualifies: Column, races: DataFrame) -> DataFrame:
     """The first qualifying scrape of each horse in each of the races, with ``total_runners``."""
     rows = results(tables).where(F.col("horse_slug").isNotNull() & qualifies)
-    rows = first_per_key(tables.skew.gathered(rows, "race_id"), RUN_KEY, "result_id")
+    rows = first_per_runner(rows, tables.skew, "result_id")
     rows = with_field_size(rows, tables.skew)
     # Spark overestimates a joined race card and would rather broadcast the much larger runs.
     rows = tables.skew.join(rows, races.drop("track_info").hint("merge"), "race_id")
