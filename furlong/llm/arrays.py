@@ -48,6 +48,11 @@ class Texts:
 
     def tokens(self, alphabet: bytes) -> Tokens:
         """The longest runs of the alphabet's bytes. None continues into the next text."""
+        starts, ends, rows, counts = self.token_spans(alphabet)
+        return Tokens(hash_spans(self.data, starts, ends), starts, ends, rows, counts)
+
+    def token_spans(self, alphabet: bytes) -> tuple[np.ndarray, ...]:
+        """The starts, ends, rows and counts of :meth:`tokens`, without the cost of hashing them."""
         inside = self._within(alphabet)
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
@@ -56,7 +61,7 @@ class Texts:
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         counts = np.diff(np.searchsorted(starts, self.bounds))
         rows = np.repeat(np.arange(len(counts)), counts)
-        return Tokens(hash_spans(self.data, starts, ends), starts, ends, rows, counts)
+        return starts, ends, rows, counts
 
     def _within(self, alphabet: bytes) -> np.ndarray:
         return np.frombuffer(self.data.translate(alphabet), bool)

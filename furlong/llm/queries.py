@@ -26,6 +26,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 SHARDS = 8
 FOLDS = 5
+PASSAGE_WORDS = 51
 
 
 def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -129,11 +130,18 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    return deduplicate_passages(read_table(spark, sf_dir, "documents")).select(
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest.
+
+    ``n_repeated`` counts the removed bytes together with those of repeated passages of over 50
+    words. Such a passage is not removed if it has under 400 bytes.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    repeated = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, at: n + at.end - at.start)
+    return deduplicate_passages(docs, min_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated.alias("n_repeated"),
     )

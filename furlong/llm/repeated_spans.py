@@ -5,11 +5,15 @@ that suffix. Equal windows elect equal beginnings, so contexts are sorted by the
 compared with their neighbours, a bounded chunk at a time. A run of contexts that may continue in
 another chunk, as that of a very common passage does, also sends its distinct windows to be compared
 by hash across the cluster.
+
+A passage of many short words can have too few bytes to be cut. Its windows of words travel in the
+same contexts, and those that repeat are reported.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,41 +25,65 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from furlong.llm import arrays
 from furlong.llm.arrays import Texts
 from furlong.llm.frames import ROW_KEY, beside_texts, row_key
-from furlong.llm.suffix_index import Anchors, SuffixIndex, prefix_hashes, prefixes
+from furlong.llm.suffix_index import (
+    BYTES,
+    ELECTION_WINDOWS,
+    KINDS,
+    Anchors,
+    SuffixIndex,
+    prefix_hashes,
+    prefixes,
+    word_runs,
+)
 from furlong.session import shuffle_partitions
 from furlong.sources.scratch import Scratch
 
 KEY_FIELDS = dict.fromkeys(ROW_KEY, pa.int64())
 
+# Where a context's byte windows and its word windows lie in the document. Its text covers both.
+EDGES = ["start", "end", "words_start", "words_end"]
+
 # A context without a prefix and a text is already known to be repeated.
 CONTEXT = pa.schema(
-    KEY_FIELDS
-    | {"start": pa.int64(), "end": pa.int64(), "prefix": pa.binary(), "text": pa.binary()}
+    KEY_FIELDS | dict.fromkeys(EDGES, pa.int64()) | {"prefix": pa.binary(), "text": pa.binary()}
 )
 # Either packed windows that are still to be compared, or packed repeated spans of one document.
 FINDING = pa.schema(
     {"bucket": pa.int64(), "entries": pa.binary()} | KEY_FIELDS | {"spans": pa.binary()}
 )
 SPANS = pa.schema(KEY_FIELDS | {"spans": pa.binary()})
+SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_bytes": pa.int64(),
-        "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "spans": SPAN_LIST,
         "kept": pa.binary(),
+        "repeats": SPAN_LIST,
     }
 )
 
 WINDOW = np.dtype(
-    [("hash", "u8"), ("row_id", "i8"), ("row_hash", "i8"), ("start", "i4"), ("is_settled", "?")]
+    [
+        ("hash", "u8"),
+        ("row_id", "i8"),
+        ("row_hash", "i8"),
+        ("kind", "i1"),
+        ("start", "i4"),
+        ("end", "i4"),
+        ("is_settled", "?"),
+    ]
 )
 
 BUCKETS_PER_PARTITION = 4
 
 
-def deduplicate_passages(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
+def deduplicate_passages(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, min_words: int | None = None
+) -> DataFrame:
     """Index all documents, in batches of consecutive ids, and :func:`cut_repeats` from them."""
-    index = SuffixIndex(docs.sparkSession, Scratch(docs.sparkSession, "index").path, min_length)
+    folder = Scratch(docs.sparkSession, "index").path
+    index = SuffixIndex(docs.sparkSession, folder, min_length, min_words=min_words)
     doc_id, shares = F.col("doc_id"), [number / batches for number in range(batches)]
     quantiles = docs.agg(F.percentile_approx(doc_id, shares)).first()[0] or []
     limits = sorted(set(quantiles[1:]))
@@ -75,10 +103,14 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     overlap or lie in one document, but never cross from one into the next. Strings count as equal
     when their 64-bit hashes are.
 
+    ``repeats`` are the maximal spans of all that was found, removed or not: ``spans``, and each run
+    of the index's ``min_words`` whole words that also stands anywhere else, byte for byte. ASCII
+    white space separates words. Such a run is only reported, and has no effect on ``kept``.
+
     A null text is empty, ids may be null, repeated rows are copies of each other, and other columns
     are ignored.
     """
-    length, matches = index.min_length, index.matches()
+    length, words, matches = index.min_length, index.min_words, index.matches()
     buckets = max(
         arrays.buckets_for(matches.count() * length // 2),
         BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession),
@@ -87,21 +119,21 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     texts = docs.select(*row_key(), F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     offsets = matches.groupBy(ROW_KEY).agg(F.collect_set("offset").alias("offsets"))
 
-    contexts = _contexts(texts.join(beside_texts(offsets), ROW_KEY), length)
-    order = ["prefix", F.xxhash64("text"), *ROW_KEY, "start", "end"]
-    findings = _scan(contexts.orderBy(order), length, buckets)
-    spans = _settle(findings, length).groupBy(ROW_KEY).agg(F.collect_set("spans").alias("spans"))
+    contexts = _contexts(texts.join(beside_texts(offsets), ROW_KEY), length, words)
+    order = ["prefix", F.xxhash64("text"), *ROW_KEY, *EDGES]
+    findings = _scan(contexts.orderBy(order), length, words, buckets)
+    spans = _settle(findings).groupBy(ROW_KEY).agg(F.collect_set("spans").alias("spans"))
     marked = texts.join(beside_texts(spans), ROW_KEY, "left")
     return marked.mapInArrow(_cut, from_arrow_schema(RESULT))
 
 
-def _contexts(matched: DataFrame, length: int) -> DataFrame:
+def _contexts(matched: DataFrame, length: int, words: int | None = None) -> DataFrame:
     """The context of every matched suffix. Of equal ones in a slice, one keeps its text."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             texts = Texts.of(batch["text"])
-            anchors = Anchors.of(texts, length)
+            anchors = Anchors.of(texts, length, words)
             rows = np.repeat(np.arange(len(batch)), batch["offsets"].value_lengths())
             places = texts.bounds[rows] + batch["offsets"].flatten().to_numpy()
             is_matched = np.isin(
@@ -109,7 +141,7 @@ def _contexts(matched: DataFrame, length: int) -> DataFrame:
                 prefix_hashes(texts, rows, places),
             )
             chosen = np.flatnonzero(is_matched)
-            volume = np.cumsum(anchors.ends[chosen] - anchors.starts[chosen])
+            volume = np.cumsum(np.ptp(anchors.spans[chosen], axis=(1, 2)))
             for _, part in arrays.grouped(volume // (4 * arrays.SLICE_BYTES), chosen):
                 yield from _context_rows(batch.select(ROW_KEY), texts, anchors, part)
 
@@ -121,78 +153,124 @@ def _context_rows(
     keys: pa.RecordBatch, texts: Texts, anchors: Anchors, chosen: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     def rows_of(rows: np.ndarray, spans: np.ndarray, *content: pa.Array | list) -> pa.RecordBatch:
-        start, end = spans.T - texts.bounds[rows]
-        return pa.record_batch([*keys.take(rows).columns, start, end, *content], CONTEXT)
-
-    rows = anchors.rows[chosen]
-    spans = np.column_stack([anchors.starts[chosen], anchors.ends[chosen]])
-    is_repeated, is_first = arrays.find_repeats(arrays.hash_spans(texts.data, *spans.T))
-    contents = [texts.data[start:end] for start, end in spans[is_first].tolist()]
+        edges = spans.reshape(-1, len(EDGES)).T - texts.bounds[rows]
+        return pa.record_batch([*keys.take(rows).columns, *edges, *content], CONTEXT)
+
+    rows, spans = anchors.rows[chosen], anchors.spans[chosen]
+    starts, ends = spans.min(axis=(1, 2)), spans.max(axis=(1, 2))
+    layout = spans.reshape(-1, len(EDGES)).T - starts
+    hashes = reduce(arrays.combine, layout, arrays.hash_spans(texts.data, starts, ends))
+    is_repeated, is_first = arrays.find_repeats(hashes)
+    contents = [texts.data[start:end] for start, end in zip(starts[is_first], ends[is_first])]
     beginnings = prefixes(texts, anchors.places[chosen[is_first]])
     yield rows_of(rows[is_first], spans[is_first], beginnings, contents)
     for row, own in arrays.grouped(rows[is_repeated], spans[is_repeated]):
-        merged = arrays.merge_spans(*own.T)
+        merged = np.concatenate([_merge_kind(own, kind) for kind in KINDS])
         nothing = pa.nulls(len(merged), pa.binary())
         yield rows_of(np.full(len(merged), row), merged, nothing, nothing)
 
 
-def _scan(contexts: DataFrame, length: int, buckets: int) -> DataFrame:
+def _merge_kind(spans: np.ndarray, kind: int) -> np.ndarray:
+    """The union of some anchors' spans of one kind, with those of the other kind left empty."""
+    own = spans[:, kind]
+    union = arrays.merge_spans(*own[own[:, 0] < own[:, 1]].T)
+    merged = np.zeros_like(spans[: len(union)])
+    merged[:, kind] = union
+    return merged
+
+
+def _scan(contexts: DataFrame, length: int, words: int | None, buckets: int) -> DataFrame:
     """Compare the windows within each chunk of the sorted contexts."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.slices(batches):
-            texts = Texts.of(chunk["text"])
-            row_id, row_hash, start, end = (column.to_numpy() for column in chunk.columns[:4])
-            counts = np.maximum(np.diff(texts.bounds) - length + 1, 0)
-            rows = np.repeat(np.arange(len(chunk)), counts)
-            starts = arrays.spread(start, counts)
-            hashes = arrays.hash_windows(texts.data, length)
-            hashes = hashes[arrays.spread(texts.bounds[:-1], counts)]
+    def compare(chunk: pa.RecordBatch) -> Iterator[dict]:
+        texts = Texts.of(chunk["text"])
+        row_id, row_hash = (chunk[name].to_numpy() for name in ROW_KEY)
+        spans = np.stack([chunk[name].to_numpy() for name in EDGES]).reshape(len(KINDS), 2, -1)
+        shift = texts.bounds[:-1] - spans.min(axis=(0, 1))
+        is_known = np.diff(texts.bounds) == 0
+        by_bytes, by_words = np.where(is_known, 0, spans + shift)
+        windows = [_byte_windows(texts, *by_bytes, length)]
+        if words:
+            windows.append(_word_windows(texts, *by_words, length, words))
+
+        outermost = chunk["prefix"].take([0, len(chunk) - 1])
+        may_continue = pc.is_in(chunk["prefix"], outermost).to_numpy(zero_copy_only=False)
+        for kind, (rows, starts, ends, hashes) in zip(KINDS, windows):
             is_repeated, is_first = arrays.find_repeats(hashes)
-
-            edges = chunk["prefix"].take([0, len(chunk) - 1])
-            may_continue = pc.is_in(chunk["prefix"], edges).to_numpy(zero_copy_only=False)
             sent = np.flatnonzero(is_first & may_continue[rows])
-            fields = [hashes[sent], row_id[rows[sent]], row_hash[rows[sent]], starts[sent]]
-            windows = np.rec.fromarrays([*fields, is_repeated[sent]], WINDOW)
-            findings = arrays.pack(windows, buckets)
+            owners = rows[sent]
+            fields = [hashes[sent], row_id[owners], row_hash[owners], np.full(len(sent), kind)]
+            fields += [starts[sent] - shift[owners], ends[sent] - shift[owners], is_repeated[sent]]
+            yield from arrays.pack(np.rec.fromarrays(fields, WINDOW), buckets)
+
+            runs = _runs(rows[is_repeated], starts[is_repeated], ends[is_repeated])
+            runs[1:] -= shift[runs[0]]
+            start, end = spans[kind]
+            known = np.flatnonzero(is_known & (start < end))
+            owners, *edges = np.hstack([runs, [known, start[known], end[known]]])
+            kinds = np.full(len(owners), kind)
+            for found in _span_rows(row_id[owners], row_hash[owners], kinds, *edges):
+                yield found | {"bucket": found["row_hash"] % buckets}
 
-            known = np.flatnonzero(counts == 0)
-            runs = _runs(rows[is_repeated], starts[is_repeated], length)
-            owners, *spans = np.hstack([runs, [known, start[known], end[known]]])
-            for found in _span_rows(row_id[owners], row_hash[owners], *spans):
-                findings.append(found | {"bucket": found["row_hash"] % buckets})
-            yield pa.RecordBatch.from_pylist(findings, FINDING)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.slices(batches):
+            yield pa.RecordBatch.from_pylist(list(compare(chunk)), FINDING)
 
     return contexts.mapInArrow(scan, from_arrow_schema(FINDING))
 
 
-def _settle(findings: DataFrame, length: int) -> DataFrame:
+def _byte_windows(
+    texts: Texts, low: np.ndarray, high: np.ndarray, length: int
+) -> tuple[np.ndarray, ...]:
+    """The row, start, end and hash of each byte window between its text's two limits."""
+    counts = np.maximum(high - low - length + 1, 0)
+    rows, starts = np.repeat(np.arange(len(counts)), counts), arrays.spread(low, counts)
+    hashes = [
+        arrays.hash_windows(texts.data[origin : origin + ELECTION_WINDOWS + length - 1], length)
+        for origin in range(0, len(texts.data) + 1, ELECTION_WINDOWS)
+    ]
+    return rows, starts, starts + length, np.concatenate(hashes)[starts]
+
+
+def _word_windows(
+    texts: Texts, low: np.ndarray, high: np.ndarray, length: int, words: int
+) -> tuple[np.ndarray, ...]:
+    """The row, start, end and hash of each word window between its text's two limits."""
+    starts, ends, rows, _ = tokens = texts.token_spans(arrays.NON_SPACE)
+    # Words are hashed in pairs, so that the white space between them counts.
+    hashes, covered = arrays.hash_spans(texts.data, starts[:-1], ends[1:]), 1
+    while covered < words - 1:
+        step = min(covered, words - 1 - covered)
+        hashes, covered = arrays.combine(hashes[:-step], hashes[step:]), covered + step
+    first, spans = word_runs(tokens, length, words)
+    rows = rows[first]
+    is_own = (spans[:, 0] >= low[rows]) & (spans[:, 1] <= high[rows])
+    return rows[is_own], *spans[is_own].T, hashes[first[is_own]]
+
+
+def _settle(findings: DataFrame) -> DataFrame:
     """The spans found so far, and those of the windows whose twin was in another chunk."""
 
     def settle(bucket: pa.Table) -> pa.Table:
         windows = arrays.unpack(bucket["entries"], WINDOW)
         found = windows[arrays.find_repeats(windows["hash"])[0] & ~windows["is_settled"]]
-        starts = found["start"].astype(np.int64)
-        rows = _span_rows(found["row_id"], found["row_hash"], starts, starts + length)
+        rows = _span_rows(*(found[name] for name in (*ROW_KEY, "kind", "start", "end")))
         earlier = bucket.select(SPANS.names).drop_null().cast(SPANS)
         return pa.concat_tables([earlier, pa.Table.from_pylist(rows, SPANS)])
 
     return findings.groupBy("bucket").applyInArrow(settle, from_arrow_schema(SPANS))
 
 
-def _runs(rows: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The row, start and end of each run of consecutive windows."""
+def _runs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The row, start and end of each run of windows that touch."""
     breaks = np.ones(len(rows) + 1, bool)
-    breaks[1:-1] = (np.diff(rows) != 0) | (np.diff(starts) != 1)
-    return np.stack([rows[breaks[:-1]], starts[breaks[:-1]], starts[breaks[1:]] + length])
+    breaks[1:-1] = (np.diff(rows) != 0) | (starts[1:] > ends[:-1])
+    return np.stack([rows[breaks[:-1]], starts[breaks[:-1]], ends[breaks[1:]]])
 
 
-def _span_rows(
-    row_id: np.ndarray, row_hash: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> list[dict]:
-    """One row of packed spans for each document."""
-    table = np.column_stack([row_id, starts, ends])
+def _span_rows(row_id: np.ndarray, row_hash: np.ndarray, *spans: np.ndarray) -> list[dict]:
+    """One row of packed spans for each document. A span is a kind, a start and an end."""
+    table = np.column_stack([row_id, *spans])
     return [
         {"row_id": int(own[0, 0]), "row_hash": key, "spans": own[:, 1:].astype("i4").tobytes()}
         for key, own in arrays.grouped(row_hash, table)
@@ -207,10 +285,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_one(doc_id: int | None, text: bytes, packed: list[bytes] | None) -> dict:
-    spans = []
+    spans = repeats = []
     if packed:
-        found = np.frombuffer(b"".join(packed), "i4").reshape(-1, 2)
-        spans = [tuple(span) for span in arrays.merge_spans(*found.T).tolist()]
+        found = np.frombuffer(b"".join(packed), "i4").reshape(-1, 3)
+        spans, repeats = _union(found[found[:, 0] == BYTES, 1:]), _union(found[:, 1:])
     edges = [0, *(edge for span in spans for edge in span), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-    return {"doc_id": doc_id, "n_bytes": len(text), "spans": spans, "kept": kept}
+    return dict(zip(RESULT.names, (doc_id, len(text), spans, kept, repeats)))
+
+
+def _union(spans: np.ndarray) -> list[tuple[int, int]]:
+    return [tuple(span) for span in arrays.merge_spans(*spans.T).tolist()]

@@ -1,7 +1,8 @@
 """A family of suffix arrays that grows by batches, in the manner of Bentley and Saxe (1980).
 
 The arrays are sparse. Every window of ``min_length`` bytes elects one suffix by its content alone,
-so two equal windows elect suffixes that begin alike, and no long match can pass unseen.
+so two equal windows elect suffixes that begin alike, and no long match can pass unseen. Where an
+index is given ``min_words``, every shorter run of so many words is a window too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.arrays import Texts, combine, find_repeats, hash_spans, hash_windows, slices
+from furlong.llm.arrays import (
+    NON_SPACE,
+    Texts,
+    combine,
+    find_repeats,
+    hash_spans,
+    hash_windows,
+    slices,
+)
 from furlong.llm.frames import ROW_KEY, ROW_KEY_SCHEMA, for_few_files, row_key
 from furlong.operators.skew import splittable
 from furlong.session import shuffle_partitions
@@ -34,34 +43,52 @@ PLACE_SCHEMA = f"{ROW_KEY_SCHEMA}, offset int"
 # Windows are examined so many at a time, which keeps the working arrays in the processor's cache.
 ELECTION_WINDOWS = 1 << 15
 
+# A window is a number of bytes or a number of words.
+KINDS = BYTES, WORDS = range(2)
+
 
 @dataclass(frozen=True)
 class Anchors:
-    """The elected suffixes of some texts, each with the span of the windows that elect it.
+    """The elected suffixes of some texts, each with the spans of the windows that elect it.
 
-    All positions count from the start of the first text.
+    ``spans[anchor, kind]`` is a start and an end. Both are the anchor's place if no window of that
+    kind elects it. All positions count from the start of the first text.
     """
 
     rows: np.ndarray
     places: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
+    spans: np.ndarray
 
     @classmethod
-    def of(cls, texts: Texts, length: int) -> Anchors:
+    def of(cls, texts: Texts, length: int, words: int | None = None) -> Anchors:
         """In each window, the leftmost suffix whose first bytes have the smallest hash."""
-        firsts = places = np.empty(0, np.int64)
-        origins = range(0, len(texts.data) - length + 1, ELECTION_WINDOWS)
-        if origins:
-            firsts, places = np.hstack([_elect(texts.data, origin, length) for origin in origins])
-        is_new = np.diff(places, prepend=-1) > 0
-        firsts, places = firsts[is_new], places[is_new]
-        rows = np.searchsorted(texts.bounds, places, "right") - 1
-        starts = np.maximum(firsts, texts.bounds[rows])
-        reach = np.append(firsts + length - 1, len(texts.data))[1:]
-        ends = np.minimum(reach, texts.bounds[rows + 1])
-        in_text = ends - starts >= length
-        return cls(rows[in_text], places[in_text], starts[in_text], ends[in_text])
+        runs = np.empty((0, 2), np.int64)
+        if words:
+            _, runs = word_runs(texts.token_spans(NON_SPACE), length, words)
+        origins = np.arange(0, len(texts.data) + 1, ELECTION_WINDOWS)
+        stretches = zip(origins, np.split(runs, np.searchsorted(runs[:, 0], origins[1:])))
+        results = [_elect(texts.data, origin, length, own) for origin, own in stretches]
+        firsts, by_bytes, by_words = map(np.concatenate, zip(*results))
+        elected = {
+            BYTES: _elected_by_bytes(texts, firsts, by_bytes, length),
+            WORDS: _elected_by_words(runs, by_words),
+        }
+        places = np.unique(np.hstack([own[:, 0] for own in elected.values()]))
+        spans = np.tile(places[:, None, None], (len(KINDS), 2))
+        for kind, own in elected.items():
+            spans[np.searchsorted(places, own[:, 0]), kind] = own[:, 1:]
+        return cls(np.searchsorted(texts.bounds, places, "right") - 1, places, spans)
+
+
+def word_runs(tokens: tuple[np.ndarray, ...], length: int, words: int) -> tuple[np.ndarray, ...]:
+    """The first word and the span of each run of so many words of a text, under ``length`` bytes.
+
+    A longer run needs no window of its own: where it repeats, so do the byte windows that cover it.
+    """
+    starts, ends, rows, _ = tokens
+    starts, ends = starts[: 1 - words], ends[words - 1 :]
+    first = np.flatnonzero((rows[: 1 - words] == rows[words - 1 :]) & (ends - starts < length))
+    return first, np.column_stack([starts[first], ends[first]])
 
 
 def prefixes(texts: Texts, places: np.ndarray) -> pa.Array:
@@ -95,22 +122,34 @@ class SuffixIndex:
     joins without a shuffle. An entry keeps its place only while it has no match, so a passage that
     millions of documents share is one entry.
 
-    An existing index keeps the ``min_length`` and ``buckets`` with which it was made.
+    An existing index keeps the ``min_length``, ``buckets`` and ``min_words`` that it was made with.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, min_length: int = 400, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_length: int = 400,
+        buckets: int | None = None,
+        min_words: int | None = None,
     ) -> None:
         if min_length < DEPTH:
             raise ValueError(f"a match must be at least {DEPTH} bytes long")
+        if min_words is not None and min_words <= DEPTH // 2:
+            raise ValueError(f"a match must be over {DEPTH // 2} words long")
         self._spark = spark
         self._folder = files.qualified(spark, folder)
         self._written: dict[str, files.NewPath] = {}
-        state = {"min_length": min_length, "buckets": buckets or shuffle_partitions(spark)}
+        state = {
+            "min_length": min_length,
+            "min_words": min_words,
+            "buckets": buckets or shuffle_partitions(spark),
+        }
         commits = [name for name in files.list_names(spark, self._folder) if name.endswith(".json")]
         if commits:
             state = json.loads(files.read_text(spark, f"{self._folder}/{commits[-1]}"))
         self.min_length: int = state["min_length"]
+        self.min_words: int | None = state.get("min_words")
         self.buckets: int = state["buckets"]
         self.levels = [Level(**level) for level in state.get("levels", [])]
         self._matches: dict[str, str] = state.get("matches", {})
@@ -125,7 +164,7 @@ class SuffixIndex:
         if name in self._matches:
             return
         with Scratch(self._spark, "suffixes") as scratch:
-            suffixes = scratch.stage(_suffixes(batch, self.min_length))
+            suffixes = scratch.stage(_suffixes(batch, self.min_length, self.min_words))
             level = self._store(self._sort(suffixes))
             array = self._open(level)
             tied = splittable(array.where(F.col("offset").isNull()).select("prefix"))
@@ -186,6 +225,7 @@ class SuffixIndex:
     def _commit(self, levels: list[Level], matches: dict[str, str]) -> None:
         state = {
             "min_length": self.min_length,
+            "min_words": self.min_words,
             "buckets": self.buckets,
             "levels": [asdict(level) for level in levels],
             "matches": matches,
@@ -194,25 +234,54 @@ class SuffixIndex:
         self.levels, self._matches = levels, matches
 
 
-def _elect(data: bytes, origin: int, length: int) -> np.ndarray:
-    """Two rows for a stretch of windows: those that elect a new suffix, and that suffix."""
+def _elected_by_bytes(
+    texts: Texts, firsts: np.ndarray, places: np.ndarray, length: int
+) -> np.ndarray:
+    """A row for each suffix that byte windows elect: its place, and their start and end."""
+    is_new = np.diff(places, prepend=-1) > 0
+    firsts, places = firsts[is_new], places[is_new]
+    rows = np.searchsorted(texts.bounds, places, "right") - 1
+    starts = np.maximum(firsts, texts.bounds[rows])
+    reach = np.append(firsts + length - 1, len(texts.data))[1:]
+    ends = np.minimum(reach, texts.bounds[rows + 1])
+    return np.column_stack([places, starts, ends])[ends - starts >= length]
+
+
+def _elected_by_words(runs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A row for each suffix that word windows elect: its place, and their start and end."""
+    is_first, is_last = np.diff(places, prepend=-1) != 0, np.diff(places, append=-1) != 0
+    return np.column_stack([places[is_first], runs[is_first, 0], runs[is_last, 1]])
+
+
+def _elect(data: bytes, origin: int, length: int, runs: np.ndarray) -> list[np.ndarray]:
+    """For a stretch: the byte windows that elect a new suffix, that suffix, and each run's suffix.
+
+    A run of words is shorter than a byte window, so two of the minima found on the way cover it.
+    """
     hashes = hash_windows(data[origin : origin + ELECTION_WINDOWS + length - 1], DEPTH)
     ballots = (hashes << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
+    widths, winners = runs[:, 1] - runs[:, 0] - DEPTH + 1, np.empty(len(runs), np.uint64)
     covered, width = 1, length - DEPTH + 1
+    narrowest = widths.min(initial=width)
     while covered < width:
         step = min(covered, width - covered)
+        if narrowest < covered + step:
+            due = np.flatnonzero((covered <= widths) & (widths < covered + step))
+            left = runs[due, 0] - origin
+            winners[due] = np.minimum(ballots[left], ballots[left + widths[due] - covered])
         ballots, covered = np.minimum(ballots[:-step], ballots[step:]), covered + step
-    firsts = np.append(0, np.flatnonzero(ballots[1:] != ballots[:-1]) + 1)
-    return np.stack([firsts, ballots[firsts].astype(np.uint32)]) + origin
+    firsts = np.append(0, np.flatnonzero(ballots[1:] != ballots[:-1]) + 1)[: len(ballots)]
+    places = [part.astype(np.uint32).astype(np.int64) for part in (ballots[firsts], winners)]
+    return [part + origin for part in (firsts, *places)]
 
 
-def _suffixes(batch: DataFrame, length: int) -> DataFrame:
+def _suffixes(batch: DataFrame, length: int, words: int | None) -> DataFrame:
     """The elected suffixes. Those of one text that begin alike are one row, counted twice."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = Texts.of(part["text"])
-            anchors = Anchors.of(texts, length)
+            anchors = Anchors.of(texts, length, words)
             recurs, is_first = find_repeats(prefix_hashes(texts, anchors.rows, anchors.places))
             rows, places = anchors.rows[is_first], anchors.places[is_first]
             yield pa.record_batch(

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from furlong.llm import repeated_spans, suffix_index
+from furlong.llm import queries, repeated_spans, suffix_index
 from furlong.llm.repeated_spans import cut_repeats, deduplicate_passages
 from furlong.llm.suffix_index import SuffixIndex
-from tests.llm.corpus import ODD_TEXTS, Writer, documents, frame, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, Writer, documents, frame, with_clashing_columns
 
 ARROW_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -38,6 +40,34 @@ def outcome(cut) -> Counter:
     )
 
 
+def every_repeat(rows: list[tuple], length: int, words: int) -> Counter:
+    def windows(text: bytes) -> list[tuple]:
+        found = list(re.finditer(rb"[^\x20\x09-\x0D]+", text))
+        spans = [("words", a.start(), b.end()) for a, b in zip(found, found[words - 1 :])]
+        spans += [("bytes", at, at + length) for at in range(len(text) - length + 1)]
+        return [((kind, text[start:end]), start, end) for kind, start, end in spans]
+
+    texts = [(text or "").encode() for _, text, _ in rows]
+    seen = Counter(key for text in texts for key, _, _ in windows(text))
+    results = []
+    for (doc_id, _, _), text in zip(rows, texts):
+        covered = np.zeros(len(text), bool)
+        for key, start, end in windows(text):
+            if seen[key] > 1:
+                covered[start:end] = True
+        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
+        results.append((doc_id, tuple(zip(edges[::2], edges[1::2]))))
+    return Counter(results)
+
+
+def repeats(cut) -> Counter:
+    return Counter((row.doc_id, tuple(map(tuple, row.repeats))) for row in cut.collect())
+
+
+def short_words(writer: Writer, count: int) -> str:
+    return " ".join(writer.random.choices(SYLLABLES, k=count))
+
+
 def numbered(texts: list[str | None]) -> list[tuple]:
     return [(doc_id, text, None) for doc_id, text in enumerate(texts)]
 
@@ -108,5 +138,56 @@ def test_a_retried_task_sends_the_same_whatever_the_order_of_its_rows(spark, tin
     assert first == retried != []
 
 
+def test_a_shared_passage_of_over_50_short_words_is_reported_and_not_removed(spark, tmp_path):
+    writer = Writer()
+    over, under, long = short_words(writer, 51), short_words(writer, 50), writer.prose(80)
+    size, long_size = len(over.encode()), len(long.encode())
+    assert size < 400 <= long_size
+    texts = [f"{writer.prose(90)} {passage} {writer.prose(90)}" for passage in (over, under)]
+    texts += [over, under, writer.prose(200), long, long]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, 0, long_size, long_size]
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in [*texts[:5], "", ""]]
+    assert [row.kept_sha256 for row in rows] == digests
+    assert [row.n_repeated for row in rows] == [size, 0, size, 0, 0, long_size, long_size]
+
+
+def test_repeats_equal_a_count_of_every_window_of_bytes_and_of_words(spark):
+    writer = Writer()
+    shared, glued, spaced, halves, own = (short_words(writer, 51) for _ in range(5))
+    mixed = " ".join(f"{short_words(writer, 70)} {writer.prose(70)}" for _ in range(60))
+    texts = [f"{writer.prose(before)} {shared}\n{writer.prose(70)}" for before in (0, 1, 99)]
+    texts += [glued, f"x{glued}", f"{glued}x", spaced, spaced.replace(" ", "\t", 1)]
+    texts += [*halves.split(" ", 1), halves, f"{own} {writer.prose(20)} {own}", *ODD_TEXTS]
+    texts += ["a " * 51, "b " * 52, mixed, writer.edited(mixed, 150)]
+    twice = short_words(writer, 60)
+    rows = [*numbered(texts), (None, twice, None), (None, twice, None), (0, writer.prose(99), None)]
+    cut = deduplicate_passages(frame(spark, rows), min_words=51)
+    assert repeats(cut) == every_repeat(rows, 400, 51)
+    assert outcome(cut) == every_window(rows, 400)
+
+
+def test_a_reopened_index_finds_common_words_across_many_chunks(spark, tmp_path, tiny_batches):
+    writer = Writer()
+
+    def noise(count: int) -> str:
+        return " ".join(writer.random.choices(["a", "b", "ab", "bbbab"], k=count))
+
+    passage, line = noise(19), noise(14)
+    rows = numbered([f"{noise(9)} {passage if n % 2 else line} {noise(9)}" for n in range(200)])
+    SuffixIndex(spark, str(tmp_path), 60, min_words=17).add(frame(spark, rows[:99]), "first")
+    index = SuffixIndex(spark, str(tmp_path))
+    index.add(frame(spark, rows[99:]), "second")
+    cut = cut_repeats(frame(spark, rows), index)
+    assert repeats(cut) == every_repeat(rows, 60, 17)
+    assert outcome(cut) == every_window(rows, 60)
+
+
+def test_an_index_refuses_runs_of_words_that_may_be_too_short_to_match(spark, tmp_path):
+    with pytest.raises(ValueError, match="over 16 words"):
+        SuffixIndex(spark, str(tmp_path), min_words=16)
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_passages(documents(spark, [])).collect() == []
